@@ -14,7 +14,11 @@ from wayfare.plans.arrivals import _arrivals
 from wayfare.sources.raw import RawSources
 
 PLACE = ("City", "Latitude", "Longitude")
-PLACE_OUT = [F.col("City").alias("city"), F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude")]
+
+
+def place_out() -> list[F.Column]:
+    """The place columns under their output names."""
+    return [F.col("City").alias("city"), F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude")]
 
 
 def _temps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def temperature_climatology(spark: SparkSession, source_dir: str) -> DataFrame:
     return t.groupBy(*PLACE, F.month("dt").alias("month")).agg(
         F.count("AverageTemperature").alias("readings"),
         F.avg("AverageTemperature").alias("mean_temperature"),
-    ).select(*PLACE_OUT, "month", "readings", "mean_temperature")
+    ).select(*place_out(), "month", "readings", "mean_temperature")
 
 
 def complete_years(t: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def temperature_annual_anomalies(
     in_base = (F.col("year") >= base_from) & (F.col("year") <= base_to)
     baseline = F.avg(F.when(in_base, F.col("annual_mean"))).over(Window.partitionBy(*PLACE))
     return years.select(
-        *PLACE_OUT, F.col("year").cast("int").alias("year"), "annual_mean",
+        *place_out(), F.col("year").cast("int").alias("year"), "annual_mean",
         (F.col("annual_mean") - baseline).alias("anomaly"),
     )
 
@@ -69,7 +73,7 @@ def temperature_warming_trend(spark: SparkSession, source_dir: str, since: int =
     den = n * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / den
     return agg.select(
-        *PLACE_OUT, "years",
+        *place_out(), "years",
         F.when((F.col("years") >= 2) & (den != 0), slope * 100).alias("slope_per_century"),
     )
 
@@ -88,7 +92,7 @@ def temperature_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     missing = F.col("AverageTemperature").isNull()
     can_fill = missing & F.col("b").isNotNull() & F.col("a").isNotNull()
     return t.select(
-        *PLACE_OUT, F.col("dt").alias("date"),
+        *place_out(), F.col("dt").alias("date"),
         F.when(can_fill, interp).otherwise(F.col("AverageTemperature")).alias("avg_temperature"),
         can_fill.alias("filled"),
     )
