@@ -146,10 +146,13 @@ def list_entries(entries: DataFrame, spec: CodeList) -> DataFrame:
     )
 
 
-def code_table(label_files: DataFrame, name: str, file_name: str | None = None) -> DataFrame:
-    """A typed code table ``(code, <label>)`` of one file; the later line wins per code."""
+def code_table(label_files: DataFrame, name: str, file_name: str | None = None, selected: bool = False) -> DataFrame:
+    """A typed code table ``(code, <label>)`` of one file; the later line wins per code.
+
+    ``selected`` says ``label_files`` already holds just the wanted file.
+    """
     spec = CODE_LISTS[name]
-    entries = code_entries(select_label_file(label_files, file_name))
+    entries = code_entries(label_files if selected else select_label_file(label_files, file_name))
     return list_entries(entries, spec).select("code", F.col("label").alias(spec.label_col))
 
 

@@ -35,7 +35,7 @@ class CodeBook:
         self._sizes: dict[str, int] | None = None
 
     def table(self, name: str) -> DataFrame:
-        return code_table(self.label_files, name)
+        return code_table(self.label_files, name, selected=True)
 
     def sizes(self) -> dict[str, int]:
         if self._sizes is None:
