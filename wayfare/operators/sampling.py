@@ -22,8 +22,6 @@ row a candidate, so the result stays exact.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions import char_date, round_int, sas_date
+from wayfare.functions import char_date, sas_date
+from wayfare.operators.joins import broadcast_if_small
 from wayfare.plans.loads import arrivals_from
 from wayfare.sources.raw import RawSources
 
@@ -280,7 +281,7 @@ def arrivals_port_region_to_destination(spark: SparkSession, source_dir: str) ->
     regions = split_port_labels(codes.table("port")).select(
         F.col("code").alias("i94port"), F.col("region").alias("port_region")
     )
-    regions = F.broadcast(regions) if codes.sizes()["port"] <= 200_000 else regions
+    regions = broadcast_if_small(regions, codes.sizes()["port"])
     per_port = (
         facts.where(F.col("i94port").isNotNull())
         .groupBy("i94port", "i94addr")

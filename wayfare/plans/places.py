@@ -146,7 +146,7 @@ COORDINATE_PAIR = r"^\s*(-?[0-9]+(?:\.[0-9]+)?), (-?[0-9]+(?:\.[0-9]+)?)\s*$"
 
 # Cell edges (chord length on the unit sphere) of the successive search grids.
 # The last edge exceeds the sphere's diameter, so its neighbourhood holds every airfield.
-SEARCH_CELL_EDGES = (0.005, 0.02, 0.08, 0.32, 2.5)
+SEARCH_CELL_EDGES = (0.001, 0.004, 0.016, 0.064, 0.256, 2.5)
 
 
 def _unit_vector(lat: F.Column, lon: F.Column) -> list[F.Column]:

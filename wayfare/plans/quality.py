@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.functions import round_int
 from wayfare.operators.current import delivery_rank
 from wayfare.operators.quality import (
     counts_long,

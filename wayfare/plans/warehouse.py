@@ -14,17 +14,15 @@ so the previous rows stay readable.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.contracts import CODE_TABLES, IMMIGRATION, WAREHOUSE_TABLES, TableContract, dependants
+from wayfare.contracts import IMMIGRATION, WAREHOUSE_TABLES, TableContract, dependants
 from wayfare.functions import round_int
 from wayfare.operators.codebook import CODE_LISTS, merged_code_lists
-from wayfare.operators.current import latest_per_key
 from wayfare.operators.quality import contract_violations, orphans, parse_violations, union_all
 from wayfare.plans import loads
 from wayfare.plans.loads import CodeBook
@@ -32,8 +30,6 @@ from wayfare.plans.quality import DEMOGRAPHICS_MEASURES, arrival_outcomes, recon
 from wayfare.session import checkpoint_dir, warehouse_dir
 from wayfare.sources.raw import RawSources
 
-log = logging.getLogger(__name__)
-
 # Code list feeding each code table.
 LIST_OF_TABLE = {spec.table: name for name, spec in CODE_LISTS.items()}
 LOADED_EXTRACTS = "_loaded_extracts"
@@ -72,15 +68,21 @@ class Warehouse:
     def publish(self, table: str, df: DataFrame) -> None:
         """Replace the table's rows with ``df`` (already validated)."""
         c = WAREHOUSE_TABLES[table]
-        writer = df.select(*c.column_names).write.mode("overwrite")
+        rows = df.select(*c.column_names)
         if c.partition_by:
-            writer = writer.option("partitionOverwriteMode", "static").partitionBy(*c.partition_by)
+            # Cluster rows by partition, split into advisory-size tasks: a month is
+            # written by as many tasks as its size needs, never by one task alone.
+            rows = rows.hint("rebalance", *c.partition_by)
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*c.partition_by)
+        else:
+            writer = rows.write.mode("overwrite")
         writer.parquet(self.path(table))
 
     def publish_months(self, df: DataFrame) -> None:
         """Replace only the (i94yr, i94mon) partitions of ``immigration`` present in ``df``."""
         (
             df.select(*IMMIGRATION.column_names)
+            .hint("rebalance", *IMMIGRATION.partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*IMMIGRATION.partition_by)
@@ -158,16 +160,23 @@ def load_arrivals(spark: SparkSession, source_dir: str, warehouse: str | None =
     wh = Warehouse.at(spark, warehouse)
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
-    cand = candidate_copy(spark, loads.arrivals(src.arrivals, codes))
+    outcomes, cand = arrival_candidate(spark, src, codes)
     validate([violations(IMMIGRATION, cand, codes)])
     wh.publish(IMMIGRATION.name, cand)
-    _write_rejections(wh, src, codes)
+    _write_rejections(wh, outcomes)
     return wh.read(IMMIGRATION.name)
 
 
-def _write_rejections(wh: Warehouse, src: RawSources, codes: CodeBook) -> None:
-    report = reconcile(arrival_outcomes(src.arrivals, codes))
-    report.coalesce(1).write.mode("overwrite").parquet(wh.path("immigration_rejections"))
+def arrival_candidate(spark: SparkSession, src: RawSources, codes: CodeBook) -> tuple[DataFrame, DataFrame]:
+    """One pass over the raw extracts: every row's outcome (materialised once) and
+    the typed fact rows, which are the rows whose outcome is ``loaded``."""
+    outcomes = candidate_copy(spark, arrival_outcomes(src.arrivals, codes))
+    return outcomes, loads.typed_arrivals(outcomes.where(F.col("outcome") == "loaded"))
+
+
+def _write_rejections(wh: Warehouse, outcomes: DataFrame) -> None:
+    """Rows dropped by the load, counted by reason, into ``immigration_rejections``."""
+    reconcile(outcomes).coalesce(1).write.mode("overwrite").parquet(wh.path("immigration_rejections"))
 
 
 def load_demographics(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -218,17 +227,18 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse: str | Non
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
     validate([_demographics_parse_check(src.demographics, codes)])
+    outcomes, facts = arrival_candidate(spark, src, codes)
     built = _code_candidates(codes) | {
-        "immigration": loads.arrivals(src.arrivals, codes),
+        "immigration": facts,
         "demographics": loads.demographics(src.demographics, codes),
         "airport_codes": loads.airport_codes(src.airports),
         "global_temperature": loads.global_temperature(src.temperatures),
     }
-    cands = {t: candidate_copy(spark, built[t]) for t in REFRESH_ORDER}
+    cands = {t: built[t] if t == "immigration" else candidate_copy(spark, built[t]) for t in REFRESH_ORDER}
     validate([violations(WAREHOUSE_TABLES[t], cands[t], codes) for t in REFRESH_ORDER])
     for t in REFRESH_ORDER:
         wh.publish(t, cands[t])
-    _write_rejections(wh, src, codes)
+    _write_rejections(wh, outcomes)
     checks = null_key_report(wh).collect()
     failed = [r["check"] for r in checks if not r["passed"]]
     if failed:
@@ -345,7 +355,7 @@ def write_arrivals_partitioned(spark: SparkSession, source_dir: str, out_dir: st
     out = out_dir or Warehouse.at(spark).path("arrivals_by_month")
     facts, _ = loads.arrivals_from(RawSources(spark, source_dir))
     (
-        facts.repartition("i94yr", "i94mon")
+        facts.hint("rebalance", "i94yr", "i94mon")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("i94yr", "i94mon")
