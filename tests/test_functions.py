@@ -38,4 +38,13 @@ def test_plans_stay_in_the_jvm_and_broadcast_code_tables(spark, data_root, capsy
     plan = capsys.readouterr().out
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastExchange" in plan
-    assert "PushedFilters" in plan
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and all("visatype" not in line and "fltno" not in line for line in schemas)
+
+
+def test_filters_reach_the_scan(spark, data_root, capsys):
+    from wayfare.plans import quality
+
+    quality.foreign_key_orphans(spark, f"{data_root}/sf0.001").explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [IsNotNull(i94port)]" in plan

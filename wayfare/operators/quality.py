@@ -93,10 +93,13 @@ def parse_violations(columns: Iterable[str]) -> dict[str, Column]:
     return {c: F.count_if(F.col(c).isNotNull() & ~F.col(c).rlike(DECIMAL_NUMBER)) for c in columns}
 
 
-def contract_violations(df: DataFrame, contract: TableContract) -> DataFrame:
+def contract_violations(
+    df: DataFrame, contract: TableContract, extra: dict[tuple[str, ...], Column] | None = None
+) -> DataFrame:
     """``check, violations`` of a typed candidate against its contract: required
-    columns, widths and primary-key uniqueness (one pass plus one group-by)."""
-    checks: dict[tuple[str, ...], Column] = {}
+    columns, widths and any ``extra`` counts in one pass, plus primary-key
+    uniqueness in one group-by."""
+    checks: dict[tuple[str, ...], Column] = dict(extra or {})
     for c in contract.required:
         checks[(f"not_null:{c}",)] = F.count_if(F.col(c).isNull())
     for c, n in contract.widths.items():

@@ -17,29 +17,42 @@ from wayfare.contracts import (
     IMMIGRATION,
 )
 from wayfare.functions import nth_part, round_int, round_long, whole_number_text
-from wayfare.operators.codebook import CODE_LISTS, all_lists, code_table, select_label_file
+from wayfare.operators.codebook import CODE_LISTS, all_lists, select_label_file
 from wayfare.operators.current import latest_per_key
 from wayfare.operators.joins import broadcast_if_small
+from wayfare.session import checkpoint_dir
 from wayfare.sources.raw import RawSources
 
 
 class CodeBook:
     """The five code tables of one label file (by default the base file).
 
-    Sizes of all five lists are measured in one small job, and a table is
-    hinted for broadcast only when its measured size is within the bound.
+    The file is parsed once per code book: its lists are materialised as a
+    small reliable checkpoint, their sizes measured in one job, and a table
+    is hinted for broadcast only when its measured size is within the bound.
     """
 
     def __init__(self, label_files: DataFrame, file_name: str | None = None):
         self.label_files = select_label_file(label_files, file_name)
+        self._lists: DataFrame | None = None
         self._sizes: dict[str, int] | None = None
 
+    def lists(self) -> DataFrame:
+        """``list, code (text), label`` of the five lists, later line winning."""
+        if self._lists is None:
+            checkpoint_dir(self.label_files.sparkSession)
+            self._lists = all_lists(self.label_files).select("list", "code", "label").checkpoint(eager=True)
+        return self._lists
+
     def table(self, name: str) -> DataFrame:
-        return code_table(self.label_files, name, selected=True)
+        spec = CODE_LISTS[name]
+        return self.lists().where(F.col("list") == name).select(
+            spec.typed_code(F.col("code")).alias("code"), F.col("label").alias(spec.label_col)
+        )
 
     def sizes(self) -> dict[str, int]:
         if self._sizes is None:
-            counts = all_lists(self.label_files).groupBy("list").count().collect()
+            counts = self.lists().groupBy("list").count().collect()
             self._sizes = {name: 0 for name in CODE_LISTS} | {r["list"]: r["count"] for r in counts}
         return self._sizes
 

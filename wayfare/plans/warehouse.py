@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wayfare.contracts import IMMIGRATION, WAREHOUSE_TABLES, TableContract, dependants
 from wayfare.functions import round_int
 from wayfare.operators.codebook import CODE_LISTS, merged_code_lists
-from wayfare.operators.quality import contract_violations, orphans, parse_violations, union_all
+from wayfare.operators.quality import contract_violations, parse_violations, union_all
 from wayfare.plans import loads
 from wayfare.plans.loads import CodeBook
 from wayfare.plans.quality import DEMOGRAPHICS_MEASURES, arrival_outcomes, reconcile, rejected_arrivals
@@ -103,15 +103,22 @@ def candidate_copy(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def violations(contract: TableContract, df: DataFrame, codes: CodeBook | None) -> DataFrame:
-    """``check, violations`` of a candidate: contract rules plus foreign keys into code tables."""
-    parts = [contract_violations(df, contract)]
+    """``table, check, violations`` of a candidate: contract rules plus foreign keys.
+
+    Foreign keys are tested in the same pass as the column rules: each code
+    table is left-joined (broadcast when small) with a marker, so all checks
+    but key uniqueness are one scan and one aggregate.
+    """
+    flagged = df
+    extra: dict[tuple[str, ...], F.Column] = {}
     if codes is not None:
-        for fk in contract.foreign_keys:
-            parent = WAREHOUSE_TABLES[fk.parent]
-            numeric = dict(parent.columns)[fk.parent_column] != "string"
-            o = orphans(df, F.col(fk.column), codes.dim(LIST_OF_TABLE[fk.parent]), fk.column, numeric)
-            parts.append(o.select(F.concat(F.lit("foreign_key:"), "child").alias("check"), F.col("orphan_rows").alias("violations")))
-    return union_all(parts).select(F.lit(contract.name).alias("table"), "check", "violations")
+        for i, fk in enumerate(contract.foreign_keys):
+            dim = codes.dim(LIST_OF_TABLE[fk.parent]).select(
+                F.col(fk.parent_column).alias(f"_fk{i}"), F.lit(True).alias(f"_ok{i}")
+            )
+            flagged = flagged.join(dim, flagged[fk.column] == dim[f"_fk{i}"], "left")
+            extra[(f"foreign_key:{fk.column}",)] = F.count_if(F.col(fk.column).isNotNull() & F.col(f"_ok{i}").isNull())
+    return contract_violations(flagged, contract, extra).select(F.lit(contract.name).alias("table"), "check", "violations")
 
 
 def validate(checks: list[DataFrame]) -> None:
