@@ -150,6 +150,43 @@ def overstay_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def overstay_rate_by_visatype(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of assessed departures that overstayed, per class of admission (visatype)."""
+    facts, _ = _arrivals(spark, source_dir)
+    st = stay_status()
+    per = with_dates(facts).groupBy("visatype").agg(
+        F.count("*").alias("arrivals"),
+        F.count_if(st.isin("overstayed", "within_limit")).alias("assessed"),
+        F.count_if(st == "overstayed").alias("overstayed"),
+    )
+    return per.withColumn(
+        "rate", F.try_divide(F.col("overstayed").cast("double"), F.col("assessed").cast("double"))
+    )
+
+
+def port_daily_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per port and month: the busiest arrival day (earliest on ties), its arrivals and
+    its share of the month's arrivals at that port, for staffing ports of entry."""
+    facts, _ = _arrivals(spark, source_dir)
+    daily = (
+        facts.where(F.col("i94port").isNotNull())
+        .select("i94port", sas_date("arrdate").alias("arrival_date"))
+        .groupBy("i94port", F.year("arrival_date").alias("year"), F.month("arrival_date").alias("month"), "arrival_date")
+        .agg(F.count("*").alias("n"))
+    )
+    peak = F.struct(F.col("n").alias("n"), F.negative(F.datediff("arrival_date", F.lit("1960-01-01"))).alias("k"), "arrival_date")
+    per = daily.groupBy("i94port", "year", "month").agg(F.max(peak).alias("p"), F.sum("n").alias("month_arrivals"))
+    return per.select(
+        "i94port",
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        F.col("p.arrival_date").alias("peak_date"),
+        F.col("p.n").alias("peak_arrivals"),
+        F.col("month_arrivals").cast("long").alias("month_arrivals"),
+        (F.col("p.n") / F.col("month_arrivals")).alias("peak_share"),
+    )
+
+
 def arrivals_by_weekday_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per day of the week (1 Monday .. 7 Sunday) and transport mode."""
     facts, _ = _arrivals(spark, source_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions import degrees_from_hemisphere, great_circle_km
+from wayfare.operators.merge import materialize
 from wayfare.plans.loads import CodeBook, arrivals, demographics
 from wayfare.sources.raw import RawSources
 
@@ -164,6 +165,7 @@ def nearest_points(places: DataFrame, points: DataFrame, edges: tuple[float, ...
     least one edge away.  Places not settled move on to a coarser grid; the
     last grid's block spans the whole sphere.
     """
+    spark = points.sparkSession
     pts = points.select("id", "lat", "lon", *[c.alias(n) for c, n in zip(_unit_vector(F.col("lat"), F.col("lon")), "xyz")])
     todo = places.select("pid", "plat", "plon", *[c.alias("p" + n) for c, n in zip(_unit_vector(F.col("plat"), F.col("plon")), "xyz")])
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
@@ -185,10 +187,15 @@ def nearest_points(places: DataFrame, points: DataFrame, edges: tuple[float, ...
         )
         ok = F.lit(True) if last else (F.col("b.chord") <= F.lit(h))
         found = best.where(ok).select("pid", F.col("b.id").alias("id"), F.col("b.d").alias("distance_km"))
-        settled.append(found)
         if last:
+            settled.append(found)
+            break
+        # Materialise each level so later levels do not recompute earlier ones.
+        found = materialize(spark, found)
+        settled.append(found)
+        todo = materialize(spark, todo.join(found.select("pid"), "pid", "left_anti"))
+        if todo.limit(1).count() == 0:
             break
-        todo = todo.join(found.select("pid"), "pid", "left_anti")
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)

@@ -404,7 +404,7 @@ def stage_raw_sources(spark: SparkSession, source_dir: str, warehouse: str | Non
         "staging_demographics": demo,
         "staging_airport_codes": airports,
         "staging_global_temperature": temps,
-    } | {f"staging_{name}_codes": codes.table(name) for name in ("country", "port", "mode", "state", "visa")}
+    } | {f"staging_{spec.table}": codes.table(name) for name, spec in CODE_LISTS.items()}
     for t, df in frames.items():
         df.write.mode("overwrite").parquet(wh.path(t))
     return union_all(
@@ -538,3 +538,40 @@ def refresh_new_periods(
         .groupBy("i94yr", "i94mon")
         .agg(F.count("*").alias("rows"))
     )
+
+
+def create_tables(spark: SparkSession, warehouse: str | None = None, database: str = "wayfare") -> DataFrame:
+    """Register the nine warehouse tables in the session catalog, creating empty ones if missing.
+
+    Existing folders and their rows are kept; each table is an external
+    Parquet table at its warehouse folder, so ``spark.sql`` can query it.
+    Returns ``table, rows`` for the nine tables.
+    """
+    wh = Warehouse.at(spark, warehouse)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in REFRESH_ORDER:
+        contract = WAREHOUSE_TABLES[name]
+        if not wh.exists(name):
+            wh.publish(name, spark.createDataFrame([], contract.schema))
+        parts = f" PARTITIONED BY ({', '.join(contract.partition_by)})" if contract.partition_by else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({contract.ddl}) USING parquet{parts} "
+            f"LOCATION '{wh.path(name)}'"
+        )
+        if contract.partition_by:
+            spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
+    return union_all(
+        spark.table(f"`{database}`.`{t}`").agg(F.count("*").alias("rows")).select(F.lit(t).alias("table"), "rows")
+        for t in REFRESH_ORDER
+    )
+
+
+def drop_tables(spark: SparkSession, database: str = "wayfare") -> list[str]:
+    """Remove the warehouse and staging tables from the catalog (their files stay)."""
+    names = [*REFRESH_ORDER, *STAGING, *[f"staging_{spec.table}" for spec in CODE_LISTS.values()]]
+    dropped = []
+    for name in names:
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"DROP TABLE `{database}`.`{name}`")
+            dropped.append(name)
+    return dropped
