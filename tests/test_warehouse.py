@@ -131,3 +131,23 @@ def test_upsert_counts_changes_and_reruns_to_zero(spark, fresh_dir):
     again = warehouse.upsert_arrivals(spark, src, [b], wh).collect()[0]
     assert tuple(again) == (0, 0, 0, 3)
     assert _rows(Warehouse.at(spark, wh).read("immigration"), "cicid") == [(1,), (2,), (4,)]
+
+
+def test_incremental_refresh_clears_a_month_left_empty(spark, fresh_dir):
+    jan, feb = "extracts/a_2016_01.parquet", "extracts/a_2016_02.parquet"
+    rows = [
+        arrival(cicid=1.0, i94mon=3.0, arrdate=20520.0, extract_file=jan, received_at=dt.datetime(2016, 2, 3)),
+        arrival(cicid=2.0, i94mon=1.0, arrdate=20460.0, extract_file=jan, received_at=dt.datetime(2016, 2, 3)),
+        # the only March record is corrected to January by the later file
+        arrival(cicid=1.0, i94mon=1.0, arrdate=20461.0, extract_file=feb, received_at=dt.datetime(2016, 3, 3)),
+    ]
+    src = write_source(spark, fresh_dir + "/src", arrivals=rows)
+    wh = fresh_dir + "/wh"
+    raw = RawSources(spark, src)
+    w = Warehouse.at(spark, wh)
+    prior = raw.arrivals.where(F.col("extract_file") == jan)
+    w.publish("immigration", loads.arrivals(prior, CodeBook(raw.labels)))
+    warehouse.record_loaded_extracts(w, prior)
+    touched = _rows(warehouse.refresh_new_periods(spark, src, warehouse=wh), "i94yr", "i94mon", "rows")
+    assert touched == [(2016, 1, 2), (2016, 3, 0)]
+    assert _rows(w.read("immigration"), "cicid", "i94mon") == [(1, 1), (2, 1)]

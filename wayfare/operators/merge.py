@@ -53,10 +53,11 @@ def replace_partitions(
         )
         if emptied.limit(1).count() > 0:
             full = materialize(spark, existing.join(affected, parts, "left_anti").unionByName(content))
-            full.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(path)
+            full.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(path)
             return
     (
-        content.write.mode("overwrite")
+        content.hint("rebalance", *parts)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
         .parquet(path)

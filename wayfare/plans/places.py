@@ -143,7 +143,7 @@ def airport_elevation_by_region(spark: SparkSession, source_dir: str) -> DataFra
 
 
 # Two decimal numbers separated by ', ': latitude then longitude.
-COORDINATE_PAIR = r"^\s*(-?[0-9]+(?:\.[0-9]+)?), (-?[0-9]+(?:\.[0-9]+)?)\s*$"
+COORDINATE_PAIR = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)), ([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
 
 # Cell edges (chord length on the unit sphere) of the successive search grids.
 # The last edge exceeds the sphere's diameter, so its neighbourhood holds every airfield.

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from wayfare.contracts import IMMIGRATION, WAREHOUSE_TABLES, TableContract, dependants
 from wayfare.functions import round_int
 from wayfare.operators.codebook import CODE_LISTS, merged_code_lists
+from wayfare.operators.merge import replace_partitions
 from wayfare.operators.quality import contract_violations, parse_violations, union_all
 from wayfare.plans import loads
 from wayfare.plans.loads import CodeBook
@@ -78,15 +79,13 @@ class Warehouse:
             writer = rows.write.mode("overwrite")
         writer.parquet(self.path(table))
 
-    def publish_months(self, df: DataFrame) -> None:
-        """Replace only the (i94yr, i94mon) partitions of ``immigration`` present in ``df``."""
-        (
-            df.select(*IMMIGRATION.column_names)
-            .hint("rebalance", *IMMIGRATION.partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*IMMIGRATION.partition_by)
-            .parquet(self.path(IMMIGRATION.name))
+    def publish_months(self, content: DataFrame, months: DataFrame) -> None:
+        """Make the ``immigration`` months listed in ``months`` hold exactly ``content``
+        (materialised); other months keep their files."""
+        existing = self.read(IMMIGRATION.name) if self.exists(IMMIGRATION.name) else None
+        replace_partitions(
+            self.spark, self.path(IMMIGRATION.name), content.select(*IMMIGRATION.column_names),
+            months, list(IMMIGRATION.partition_by), existing,
         )
 
     def counts(self, tables: list[str]) -> DataFrame:
@@ -475,7 +474,7 @@ def upsert_arrivals(
     months = old_rows.select("i94yr", "i94mon").union(new_rows.select("i94yr", "i94mon")).distinct()
     kept = existing.join(months, ["i94yr", "i94mon"], "left_semi").join(affected_ids, "cicid", "left_anti")
     content = candidate_copy(spark, kept.unionByName(new_rows))
-    wh.publish_months(content)
+    wh.publish_months(content, months)
     after = wh.read(IMMIGRATION.name).agg(F.count("*").alias("rows_after"))
     return after.select(
         F.lit(stats["inserted"]).cast("long").alias("inserted"),
@@ -530,14 +529,18 @@ def refresh_new_periods(
         clash = untouched.join(content.select("cicid"), "cicid", "left_semi").agg(F.count("*").cast("long").alias("violations"))
         checks.append(clash.select(F.lit("immigration").alias("table"), F.lit("cicid_in_untouched_month").alias("check"), "violations"))
     validate(checks)
-    wh.publish_months(content)
+    wh.publish_months(content, touched)
     record_loaded_extracts(wh, files)
-    return (
+    after = (
         wh.read(IMMIGRATION.name)
         .join(touched, ["i94yr", "i94mon"], "left_semi")
         .groupBy("i94yr", "i94mon")
         .agg(F.count("*").alias("rows"))
     )
+    # Every touched month is reported, also one the rebuild left empty.
+    return touched.join(after, ["i94yr", "i94mon"], "left").select(
+        "i94yr", "i94mon", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )
 
 
 def create_tables(spark: SparkSession, warehouse: str | None = None, database: str = "wayfare") -> DataFrame:
