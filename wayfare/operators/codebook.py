@@ -227,11 +227,8 @@ def label_file_diff(label_files: DataFrame, old_file: str | None = None, new_fil
     else:
         old_sel = names.where(F.col("file_name") == old_file)
     if new_file is None:
-        first = names.agg(F.min("file_name").alias("first"))
-        new_sel = (
-            names.join(first, F.col("file_name") > F.col("first"))
-            .agg(F.min("file_name").alias("file_name"))
-        )
+        first = names.agg(F.min("file_name").alias("file_name"))
+        new_sel = names.join(first, "file_name", "left_anti").agg(F.min("file_name").alias("file_name"))
     else:
         new_sel = names.where(F.col("file_name") == new_file)
     lists = all_lists(label_files)

@@ -20,7 +20,8 @@ from wayfare.sources.raw import RawSources
 STAY_STATUSES = ("no_departure", "departed_before_arrival", "no_limit", "overstayed", "within_limit")
 
 
-def _arrivals(spark: SparkSession, source_dir: str):
+def arrivals_of(spark: SparkSession, source_dir: str):
+    """The arrivals fact of a raw input folder and the code book it was built with."""
     return arrivals_from(RawSources(spark, source_dir))
 
 
@@ -50,7 +51,7 @@ def stay_status() -> F.Column:
 
 def top_countries(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` citizenship countries with most arrivals; ties go to the lower code."""
-    facts, codes = _arrivals(spark, source_dir)
+    facts, codes = arrivals_of(spark, source_dir)
     counts = facts.groupBy("i94cit").agg(F.count("*").alias("num"))
     labelled = counts.join(codes.dim("country").withColumnRenamed("code", "i94cit"), "i94cit", "left")
     return labelled.orderBy(F.desc("num"), F.asc("i94cit")).limit(k).select("num", "i94cit", "country")
@@ -58,7 +59,7 @@ def top_countries(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame
 
 def arrivals_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per transport mode, most used first; NULL modes are not counted."""
-    facts, codes = _arrivals(spark, source_dir)
+    facts, codes = arrivals_of(spark, source_dir)
     counts = facts.where(F.col("i94mode").isNotNull()).groupBy("i94mode").agg(F.count("*").alias("count"))
     labelled = counts.join(codes.dim("mode").withColumnRenamed("code", "i94mode"), "i94mode", "left")
     return labelled.orderBy(F.desc("count"), F.asc("i94mode")).select("count", "i94mode", "mode")
@@ -66,7 +67,7 @@ def arrivals_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per month, with yearly subtotals (month NULL) and a grand total."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     return (
         facts.rollup("i94yr", "i94mon")
         .agg(F.count("*").alias("arrivals"))
@@ -76,7 +77,7 @@ def arrivals_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per country as citizenship and as residence, from one shuffle."""
-    facts, codes = _arrivals(spark, source_dir)
+    facts, codes = arrivals_of(spark, source_dir)
     both = facts.select(
         F.explode(
             F.array(
@@ -97,7 +98,7 @@ def arrivals_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_by_state_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per destination state and year, with the state label."""
-    facts, codes = _arrivals(spark, source_dir)
+    facts, codes = arrivals_of(spark, source_dir)
     counts = facts.groupBy("i94addr", "i94yr").agg(F.count("*").alias("arrivals"))
     return counts.join(codes.dim("state").withColumnRenamed("code", "i94addr"), "i94addr", "left").select(
         "i94addr", "state", "i94yr", "arrivals"
@@ -106,7 +107,7 @@ def arrivals_by_state_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_by_port_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per port of entry and month, with the port label."""
-    facts, codes = _arrivals(spark, source_dir)
+    facts, codes = arrivals_of(spark, source_dir)
     counts = (
         facts.where(F.col("i94port").isNotNull())
         .groupBy("i94port", "i94yr", "i94mon")
@@ -119,19 +120,19 @@ def arrivals_by_port_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def decode_arrival_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dates of each loaded arrival; text that is no real date gives NULL."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     return with_dates(facts).select("cicid", "arrival_date", "departure_date", "filed_date", "admitted_until")
 
 
 def arrivals_by_stay_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrival records per stay status (a classification of records, not legal status)."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     return with_dates(facts).groupBy(stay_status().alias("status")).agg(F.count("*").alias("arrivals"))
 
 
 def overstay_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of assessed departures (overstayed or within limit) that overstayed, per citizenship."""
-    facts, codes = _arrivals(spark, source_dir)
+    facts, codes = arrivals_of(spark, source_dir)
     st = stay_status()
     per = (
         with_dates(facts)
@@ -152,7 +153,7 @@ def overstay_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overstay_rate_by_visatype(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of assessed departures that overstayed, per class of admission (visatype)."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     st = stay_status()
     per = with_dates(facts).groupBy("visatype").agg(
         F.count("*").alias("arrivals"),
@@ -167,36 +168,40 @@ def overstay_rate_by_visatype(spark: SparkSession, source_dir: str) -> DataFrame
 def port_daily_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per port and month: the busiest arrival day (earliest on ties), its arrivals and
     its share of the month's arrivals at that port, for staffing ports of entry."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     daily = (
         facts.where(F.col("i94port").isNotNull())
         .select("i94port", sas_date("arrdate").alias("arrival_date"))
         .groupBy("i94port", F.year("arrival_date").alias("year"), F.month("arrival_date").alias("month"), "arrival_date")
         .agg(F.count("*").alias("n"))
     )
-    peak = F.struct(F.col("n").alias("n"), F.negative(F.datediff("arrival_date", F.lit("1960-01-01"))).alias("k"), "arrival_date")
-    per = daily.groupBy("i94port", "year", "month").agg(F.max(peak).alias("p"), F.sum("n").alias("month_arrivals"))
+    # One numeric key orders by arrivals, then by the earlier day (days in a month < 32),
+    # so the aggregate stays a hash aggregate.
+    key = F.col("n") * 32 + (31 - F.dayofmonth("arrival_date"))
+    per = daily.groupBy("i94port", "year", "month").agg(
+        F.max_by("arrival_date", key).alias("peak_date"),
+        F.max("n").alias("peak_arrivals"),
+        F.sum("n").cast("long").alias("month_arrivals"),
+    )
     return per.select(
         "i94port",
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        F.col("p.arrival_date").alias("peak_date"),
-        F.col("p.n").alias("peak_arrivals"),
-        F.col("month_arrivals").cast("long").alias("month_arrivals"),
-        (F.col("p.n") / F.col("month_arrivals")).alias("peak_share"),
+        "peak_date", "peak_arrivals", "month_arrivals",
+        (F.col("peak_arrivals") / F.col("month_arrivals")).alias("peak_share"),
     )
 
 
 def arrivals_by_weekday_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per day of the week (1 Monday .. 7 Sunday) and transport mode."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     weekday = (F.weekday(sas_date("arrdate")) + 1).cast("int")
     return facts.groupBy(weekday.alias("weekday"), "i94mode").agg(F.count("*").alias("arrivals"))
 
 
 def arrivals_cube_state_mode_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts for all eight subsets of (state, mode, visa); ``level`` is the grouping id."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     return facts.cube("i94addr", "i94mode", "i94visa").agg(
         F.grouping_id("i94addr", "i94mode", "i94visa").cast("int").alias("level"),
         F.count("*").alias("arrivals"),
@@ -205,7 +210,7 @@ def arrivals_cube_state_mode_visa(spark: SparkSession, source_dir: str) -> DataF
 
 def monthly_arrivals_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per citizenship and month: arrivals, the previous calendar month's, and the change."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     monthly = facts.groupBy("i94cit", "i94yr", "i94mon").agg(F.count("*").alias("arrivals"))
     month_no = F.col("i94yr") * 12 + F.col("i94mon")
     prev_w = Window.partitionBy("i94cit").orderBy(month_no).rangeBetween(-1, -1)
@@ -218,7 +223,7 @@ def monthly_arrivals_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rolling_port_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily arrivals per port and the trailing seven-day total (that day and six before)."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     daily = (
         facts.where(F.col("i94port").isNotNull())
         .groupBy("i94port", F.col("arrdate").alias("day"))
@@ -235,7 +240,7 @@ def rolling_port_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stay_length_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recorded stays (departure on or after arrival) per citizenship: count, mean, longest."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     is_stay = F.col("depdate").isNotNull() & (F.col("depdate") >= F.col("arrdate"))
     length = F.when(is_stay, F.col("depdate") - F.col("arrdate"))
     return facts.groupBy("i94cit").agg(
@@ -248,7 +253,7 @@ def stay_length_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_by_age_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per ten-year age band and gender."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     age = F.col("i94bir")
     low = (F.floor(age / 10) * 10).cast("int")
     band = (
@@ -263,7 +268,7 @@ def arrivals_by_age_gender(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def airline_flight_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airline and month: air passengers and distinct flights (number, day, port)."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     air = facts.where((F.col("i94mode") == 1) & F.col("airline").isNotNull())
     flight = F.when(F.col("fltno").isNotNull(), F.struct("fltno", "arrdate", "i94port"))
     return air.groupBy("airline", "i94yr", "i94mon").agg(
@@ -273,7 +278,7 @@ def airline_flight_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def visa_class_mix_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per citizenship: arrivals by visa category 1, 2, 3 as columns, and the total."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     v = F.col("i94visa")
     return facts.groupBy("i94cit").agg(
         F.count_if(v == 1).alias("business"),
@@ -285,7 +290,7 @@ def visa_class_mix_by_country(spark: SparkSession, source_dir: str) -> DataFrame
 
 def returning_travellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per citizenship: arrivals, distinct admission numbers, and those seen twice or more."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     per_traveller = facts.groupBy("i94cit", "admnum").agg(F.count("*").alias("n"))
     out = per_traveller.groupBy("i94cit").agg(
         F.sum("n").cast("long").alias("arrivals"),
@@ -314,7 +319,7 @@ def split_port_labels(ports: DataFrame) -> DataFrame:
 
 def arrivals_port_region_to_destination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flows from the region of the port of entry to the destination state."""
-    facts, codes = _arrivals(spark, source_dir)
+    facts, codes = arrivals_of(spark, source_dir)
     regions = split_port_labels(codes.table("port")).select(
         F.col("code").alias("i94port"), F.col("region").alias("port_region")
     )
@@ -334,7 +339,7 @@ def arrivals_port_region_to_destination(spark: SparkSession, source_dir: str) ->
 
 def top_ports_per_country(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """For each citizenship, its ``k`` busiest ports; ties go to the smaller port code."""
-    facts, codes = _arrivals(spark, source_dir)
+    facts, codes = arrivals_of(spark, source_dir)
     counts = (
         facts.where(F.col("i94port").isNotNull())
         .groupBy("i94cit", "i94port")
@@ -349,7 +354,7 @@ def top_ports_per_country(spark: SparkSession, source_dir: str, k: int = 3) -> D
 
 def arrival_consistency_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded records whose dates, ages or admission limit contradict each other."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     arr = sas_date("arrdate")
     limit_ok = (
         F.col("dtaddto").isNull()
@@ -374,7 +379,7 @@ def arrival_consistency_violations(spark: SparkSession, source_dir: str) -> Data
 
 def approx_distinct_admissions_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per arrival month: exact arrivals and a HyperLogLog++ estimate of distinct admnum."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     return facts.groupBy("i94yr", "i94mon").agg(
         F.count("*").alias("arrivals"),
         F.approx_count_distinct("admnum", rsd=0.01).alias("travellers_estimate"),
@@ -383,7 +388,7 @@ def approx_distinct_admissions_by_month(spark: SparkSession, source_dir: str) ->
 
 def approx_stay_quantiles_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per port: recorded stays and approximate 50th, 90th, 99th percentile stay length."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     stays = facts.where(
         F.col("i94port").isNotNull() & F.col("depdate").isNotNull() & (F.col("depdate") >= F.col("arrdate"))
     ).select("i94port", (F.col("depdate") - F.col("arrdate")).alias("length"))
@@ -403,7 +408,7 @@ def approx_top_ports(spark: SparkSession, source_dir: str, share: float = 0.01)
     one row per port and task, so no sketch is needed: the distinct ports
     are few.  The total is a scalar subquery, evaluated once.
     """
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     with_port = facts.where(F.col("i94port").isNotNull())
     total = with_port.agg(F.count("*")).scalar()
     counts = with_port.groupBy("i94port").agg(F.count("*").alias("arrivals_estimate"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfare.plans.arrivals import _arrivals
+from wayfare.plans.arrivals import arrivals_of
 from wayfare.sources.raw import RawSources
 
 PLACE = ("City", "Latitude", "Longitude")
@@ -117,7 +117,7 @@ def arrivals_vs_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
     Both sides are aggregated before they meet, so the join is between two
     tables of at most (countries x 12) rows.
     """
-    facts, codes = _arrivals(spark, source_dir)
+    facts, codes = arrivals_of(spark, source_dir)
     per = facts.groupBy("i94res", "i94mon").agg(F.count("*").alias("arrivals"))
     per = per.join(codes.dim("country").withColumnRenamed("code", "i94res"), "i94res", "left")
     temps = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfare.functions import sas_date
 from wayfare.operators.linkage import connected_components
 from wayfare.operators.sampling import stratified_sample
-from wayfare.plans.arrivals import _arrivals
+from wayfare.plans.arrivals import arrivals_of
 from wayfare.sources.raw import RawSources, read_raw
 
 
@@ -36,14 +36,14 @@ def preview_rows(spark: SparkSession, source_dir: str, table: str = "arrival_rec
 
 def sample_arrivals_by_country(spark: SparkSession, source_dir: str, seed: int = 42, fraction: float = 0.01) -> DataFrame:
     """One percent of each citizenship's arrivals (at least one), reproducible by seed."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     return stratified_sample(facts.select("cicid", "i94cit"), "i94cit", "cicid", fraction, seed).select("cicid", "i94cit")
 
 
 def traveller_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of loaded records sharing an admission number, or a case number with
     the same birth year and gender, followed transitively."""
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     recs = facts.select(F.col("cicid").alias("id"), "admnum", "insnum", "biryear", "gender")
     by_admnum = recs.select("id", F.concat(F.lit("a:"), "admnum").alias("key"))
     case_key = F.when(

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.plans.arrivals import _arrivals
+from wayfare.plans.arrivals import arrivals_of
 from wayfare.sources.raw import RawSources
 
 CATEGORICAL = ("visatype", "gender", "entdepa", "entdepd", "matflag", "i94mode_s", "i94visa_s")
@@ -40,7 +40,7 @@ def overstay_risk_scores(spark: SparkSession, source_dir: str, cutoff_year: int
     Trains a logistic regression on arrivals up to the cutoff month and
     scores the arrivals after it in the same year.
     """
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     feats = risk_features(facts)
     before = (F.col("i94yr") < cutoff_year) | ((F.col("i94yr") == cutoff_year) & (F.col("i94mon") <= cutoff_month))
     after = (F.col("i94yr") == cutoff_year) & (F.col("i94mon") > cutoff_month)
@@ -64,7 +64,7 @@ def arrivals_forecast_by_country(
     without arrivals count as zero through closed-form sums, so no
     (country x month) grid is built.  Forecasts are floored at zero.
     """
-    facts, _ = _arrivals(spark, source_dir)
+    facts, _ = arrivals_of(spark, source_dir)
     month_no = (F.col("i94yr") * 12 + F.col("i94mon") - 1).cast("long")
     monthly = facts.groupBy("i94cit", month_no.alias("m")).agg(F.count("*").alias("y"))
     last = monthly.agg(F.max("m")).scalar()
