@@ -20,17 +20,32 @@ MAX_ROUNDS = 10_000
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id, group_id`` for every id; ``edges(id, key)`` link ids sharing a key."""
+    """``id, group_id`` for every id; ``edges(id, key)`` link ids sharing a key.
+
+    Ids without any key form groups of their own.
+    """
     edges = materialize(spark, edges.select("id", "key").where(F.col("key").isNotNull()).distinct())
-    labels = materialize(spark, ids.select("id", F.col("id").alias("label")))
+
+    def propagate(labels: DataFrame | None) -> DataFrame:
+        """One round: each key takes the smallest label of its ids, each id the
+        smallest label of its keys (the first round starts from the ids themselves)."""
+        source = edges.withColumn("label", F.col("id")) if labels is None else edges.join(labels, "id")
+        key_label = source.groupBy("key").agg(F.min("label").alias("klabel"))
+        return edges.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("label"))
+
+    labels = materialize(spark, propagate(None))
     for _ in range(MAX_ROUNDS):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("plabel"))
-        nxt = labels.join(proposed, "id", "left").select(
-            "id", F.least("label", F.coalesce("plabel", "label")).alias("label"), (F.col("plabel") < F.col("label")).alias("_moved")
+        proposed = propagate(labels).withColumnRenamed("label", "plabel")
+        nxt = materialize(
+            spark,
+            labels.join(proposed, "id").select(
+                "id", F.least("label", "plabel").alias("label"), (F.col("plabel") < F.col("label")).alias("_moved")
+            ),
         )
-        nxt = materialize(spark, nxt)
         if nxt.where(F.col("_moved")).limit(1).count() == 0:
-            return nxt.select("id", F.col("label").alias("group_id"))
+            grouped = nxt.select("id", F.col("label").alias("group_id"))
+            return ids.select("id").join(grouped, "id", "left").select(
+                "id", F.coalesce("group_id", "id").alias("group_id")
+            )
         labels = nxt.drop("_moved")
     raise RuntimeError("label propagation did not converge")
