@@ -71,3 +71,18 @@ def test_nearest_points_match_brute_force(spark):
     for pid, la, lo in places:
         d, ident = min((_haversine(la, lo, x, y), i) for i, x, y in pts)
         assert got[pid][0] == ident and abs(got[pid][1] - d) < 1e-6
+
+
+def test_salted_rank_picks_one_latest_row_for_a_hot_key(spark):
+    import datetime as dt
+
+    from wayfare.operators.current import salted_delivery_rank
+
+    t = dt.datetime(2016, 1, 1)
+    rows = [(1, t, "a")] * 3000 + [(1, t + dt.timedelta(days=1), "b")] * 500 + [(2, t, "a"), (3, t, "b"), (3, t, "c")]
+    df = spark.createDataFrame(rows, "cicid long, received_at timestamp_ntz, extract_file string").repartition(8)
+    ranked = salted_delivery_rank(df)
+    firsts = {r["cicid"]: (r["received_at"], r["extract_file"]) for r in ranked.where("_rank = 1").collect()}
+    assert ranked.where("_rank = 1").count() == 3
+    assert firsts == {1: (t + dt.timedelta(days=1), "b"), 2: (t, "a"), 3: (t, "c")}
+    assert ranked.count() == len(rows)

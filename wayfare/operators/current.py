@@ -25,3 +25,25 @@ def delivery_rank(key: str = "cicid", order: tuple[str, ...] = DELIVERY_ORDER) -
 def latest_per_key(df: DataFrame, key: str = "cicid", order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
     """Keep only the latest delivery of each key."""
     return df.withColumn("_rank", delivery_rank(key, order)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def salted_delivery_rank(
+    df: DataFrame, key: str = "cicid", order: tuple[str, ...] = DELIVERY_ORDER, buckets: int = 64, seed: int = 1960
+) -> DataFrame:
+    """Add ``_rank``: 1 for the latest delivery of each key, 2 for every other row.
+
+    Unlike :func:`delivery_rank`, this never puts all rows of one key in one
+    task, so a record re-delivered or copied millions of times is ranked in
+    parallel.  Rows first get a salt and are ranked within (key, salt); only
+    the head of each salt bucket (at most ``buckets`` rows per key) competes
+    for the global first place.  The salt comes from a seeded generator, so
+    a recomputed partition gets the same salts.
+    """
+    desc = [F.col(c).desc_nulls_last() for c in order]
+    salted = df.withColumn("_salt", F.floor(F.rand(seed) * buckets).cast("int"))
+    local = salted.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_salt").orderBy(*desc)))
+    heads = local.where(F.col("_local") == 1).withColumn(
+        "_rank", F.least(F.row_number().over(Window.partitionBy(key).orderBy(*desc, "_salt")), F.lit(2))
+    )
+    rest = local.where(F.col("_local") > 1).withColumn("_rank", F.lit(2))
+    return heads.unionByName(rest).drop("_salt", "_local")

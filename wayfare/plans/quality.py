@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators.current import delivery_rank
+from wayfare.operators.current import salted_delivery_rank
 from wayfare.operators.quality import (
     counts_long,
     int_range_violations,
@@ -190,7 +190,7 @@ def arrival_outcomes(raw: DataFrame, codes: CodeBook) -> DataFrame:
     """Every raw arrival row with its ``outcome`` under the load."""
     from wayfare.plans.loads import arrival_outcome_flags
 
-    ranked = raw.withColumn("_rank", delivery_rank())
+    ranked = salted_delivery_rank(raw)
     flagged = arrival_outcome_flags(ranked, codes)
     reason = rejection_reason(flagged)
     outcome = F.when(F.col("_rank") > 1, "superseded").when(reason == "ok", "loaded").otherwise(reason)

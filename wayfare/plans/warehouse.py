@@ -174,10 +174,13 @@ def load_arrivals(spark: SparkSession, source_dir: str, warehouse: str | None =
 
 
 def arrival_candidate(spark: SparkSession, src: RawSources, codes: CodeBook) -> tuple[DataFrame, DataFrame]:
-    """One pass over the raw extracts: every row's outcome (materialised once) and
-    the typed fact rows, which are the rows whose outcome is ``loaded``."""
-    outcomes = candidate_copy(spark, arrival_outcomes(src.arrivals, codes))
-    return outcomes, loads.typed_arrivals(outcomes.where(F.col("outcome") == "loaded"))
+    """The raw rows' outcomes (lazy, only counted) and the materialised typed fact rows.
+
+    The fact takes the latest delivery per cicid with a partial group limit
+    before its shuffle; the outcomes use a salted two-stage ranking.  Both
+    stay parallel when one record holds a large share of all rows.
+    """
+    return arrival_outcomes(src.arrivals, codes), candidate_copy(spark, loads.arrivals(src.arrivals, codes))
 
 
 def _write_rejections(wh: Warehouse, outcomes: DataFrame) -> None:
