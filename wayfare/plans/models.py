@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -49,8 +50,15 @@ def overstay_risk_scores(spark: SparkSession, source_dir: str, cutoff_year: int
     numeric = ["no_departure", "stay_days", "left_before", "age", "duration_of_status", "has_case"]
     assembler = VectorAssembler(inputCols=numeric + [c + "_v" for c in CATEGORICAL], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    model = Pipeline(stages=[*indexers, encoder, assembler, scaler, lr]).fit(feats.where(before))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    # Every optimiser iteration is a pass over the training rows: keep them
+    # materialised (memory, spilling to disk) instead of re-deriving them from
+    # the raw extracts each time.
+    train = feats.where(before).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = Pipeline(stages=[*indexers, encoder, assembler, scaler, lr]).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(feats.where(after))
     return scored.select("cicid", vector_to_array("probability")[1].alias("score"))
 
@@ -109,10 +117,9 @@ def city_climate_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed
         "City", "Latitude", "Longitude",
         *[F.coalesce(F.col(c), mean).alias("t" + c) for c in cols],
     )
-    places = filled.count()
     assembler = VectorAssembler(inputCols=["t" + c for c in cols], outputCol="features")
-    vec = assembler.transform(filled)
-    kk = max(1, min(k, places))
+    vec = assembler.transform(filled).persist(StorageLevel.MEMORY_AND_DISK)
+    kk = max(1, min(k, vec.count()))
     if kk == 1:
         clustered = vec.withColumn("prediction", F.lit(0))
     else:
