@@ -1,4 +1,4 @@
-"""Models judged by held-out quality on the given tables."""
+"""Models checked by their quality on held-out months and places of the test tables."""
 
 from __future__ import annotations
 

@@ -107,3 +107,15 @@ def test_create_tables_registers_and_keeps_rows(spark, fresh_dir):
     assert spark.sql("SELECT COUNT(*) FROM case_db.immigration WHERE i94mon = 4").collect()[0][0] == 1
     assert "immigration" in warehouse.drop_tables(spark, database="case_db")
     assert warehouse.Warehouse.at(spark, wh).read("immigration").count() == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_counted_outcomes_equal_row_level_outcomes(spark, data_root, scale):
+    from wayfare.plans.loads import CodeBook
+    from wayfare.sources.raw import RawSources
+
+    src = RawSources(spark, f"{data_root}/{scale}")
+    codes = CodeBook(src.labels)
+    counted = dict(quality.outcome_counts(src.arrivals, codes).collect())
+    per_row = dict(quality.reconcile(quality.arrival_outcomes(src.arrivals, codes)).collect())
+    assert counted == per_row

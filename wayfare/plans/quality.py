@@ -16,7 +16,7 @@ from wayfare.operators.quality import (
     union_all,
     width_violations,
 )
-from wayfare.plans.loads import CodeBook
+from wayfare.plans.loads import CodeBook, arrival_outcome_flags
 from wayfare.sources.raw import RAW_TABLES, RawSources
 
 # Outcomes of a raw arrival row under the load, in the order they are tested.
@@ -188,8 +188,6 @@ def rejection_reason(raw_with_flags: DataFrame) -> F.Column:
 
 def arrival_outcomes(raw: DataFrame, codes: CodeBook) -> DataFrame:
     """Every raw arrival row with its ``outcome`` under the load."""
-    from wayfare.plans.loads import arrival_outcome_flags
-
     ranked = salted_delivery_rank(raw)
     flagged = arrival_outcome_flags(ranked, codes)
     reason = rejection_reason(flagged)
@@ -205,10 +203,33 @@ def reconcile(outcomes: DataFrame) -> DataFrame:
     return counts_long(per, wanted, ("item",), "rows").select("item", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
+def outcome_counts(raw: DataFrame, codes: CodeBook) -> DataFrame:
+    """``item, rows`` like :func:`reconcile`, from one aggregation instead of a ranking.
+
+    Per cicid, the number of rows and the codes of its latest delivery are
+    aggregated with map-side partial aggregation (a record copied a million
+    times leaves each task as one row); every row but the latest is
+    superseded, and the latest row's codes decide its outcome.
+    """
+    latest = F.max_by(F.struct("i94addr", "i94cit"), F.struct("received_at", "extract_file"))
+    per = raw.groupBy("cicid").agg(F.count("*").alias("_n"), latest.alias("_w"))
+    flagged = arrival_outcome_flags(
+        per.select("_n", F.col("_w.i94addr").alias("i94addr"), F.col("_w.i94cit").alias("i94cit")), codes
+    )
+    reason = rejection_reason(flagged)
+    counts = {(o,): F.count_if(F.when(reason == "ok", "loaded").otherwise(reason) == o) for o in OUTCOMES[1:]}
+    counts[("superseded",)] = F.sum(F.col("_n") - 1)
+    counts[("source",)] = F.sum("_n")
+    ordered = {(o,): counts[(o,)] for o in OUTCOMES} | {("source",): counts[("source",)]}
+    return counts_long(flagged, ordered, ("item",), "rows").select(
+        "item", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )
+
+
 def reconcile_arrival_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw arrival rows by outcome; fails when nothing would be loaded."""
     src = RawSources(spark, source_dir)
-    collected = reconcile(arrival_outcomes(src.arrivals, CodeBook(src.labels))).collect()
+    collected = outcome_counts(src.arrivals, CodeBook(src.labels)).collect()
     rows = {r["item"]: r["rows"] for r in collected}
     if rows.get("loaded", 0) == 0:
         raise ValueError(f"arrivals load would write no rows: {rows}")

@@ -27,7 +27,7 @@ from wayfare.operators.merge import replace_partitions
 from wayfare.operators.quality import contract_violations, parse_violations, union_all
 from wayfare.plans import loads
 from wayfare.plans.loads import CodeBook
-from wayfare.plans.quality import DEMOGRAPHICS_MEASURES, arrival_outcomes, reconcile, rejected_arrivals
+from wayfare.plans.quality import DEMOGRAPHICS_MEASURES, outcome_counts, rejected_arrivals
 from wayfare.session import checkpoint_dir, warehouse_dir
 from wayfare.sources.raw import RawSources
 
@@ -174,18 +174,18 @@ def load_arrivals(spark: SparkSession, source_dir: str, warehouse: str | None =
 
 
 def arrival_candidate(spark: SparkSession, src: RawSources, codes: CodeBook) -> tuple[DataFrame, DataFrame]:
-    """The raw rows' outcomes (lazy, only counted) and the materialised typed fact rows.
+    """Counts of raw rows by outcome (lazy) and the materialised typed fact rows.
 
     The fact takes the latest delivery per cicid with a partial group limit
-    before its shuffle; the outcomes use a salted two-stage ranking.  Both
-    stay parallel when one record holds a large share of all rows.
+    before its shuffle; the counts come from one partial aggregation per
+    cicid.  Both stay parallel when one record holds a large share of all rows.
     """
-    return arrival_outcomes(src.arrivals, codes), candidate_copy(spark, loads.arrivals(src.arrivals, codes))
+    return outcome_counts(src.arrivals, codes), candidate_copy(spark, loads.arrivals(src.arrivals, codes))
 
 
-def _write_rejections(wh: Warehouse, outcomes: DataFrame) -> None:
+def _write_rejections(wh: Warehouse, counts: DataFrame) -> None:
     """Rows dropped by the load, counted by reason, into ``immigration_rejections``."""
-    reconcile(outcomes).coalesce(1).write.mode("overwrite").parquet(wh.path("immigration_rejections"))
+    counts.coalesce(1).write.mode("overwrite").parquet(wh.path("immigration_rejections"))
 
 
 def load_demographics(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
