@@ -41,9 +41,15 @@ def arrival_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
+# Version of the stream tables' layout; a new layout starts new state instead of
+# resuming from state written in another layout.
+STATE_LAYOUT = "v1"
+
+
 def stream_dirs(spark: SparkSession, name: str, landing: str, root: str | None) -> tuple[str, str]:
-    """Table and checkpoint folders of a stream: one state per landing folder."""
-    base = root or f"{warehouse_dir(spark)}/streams/{name}-{hashlib.sha1(landing.encode()).hexdigest()[:10]}"
+    """Table and checkpoint folders of a stream: one state per landing folder and layout."""
+    digest = hashlib.sha1(landing.encode()).hexdigest()[:10]
+    base = root or f"{warehouse_dir(spark)}/streams/{name}-{STATE_LAYOUT}-{digest}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
