@@ -67,17 +67,26 @@ class Warehouse:
         return self.read(table).count() if self.exists(table) else 0
 
     def publish(self, table: str, df: DataFrame) -> None:
-        """Replace the table's rows with ``df`` (already validated)."""
+        """Replace the table's rows with ``df`` (already validated).
+
+        A partitioned table is rewritten by dynamic partition overwrite: Spark
+        writes the new files to a staging folder and swaps each partition in
+        when the job commits, so readers see the old rows until then and a
+        failed job leaves them in place.  Partitions absent from ``df`` are
+        cleared by :func:`replace_partitions`.  Unpartitioned tables (the small
+        dimensions) are overwritten in place.
+        """
         c = WAREHOUSE_TABLES[table]
         rows = df.select(*c.column_names)
         if c.partition_by:
-            # Cluster rows by partition, split into advisory-size tasks: a month is
-            # written by as many tasks as its size needs, never by one task alone.
-            rows = rows.hint("rebalance", *c.partition_by)
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*c.partition_by)
+            parts = list(c.partition_by)
+            existing = self.read(table) if self.exists(table) else None
+            affected = rows.select(*parts)
+            if existing is not None:
+                affected = affected.unionByName(existing.select(*parts))
+            replace_partitions(self.spark, self.path(table), rows, affected.distinct(), parts, existing)
         else:
-            writer = rows.write.mode("overwrite")
-        writer.parquet(self.path(table))
+            rows.write.mode("overwrite").parquet(self.path(table))
 
     def publish_months(self, content: DataFrame, months: DataFrame) -> None:
         """Make the ``immigration`` months listed in ``months`` hold exactly ``content``
