@@ -2,7 +2,7 @@
 
 Records and keys form a bipartite graph (record -> each of its keys), so a
 key shared by a million records costs a million edges, never a million
-squared pairs.  Labels (the smallest record id reachable) propagate
+squared pairs.  Keys held by a single record are dropped first.  Labels (the smallest record id reachable) propagate
 record -> key -> record with ``groupBy(...).min`` until nothing changes;
 each round is checkpointed to the shared checkpoint folder to cut lineage.
 """
@@ -24,7 +24,11 @@ def connected_components(spark: SparkSession, edges: DataFrame, ids: DataFrame)
 
     Ids without any key form groups of their own.
     """
-    edges = materialize(spark, edges.select("id", "key").where(F.col("key").isNotNull()).distinct())
+    edges = edges.select("id", "key").where(F.col("key").isNotNull()).distinct()
+    # A key held by one id links nothing: keep only shared keys, so propagation
+    # runs over the linked records alone (usually a small part of all ids).
+    shared = edges.groupBy("key").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    edges = materialize(spark, edges.join(shared.select("key"), "key", "left_semi"))
 
     def propagate(labels: DataFrame | None) -> DataFrame:
         """One round: each key takes the smallest label of its ids, each id the

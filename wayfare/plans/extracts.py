@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions import sas_date
 from wayfare.operators.linkage import connected_components
+from wayfare.operators.merge import materialize
 from wayfare.operators.sampling import stratified_sample
 from wayfare.plans.arrivals import arrivals_of
 from wayfare.sources.raw import RawSources, read_raw
@@ -44,7 +45,7 @@ def traveller_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of loaded records sharing an admission number, or a case number with
     the same birth year and gender, followed transitively."""
     facts, _ = arrivals_of(spark, source_dir)
-    recs = facts.select(F.col("cicid").alias("id"), "admnum", "insnum", "biryear", "gender")
+    recs = materialize(spark, facts.select(F.col("cicid").alias("id"), "admnum", "insnum", "biryear", "gender"))
     by_admnum = recs.select("id", F.concat(F.lit("a:"), "admnum").alias("key"))
     case_key = F.when(
         F.col("insnum").isNotNull() & F.col("biryear").isNotNull() & F.col("gender").isNotNull(),
