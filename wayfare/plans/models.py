@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.operators.merge import materialize
 from wayfare.plans.arrivals import arrivals_of
 from wayfare.sources.raw import RawSources
 
@@ -119,11 +120,16 @@ def city_climate_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed
     )
     assembler = VectorAssembler(inputCols=["t" + c for c in cols], outputCol="features")
     vec = assembler.transform(filled).persist(StorageLevel.MEMORY_AND_DISK)
-    kk = max(1, min(k, vec.count()))
-    if kk == 1:
-        clustered = vec.withColumn("prediction", F.lit(0))
-    else:
-        clustered = KMeans(k=kk, seed=seed, featuresCol="features").fit(vec).transform(vec)
+    try:
+        kk = max(1, min(k, vec.count()))
+        if kk == 1:
+            clustered = vec.withColumn("prediction", F.lit(0))
+        else:
+            clustered = KMeans(k=kk, seed=seed, featuresCol="features").fit(vec).transform(vec)
+        # Keep the assignments, then release the cached features.
+        clustered = materialize(spark, clustered.drop("features"))
+    finally:
+        vec.unpersist()
     temps = F.array(*[F.col("t" + c) for c in cols])
     return clustered.select(
         F.col("City").alias("city"), F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude"),
