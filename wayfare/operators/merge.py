@@ -88,7 +88,8 @@ def merge_latest(
     both = old.select(key, *order, *parts, F.lit(0).alias("_new")).unionByName(
         incoming.select(key, *order, *parts, F.lit(1).alias("_new"))
     )
-    winners = latest_per_key(both.withColumn("_tiebreak", F.col("_new")), key, (*order, "_tiebreak"))
+    # On equal order the stored row wins: a replayed batch changes nothing.
+    winners = latest_per_key(both.withColumn("_tiebreak", 1 - F.col("_new")), key, (*order, "_tiebreak"))
     changed = materialize(spark, winners.where(F.col("_new") == 1).select(key))
     losers = old.join(changed, key, "left_semi")
     affected = materialize(

@@ -6,6 +6,11 @@ stopped and files already read are not read again.  The current-records
 table and the daily counts are maintained by idempotent ``foreachBatch``
 merges: replaying a batch after a failure rewrites the same partitions
 with the same rows.
+
+No event-time watermark is used on purpose: extract files deliver records
+months after they arrived, and those must still count.  State stays small
+anyway: the merges keep it in partitioned tables, and the rejection monitor
+keys its streaming aggregation by extract file and reason.
 """
 
 from __future__ import annotations
