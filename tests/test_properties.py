@@ -80,3 +80,24 @@ def test_incremental_refresh_equals_full_load(spark, groups, newest):
     full = loads.arrivals(raw.arrivals, codes)
     table = wh.read("immigration")
     assert table.exceptAll(full).count() == 0 and full.exceptAll(table).count() == 0
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(groups=st.lists(delivery, min_size=2, max_size=20), order=st.randoms(use_true_random=False), replay=st.booleans())
+def test_merging_batches_in_any_order_equals_latest_delivery(spark, groups, order, replay):
+    from wayfare.operators.current import latest_per_key
+    from wayfare.sources.raw import RAW_SCHEMAS
+    from wayfare.streaming.extracts import read_current_records, upsert_current_records
+
+    rows = _unique_per_file(groups)
+    batches = [rows[i::3] for i in range(3)]
+    order.shuffle(batches)
+    if replay:
+        batches.append(batches[0])
+    table = tempfile.mkdtemp(prefix="prop-") + "/current"
+    for b in batches:
+        if b:
+            upsert_current_records(spark, table, spark.createDataFrame(b, RAW_SCHEMAS["arrival_records"]))
+    want = latest_per_key(spark.createDataFrame(rows, RAW_SCHEMAS["arrival_records"]))
+    got = read_current_records(spark, table)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
