@@ -151,3 +151,26 @@ def test_incremental_refresh_clears_a_month_left_empty(spark, fresh_dir):
     touched = _rows(warehouse.refresh_new_periods(spark, src, warehouse=wh), "i94yr", "i94mon", "rows")
     assert touched == [(2016, 1, 2), (2016, 3, 0)]
     assert _rows(w.read("immigration"), "cicid", "i94mon") == [(1, 1), (2, 1)]
+
+
+def test_queries_read_the_written_fact_when_asked(spark, data_root, fresh_dir):
+    from wayfare.plans import arrivals, places
+
+    source = f"{data_root}/sf0.01"
+    before = {
+        "modes": sorted(arrivals.arrivals_by_mode(spark, source).collect()),
+        "states": sorted(places.arrivals_vs_demographics(spark, source).collect()),
+    }
+    previous = spark.conf.get("spark.wayfare.warehouse")
+    spark.conf.set("spark.wayfare.warehouse", fresh_dir + "/wh")
+    warehouse.load_arrivals(spark, source)
+    spark.conf.set(arrivals.ARRIVALS_SOURCE_CONF, "warehouse")
+    try:
+        after = {
+            "modes": sorted(arrivals.arrivals_by_mode(spark, source).collect()),
+            "states": sorted(places.arrivals_vs_demographics(spark, source).collect()),
+        }
+    finally:
+        spark.conf.unset(arrivals.ARRIVALS_SOURCE_CONF)
+        spark.conf.set("spark.wayfare.warehouse", previous)
+    assert after == before

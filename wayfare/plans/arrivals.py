@@ -20,9 +20,27 @@ from wayfare.sources.raw import RawSources
 STAY_STATUSES = ("no_departure", "departed_before_arrival", "no_limit", "overstayed", "within_limit")
 
 
+# Session setting: "warehouse" makes the queries read the written ``immigration``
+# table instead of deriving the fact from the raw extracts.
+ARRIVALS_SOURCE_CONF = "spark.wayfare.arrivals"
+
+
 def arrivals_of(spark: SparkSession, source_dir: str):
-    """The arrivals fact of a raw input folder and the code book it was built with."""
-    return arrivals_from(RawSources(spark, source_dir))
+    """The arrivals fact and the code book of the base label file.
+
+    By default the fact is derived from the raw extracts (latest delivery per
+    record, listed state and citizenship).  With ``spark.wayfare.arrivals``
+    set to ``warehouse`` the queries read the ``immigration`` table a load
+    wrote instead: same rows, no per-query shuffle of the raw extracts, and
+    month filters prune its partitions.
+    """
+    src = RawSources(spark, source_dir)
+    if (spark.conf.get(ARRIVALS_SOURCE_CONF, "raw") or "raw").lower() == "warehouse":
+        from wayfare.plans.loads import CodeBook
+        from wayfare.plans.warehouse import Warehouse
+
+        return Warehouse.at(spark).read("immigration"), CodeBook(src.labels)
+    return arrivals_from(src)
 
 
 def with_dates(df: DataFrame) -> DataFrame:

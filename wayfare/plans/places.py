@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions import degrees_from_hemisphere, great_circle_km
 from wayfare.operators.merge import materialize
-from wayfare.plans.loads import CodeBook, arrivals, demographics
+from wayfare.plans.loads import CodeBook, demographics
 from wayfare.sources.raw import RawSources
 
 
@@ -74,16 +74,17 @@ def largest_foreign_born_cities(spark: SparkSession, source_dir: str, k: int = 1
 
 def arrivals_vs_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per state with listed cities: their population, foreign-born, arrivals and arrivals per 1,000."""
+    from wayfare.plans.arrivals import arrivals_of
+
+    facts, codes = arrivals_of(spark, source_dir)
     src = RawSources(spark, source_dir)
-    codes = CodeBook(src.labels)
     cities = listed_cities(demographics(src.demographics, codes)).groupBy("state_code").agg(
         F.count("*").alias("cities"),
         F.sum("total_population").alias("city_population"),
         F.sum("foreign_born").alias("foreign_born"),
     )
     per_state = (
-        arrivals(src.arrivals, codes)
-        .groupBy(F.col("i94addr").alias("state_code"))
+        facts.groupBy(F.col("i94addr").alias("state_code"))
         .agg(F.count("*").alias("arrivals"))
     )
     out = cities.join(per_state, "state_code", "left").withColumn(
