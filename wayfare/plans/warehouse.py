@@ -563,7 +563,7 @@ def create_tables(spark: SparkSession, warehouse: str | None = None, database: s
     Returns ``table, rows`` for the nine tables.
     """
     wh = Warehouse.at(spark, warehouse)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{wh.root}/_catalog/{database}.db'")
     for name in REFRESH_ORDER:
         contract = WAREHOUSE_TABLES[name]
         if not wh.exists(name):
