@@ -581,6 +581,15 @@ def create_tables(spark: SparkSession, warehouse: str | None = None, database: s
     )
 
 
+def register_tables(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, database: str = "wayfare"
+) -> DataFrame:
+    """Refresh the warehouse from the input folder, then register its nine tables
+    in the session catalog; returns ``table, rows`` as the catalog sees them."""
+    refresh_warehouse(spark, source_dir, warehouse)
+    return create_tables(spark, warehouse, database)
+
+
 def drop_tables(spark: SparkSession, database: str = "wayfare") -> list[str]:
     """Remove the warehouse and staging tables from the catalog (their files stay)."""
     names = [*REFRESH_ORDER, *STAGING, *[f"staging_{spec.table}" for spec in CODE_LISTS.values()]]
