@@ -175,10 +175,10 @@ def load_arrivals(spark: SparkSession, source_dir: str, warehouse: str | None =
     wh = Warehouse.at(spark, warehouse)
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
-    outcomes, cand = arrival_candidate(spark, src, codes)
+    rejections, cand = arrival_candidate(spark, src, codes)
     validate([violations(IMMIGRATION, cand, codes)])
     wh.publish(IMMIGRATION.name, cand)
-    _write_rejections(wh, outcomes)
+    _write_rejections(wh, rejections)
     return wh.read(IMMIGRATION.name)
 
 
@@ -245,7 +245,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse: str | Non
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
     validate([_demographics_parse_check(src.demographics, codes)])
-    outcomes, facts = arrival_candidate(spark, src, codes)
+    rejections, facts = arrival_candidate(spark, src, codes)
     built = _code_candidates(codes) | {
         "immigration": facts,
         "demographics": loads.demographics(src.demographics, codes),
@@ -256,7 +256,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse: str | Non
     validate([violations(WAREHOUSE_TABLES[t], cands[t], codes) for t in REFRESH_ORDER])
     for t in REFRESH_ORDER:
         wh.publish(t, cands[t])
-    _write_rejections(wh, outcomes)
+    _write_rejections(wh, rejections)
     checks = null_key_report(wh).collect()
     failed = [r["check"] for r in checks if not r["passed"]]
     if failed:
