@@ -183,6 +183,22 @@ def overstay_rate_by_visatype(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+# Upper bounds (days, inclusive) and names of the stay-length bands.
+STAY_BANDS = ((7, "0-7"), (30, "8-30"), (90, "31-90"), (180, "91-180"))
+
+
+def stay_length_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recorded stays per class of admission (visatype) and length band: up to a
+    week, a month, three months, six months, and longer ('181+')."""
+    facts, _ = arrivals_of(spark, source_dir)
+    length = F.col("depdate") - F.col("arrdate")
+    band = F.lit("181+")
+    for upper, name in reversed(STAY_BANDS):
+        band = F.when(length <= upper, name).otherwise(band)
+    stays = facts.where(F.col("depdate").isNotNull() & (F.col("depdate") >= F.col("arrdate")))
+    return stays.groupBy("visatype", band.alias("band")).agg(F.count("*").alias("stays"))
+
+
 def port_daily_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per port and month: the busiest arrival day (earliest on ties), its arrivals and
     its share of the month's arrivals at that port, for staffing ports of entry."""
