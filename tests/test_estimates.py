@@ -105,3 +105,25 @@ def test_preview_rows_are_whole_actual_rows(spark, data_root):
     assert got.exceptAll(table).count() == 0
     small = extracts.preview_rows(spark, source, table="label_files", n=20)
     assert small.count() == 2
+
+
+def test_temperature_aliases_map_labels_to_place_countries(spark, data_root):
+    from wayfare.plans import climate
+
+    source = f"{data_root}/sf0.01"
+    plain = climate.arrivals_vs_temperature(spark, source).collect()
+    target = next(r for r in plain if r["avg_temperature"] is None and r["country"])
+    temps = spark.read.parquet(f"{source}/city_temperatures.parquet").where("AverageTemperature IS NOT NULL")
+    place_country = temps.where(F.month("dt") == target["i94mon"]).select("Country").first()["Country"]
+    expected = (
+        temps.where((F.month("dt") == target["i94mon"]) & (F.upper(F.trim("Country")) == place_country.strip().upper()))
+        .agg(F.avg("AverageTemperature"))
+        .first()[0]
+    )
+    # Made-up alias from an unmatched label to a country of the temperature file.
+    aliases = spark.createDataFrame([(f" {target['country'].lower()} ", place_country)], "label string, country string")
+    got = {(r["i94res"], r["i94mon"]): r for r in climate.arrivals_vs_temperature(spark, source, aliases).collect()}
+    assert len(got) == len(plain)
+    row = got[(target["i94res"], target["i94mon"])]
+    assert row["country"] == target["country"] and row["arrivals"] == target["arrivals"]
+    assert abs(row["avg_temperature"] - expected) < 1e-9

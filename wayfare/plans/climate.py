@@ -111,15 +111,24 @@ def temperature_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def arrivals_vs_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_vs_temperature(spark: SparkSession, source_dir: str, aliases: DataFrame | None = None) -> DataFrame:
     """Arrivals per residence country and month beside its long-run mean temperature that month.
 
+    Country labels are matched to the temperature file's country names after
+    trimming, case ignored.  ``aliases`` (``label, country``) may map labels
+    that differ from those names; unmatched labels keep a NULL temperature.
     Both sides are aggregated before they meet, so the join is between two
     tables of at most (countries x 12) rows.
     """
     facts, codes = arrivals_of(spark, source_dir)
     per = facts.groupBy("i94res", "i94mon").agg(F.count("*").alias("arrivals"))
     per = per.join(codes.dim("country").withColumnRenamed("code", "i94res"), "i94res", "left")
+    name = F.col("country")
+    if aliases is not None:
+        alias = aliases.select(F.upper(F.trim("label")).alias("_label"), F.col("country").alias("_alias"))
+        per = per.join(alias, F.upper(F.trim(per["country"])) == alias["_label"], "left")
+        name = F.coalesce(F.col("_alias"), F.col("country"))
+    per = per.withColumn("_name", name)
     temps = (
         _temps(spark, source_dir)
         .where(F.col("AverageTemperature").isNotNull())
@@ -128,7 +137,7 @@ def arrivals_vs_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     joined = per.join(
         temps,
-        (F.upper(F.trim(per["country"])) == temps["_key"]) & (per["i94mon"] == temps["_mon"]),
+        (F.upper(F.trim(per["_name"])) == temps["_key"]) & (per["i94mon"] == temps["_mon"]),
         "left",
     )
     return joined.select("i94res", "country", "i94mon", "arrivals", "avg_temperature")
