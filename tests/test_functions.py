@@ -48,3 +48,16 @@ def test_filters_reach_the_scan(spark, data_root, capsys):
     quality.foreign_key_orphans(spark, f"{data_root}/sf0.001").explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "PushedFilters: [IsNotNull(i94port)]" in plan
+
+
+def test_airport_coordinates_follow_the_given_order(spark):
+    from wayfare.plans.loads import airport_codes
+    from wayfare.sources.raw import RAW_SCHEMAS
+
+    # Made-up airfields: two values, one value, none.
+    rows = [("A1", "heliport", "Pad", 5, None, None, "XX-1", None, None, None, None, c) for c in ("1.5, -2.5", "3.0", None)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMAS["airport_listing"])
+    lat_first = [(r["latitude"], r["longitude"]) for r in airport_codes(raw).collect()]
+    lon_first = [(r["latitude"], r["longitude"]) for r in airport_codes(raw, latitude_first=False).collect()]
+    assert lat_first == [("1.5", "-2.5"), ("3.0", None), (None, None)]
+    assert lon_first == [("-2.5", "1.5"), (None, "3.0"), (None, None)]

@@ -134,14 +134,20 @@ def demographics(raw: DataFrame, codes: CodeBook) -> DataFrame:
     ).select(*DEMOGRAPHICS.column_names)
 
 
-def airport_codes(raw: DataFrame) -> DataFrame:
-    """Airport listing with coordinates split into latitude and longitude text."""
+def airport_codes(raw: DataFrame, latitude_first: bool = True) -> DataFrame:
+    """Airport listing with coordinates split into latitude and longitude text.
+
+    ``coordinates`` holds two values separated by ', ', latitude first unless
+    ``latitude_first`` is false; ``coordinates`` itself is kept unchanged.
+    """
+    first, second = nth_part("coordinates", ", ", 0), nth_part("coordinates", ", ", 1)
+    lat, lon = (first, second) if latitude_first else (second, first)
     return raw.select(
         *[F.col(c) for c in raw.columns if c != "elevation_ft" and c != "coordinates"],
         F.col("elevation_ft").cast("double").alias("elevation_ft"),
         "coordinates",
-        nth_part("coordinates", ", ", 0).alias("latitude"),
-        nth_part("coordinates", ", ", 1).alias("longitude"),
+        lat.alias("latitude"),
+        lon.alias("longitude"),
     ).select(*AIRPORT_CODES.column_names)
 
 

@@ -211,10 +211,12 @@ def load_demographics(spark: SparkSession, source_dir: str, warehouse: str | Non
     return wh.read("demographics")
 
 
-def load_airports(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def load_airports(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, latitude_first: bool = True
+) -> DataFrame:
     """Write ``airport_codes`` by column name, coordinates split into latitude and longitude."""
     wh = Warehouse.at(spark, warehouse)
-    cand = candidate_copy(spark, loads.airport_codes(RawSources(spark, source_dir).airports))
+    cand = candidate_copy(spark, loads.airport_codes(RawSources(spark, source_dir).airports, latitude_first))
     validate([violations(WAREHOUSE_TABLES["airport_codes"], cand, None)])
     wh.publish("airport_codes", cand)
     return wh.read("airport_codes")
