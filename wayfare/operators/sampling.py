@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import bounded_broadcast
+from wayfare.operators.merge import materialize
 
 BUCKETS = 1024
 
@@ -37,7 +38,11 @@ def uniform_hash(seed: int, key: Column) -> Column:
 
 
 def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float, seed: int) -> DataFrame:
-    """Exactly ``ceil(fraction * c)`` rows of every stratum of ``c`` rows."""
+    """Exactly ``ceil(fraction * c)`` rows of every stratum of ``c`` rows.
+
+    The input is read by several passes, so it is materialised once first.
+    """
+    df = materialize(df.sparkSession, df)
     u = uniform_hash(seed, F.col(key))
     sized = df.groupBy(stratum).agg(F.count("*").alias("_c"))
     k = F.ceil(F.lit(fraction) * F.col("_c")).cast("long")
