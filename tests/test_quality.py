@@ -105,6 +105,9 @@ def test_create_tables_registers_and_keeps_rows(spark, fresh_dir):
     rows = {r["table"]: r["rows"] for r in warehouse.create_tables(spark, wh, database="case_db").collect()}
     assert rows["immigration"] == 1 and rows["i94country"] == 0
     assert spark.sql("SELECT COUNT(*) FROM case_db.immigration WHERE i94mon = 4").collect()[0][0] == 1
+    more = write_source(spark, fresh_dir + "/more", arrivals=[arrival(cicid=float(i)) for i in range(1, 4)])
+    warehouse.load_arrivals(spark, more, wh)
+    assert spark.sql("SELECT COUNT(*) FROM case_db.immigration").collect()[0][0] == 3
     assert "immigration" in warehouse.drop_tables(spark, database="case_db")
     assert warehouse.Warehouse.at(spark, wh).read("immigration").count() == 1
 

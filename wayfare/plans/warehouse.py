@@ -87,6 +87,8 @@ class Warehouse:
             replace_partitions(self.spark, self.path(table), rows, affected.distinct(), parts, existing)
         else:
             rows.write.mode("overwrite").parquet(self.path(table))
+        # Tables or cached DataFrames over this folder must see the new files.
+        self.spark.catalog.refreshByPath(self.path(table))
 
     def publish_months(self, content: DataFrame, months: DataFrame) -> None:
         """Make the ``immigration`` months listed in ``months`` hold exactly ``content``
@@ -96,6 +98,7 @@ class Warehouse:
             self.spark, self.path(IMMIGRATION.name), content.select(*IMMIGRATION.column_names),
             months, list(IMMIGRATION.partition_by), existing,
         )
+        self.spark.catalog.refreshByPath(self.path(IMMIGRATION.name))
 
     def counts(self, tables: list[str]) -> DataFrame:
         """``table, rows`` read back from the written tables."""
@@ -577,6 +580,7 @@ def create_tables(spark: SparkSession, warehouse: str | None = None, database: s
         )
         if contract.partition_by:
             spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
+        spark.catalog.refreshTable(f"`{database}`.`{name}`")
     return union_all(
         spark.table(f"`{database}`.`{t}`").agg(F.count("*").alias("rows")).select(F.lit(t).alias("table"), "rows")
         for t in REFRESH_ORDER
