@@ -109,7 +109,7 @@ def test_create_tables_registers_and_keeps_rows(spark, fresh_dir):
     warehouse.load_arrivals(spark, more, wh)
     assert spark.sql("SELECT COUNT(*) FROM case_db.immigration").collect()[0][0] == 3
     assert "immigration" in warehouse.drop_tables(spark, database="case_db")
-    assert warehouse.Warehouse.at(spark, wh).read("immigration").count() == 1
+    assert warehouse.Warehouse.at(spark, wh).read("immigration").count() == 3  # files stay
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

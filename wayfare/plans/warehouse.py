@@ -33,6 +33,17 @@ from wayfare.sources.raw import RawSources
 
 # Code list feeding each code table.
 LIST_OF_TABLE = {spec.table: name for name, spec in CODE_LISTS.items()}
+
+# Catalog tables registered over each warehouse folder (by create_tables),
+# refreshed whenever the folder is rewritten so SQL readers see new files.
+REGISTERED: dict[str, set[str]] = {}
+
+
+def _refresh_readers(spark: SparkSession, path: str) -> None:
+    spark.catalog.refreshByPath(path)
+    for name in sorted(REGISTERED.get(path, ())):
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
 LOADED_EXTRACTS = "_loaded_extracts"
 
 
@@ -88,7 +99,7 @@ class Warehouse:
         else:
             rows.write.mode("overwrite").parquet(self.path(table))
         # Tables or cached DataFrames over this folder must see the new files.
-        self.spark.catalog.refreshByPath(self.path(table))
+        _refresh_readers(self.spark, self.path(table))
 
     def publish_months(self, content: DataFrame, months: DataFrame) -> None:
         """Make the ``immigration`` months listed in ``months`` hold exactly ``content``
@@ -98,7 +109,7 @@ class Warehouse:
             self.spark, self.path(IMMIGRATION.name), content.select(*IMMIGRATION.column_names),
             months, list(IMMIGRATION.partition_by), existing,
         )
-        self.spark.catalog.refreshByPath(self.path(IMMIGRATION.name))
+        _refresh_readers(self.spark, self.path(IMMIGRATION.name))
 
     def counts(self, tables: list[str]) -> DataFrame:
         """``table, rows`` read back from the written tables."""
@@ -581,6 +592,7 @@ def create_tables(spark: SparkSession, warehouse: str | None = None, database: s
         if contract.partition_by:
             spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
         spark.catalog.refreshTable(f"`{database}`.`{name}`")
+        REGISTERED.setdefault(wh.path(name), set()).add(f"{database}.{name}")
     return union_all(
         spark.table(f"`{database}`.`{t}`").agg(F.count("*").alias("rows")).select(F.lit(t).alias("table"), "rows")
         for t in REFRESH_ORDER
