@@ -79,7 +79,8 @@ def arrivals_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per transport mode, most used first; NULL modes are not counted."""
     facts, codes = arrivals_of(spark, source_dir)
     counts = facts.where(F.col("i94mode").isNotNull()).groupBy("i94mode").agg(F.count("*").alias("count"))
-    labelled = counts.join(codes.dim("mode").withColumnRenamed("code", "i94mode"), "i94mode", "left")
+    # One row per listed mode code: an unlisted code has no row.
+    labelled = counts.join(codes.dim("mode").withColumnRenamed("code", "i94mode"), "i94mode", "inner")
     return labelled.orderBy(F.desc("count"), F.asc("i94mode")).select("count", "i94mode", "mode")
 
 
@@ -109,7 +110,8 @@ def arrivals_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("code")
         .agg(F.sum("cit").cast("long").alias("by_citizenship"), F.sum("res").cast("long").alias("by_residence"))
     )
-    return counts.join(codes.dim("country"), "code", "left").select(
+    # One row per listed country code: an unlisted residence code has no row.
+    return counts.join(codes.dim("country"), "code", "inner").select(
         "code", "country", "by_citizenship", "by_residence"
     )
 
