@@ -35,6 +35,11 @@ def test_stream_keeps_latest_delivery_across_restarts_and_replays(spark, fresh_d
         everything += rows
         got = S.ingest_daily_port_counts(spark, f"{fresh_dir}/landing/*.parquet", table, counts, ck)
     got = S.ingest_daily_port_counts(spark, f"{fresh_dir}/landing/*.parquet", table, counts, ck)
+    # A fresh run over all three files, one file per micro-batch, ends the same.
+    fresh = S.ingest_daily_port_counts(
+        spark, f"{fresh_dir}/landing/*.parquet", table + "2", counts + "2", ck + "2", files_per_batch=1
+    )
+    assert sorted(tuple(r) for r in fresh.collect()) == sorted(tuple(r) for r in got.collect())
     raw = spark.createDataFrame(everything, RAW_SCHEMAS["arrival_records"])
     want_current = latest_per_key(raw)
     current = S.read_current_records(spark, table)

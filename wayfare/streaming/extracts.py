@@ -81,12 +81,18 @@ def read_current_records(spark: SparkSession, table: str) -> DataFrame:
     return df.select(*RAW_COLUMNS)
 
 
-def ingest_extracts(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+# Extract files per micro-batch: a large backlog is drained in bounded batches.
+FILES_PER_BATCH = 16
+
+
+def ingest_extracts(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the extract files under ``landing`` into a current-records table at ``table``."""
     def merge(batch: DataFrame, epoch_id: int) -> None:
         upsert_current_records(spark, table, batch)
 
-    _run(arrival_stream(spark, landing).writeStream.foreachBatch(merge), checkpoint)
+    _run(arrival_stream(spark, landing, files_per_batch).writeStream.foreachBatch(merge), checkpoint)
     return read_current_records(spark, table)
 
 
@@ -106,7 +112,9 @@ def daily_port_counts(current: DataFrame) -> DataFrame:
     )
 
 
-def ingest_daily_port_counts(spark: SparkSession, landing: str, table: str, counts: str, checkpoint: str) -> DataFrame:
+def ingest_daily_port_counts(
+    spark: SparkSession, landing: str, table: str, counts: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream extracts, keeping current records and arrivals per port and day.
 
     After each batch the counts of the months it rewrote are recomputed
@@ -122,7 +130,7 @@ def ingest_daily_port_counts(spark: SparkSession, landing: str, table: str, coun
         existing = read_or_none(spark, counts, fresh.schema)
         replace_partitions(spark, counts, fresh, months, [MONTH], existing)
 
-    _run(arrival_stream(spark, landing).writeStream.foreachBatch(merge), checkpoint)
+    _run(arrival_stream(spark, landing, files_per_batch).writeStream.foreachBatch(merge), checkpoint)
     out = read_or_none(spark, counts, daily_port_counts(read_current_records(spark, table)).schema)
     if out is None:
         return spark.createDataFrame([], "i94port string, arrival_date date, arrivals bigint")
@@ -142,13 +150,16 @@ def rejection_counts(spark: SparkSession, stream: DataFrame, codes: CodeBook) ->
     return flagged.groupBy("extract_file", rejection_reason(flagged).alias("reason")).agg(F.count("*").alias("rows"))
 
 
-def monitor_rejections(spark: SparkSession, landing: str, labels: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def monitor_rejections(
+    spark: SparkSession, landing: str, labels: DataFrame, table: str, checkpoint: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Stream extracts and keep per-file rejection counts in ``table``.
 
     The aggregation state lives in the checkpoint; each trigger rewrites
     the small result table whole, so replays are harmless.
     """
-    counts = rejection_counts(spark, arrival_stream(spark, landing), CodeBook(labels))
+    counts = rejection_counts(spark, arrival_stream(spark, landing, files_per_batch), CodeBook(labels))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(table)
