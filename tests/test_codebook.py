@@ -95,3 +95,18 @@ def test_render_then_extract_round_trips(spark, entries, pre, mid, post, crlf):
     text = ("\r\n" if crlf else "\n").join(lines) + "\n"
     got = dict(_rows(codebook.country_codes(_labels(spark, text))))
     assert got == {c: lbl.strip(" \t") for c, lbl in entries.items()}
+
+
+def test_diff_with_named_files_and_a_single_file(spark):
+    lf = spark.createDataFrame(
+        [
+            ("a.sas", "value i94model\n 1 = 'Air'\n"),
+            ("b.sas", "value i94model\n 1 = 'Air (scheduled)'\n 2 = 'Sea'\n"),
+            ("c.sas", "value i94model\n 2 = 'Sea'\n"),
+        ],
+        "file_name string, content string",
+    )
+    assert _rows(codebook.label_file_diff(lf, "b.sas", "c.sas")) == [("mode", "2", "Sea", "Sea", "same")]
+    assert _rows(codebook.label_file_diff(lf, "a.sas", "c.sas")) == [("mode", "2", None, "Sea", "added")]
+    only = lf.where("file_name = 'a.sas'")
+    assert codebook.label_file_diff(only).count() == 0
