@@ -152,6 +152,8 @@ def validate(checks: list[DataFrame]) -> None:
 
 
 def _code_candidates(codes: CodeBook) -> dict[str, DataFrame]:
+    """The five typed code tables; they read the code book's materialised lists,
+    so they need no candidate copy of their own."""
     return {
         spec.table: codes.table(name).select(F.col("code"), F.col(spec.label_col))
         for name, spec in CODE_LISTS.items()
@@ -174,7 +176,7 @@ def load_code_tables(spark: SparkSession, source_dir: str, warehouse: str | None
     """Write the five code tables of the base label file; codes are checked non-NULL and unique."""
     wh = Warehouse.at(spark, warehouse)
     codes = CodeBook(RawSources(spark, source_dir).labels)
-    cands = {t: candidate_copy(spark, df) for t, df in _code_candidates(codes).items()}
+    cands = _code_candidates(codes)
     validate([violations(WAREHOUSE_TABLES[t], df, None) for t, df in cands.items()])
     for t, df in cands.items():
         wh.publish(t, df)
@@ -217,7 +219,7 @@ def load_demographics(spark: SparkSession, source_dir: str, warehouse: str | Non
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
     validate([_demographics_parse_check(src.demographics, codes)])
-    states = candidate_copy(spark, _code_candidates(codes)["i94address"])
+    states = _code_candidates(codes)["i94address"]
     cand = candidate_copy(spark, loads.demographics(src.demographics, codes))
     validate([violations(WAREHOUSE_TABLES["i94address"], states, None), violations(WAREHOUSE_TABLES["demographics"], cand, codes)])
     wh.publish("i94address", states)
@@ -268,7 +270,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse: str | Non
         "airport_codes": loads.airport_codes(src.airports),
         "global_temperature": loads.global_temperature(src.temperatures),
     }
-    cands = {t: built[t] if t == "immigration" else candidate_copy(spark, built[t]) for t in REFRESH_ORDER}
+    already = {"immigration", *LIST_OF_TABLE}  # materialised above or by the code book
+    cands = {t: built[t] if t in already else candidate_copy(spark, built[t]) for t in REFRESH_ORDER}
     validate([violations(WAREHOUSE_TABLES[t], cands[t], codes) for t in REFRESH_ORDER])
     for t in REFRESH_ORDER:
         wh.publish(t, cands[t])
