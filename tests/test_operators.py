@@ -86,3 +86,27 @@ def test_salted_rank_picks_one_latest_row_for_a_hot_key(spark):
     assert ranked.where("_rank = 1").count() == 3
     assert firsts == {1: (t + dt.timedelta(days=1), "b"), 2: (t, "a"), 3: (t, "c")}
     assert ranked.count() == len(rows)
+
+
+def test_connected_components_settle_a_long_chain_quickly(spark):
+    import wayfare.operators.linkage as linkage
+
+    n = 256
+    # A path: record i shares key k{i} with record i + 1 (made-up rows).
+    edges = [(i, f"k{i}") for i in range(n - 1)] + [(i + 1, f"k{i}") for i in range(n - 1)]
+    e = spark.createDataFrame(edges, "id long, key string")
+    ids = spark.createDataFrame([(i,) for i in range(n)], "id long")
+    rounds = []
+    original = linkage.materialize
+
+    def counting(spark_, df):
+        rounds.append(1)
+        return original(spark_, df)
+
+    linkage.materialize = counting
+    try:
+        got = dict(connected_components(spark, e, ids).collect())
+    finally:
+        linkage.materialize = original
+    assert set(got.values()) == {0} and len(got) == n
+    assert len(rounds) < 30

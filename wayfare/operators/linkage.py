@@ -2,7 +2,9 @@
 
 Records and keys form a bipartite graph (record -> each of its keys), so a
 key shared by a million records costs a million edges, never a million
-squared pairs.  Keys held by a single record are dropped first.  Labels (the smallest record id reachable) propagate
+squared pairs.  Keys held by a single record are dropped first.  Each round
+also jumps labels (an id takes its label's label), so even a long chain of
+linked records settles in a number of rounds logarithmic in its length.  Labels (the smallest record id reachable) propagate
 record -> key -> record with ``groupBy(...).min`` until nothing changes;
 each round is checkpointed to the shared checkpoint folder to cut lineage.
 """
@@ -37,13 +39,22 @@ def connected_components(spark: SparkSession, edges: DataFrame, ids: DataFrame)
         key_label = source.groupBy("key").agg(F.min("label").alias("klabel"))
         return edges.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("label"))
 
+    def jump(labels: DataFrame) -> DataFrame:
+        """Pointer jumping: each id also takes its label's label (same group, never larger),
+        so chains of labels halve every round and long paths settle in log-many rounds."""
+        hop = labels.select(F.col("id").alias("_via"), F.col("label").alias("_hop"))
+        return labels.join(hop, labels["label"] == hop["_via"], "left").select(
+            "id", F.least("label", F.coalesce("_hop", "label")).alias("label")
+        )
+
     labels = materialize(spark, propagate(None))
     for _ in range(MAX_ROUNDS):
         proposed = propagate(labels).withColumnRenamed("label", "plabel")
+        stepped = labels.join(proposed, "id").select("id", F.least("label", "plabel").alias("label"))
         nxt = materialize(
             spark,
-            labels.join(proposed, "id").select(
-                "id", F.least("label", "plabel").alias("label"), (F.col("plabel") < F.col("label")).alias("_moved")
+            jump(stepped).join(labels.withColumnRenamed("label", "_old"), "id").select(
+                "id", "label", (F.col("label") < F.col("_old")).alias("_moved")
             ),
         )
         if nxt.where(F.col("_moved")).limit(1).count() == 0:
