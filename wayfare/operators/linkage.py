@@ -39,23 +39,22 @@ def connected_components(spark: SparkSession, edges: DataFrame, ids: DataFrame)
         key_label = source.groupBy("key").agg(F.min("label").alias("klabel"))
         return edges.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("label"))
 
-    def jump(labels: DataFrame) -> DataFrame:
+    def jump(stepped: DataFrame) -> DataFrame:
         """Pointer jumping: each id also takes its label's label (same group, never larger),
         so chains of labels halve every round and long paths settle in log-many rounds."""
-        hop = labels.select(F.col("id").alias("_via"), F.col("label").alias("_hop"))
-        return labels.join(hop, labels["label"] == hop["_via"], "left").select(
-            "id", F.least("label", F.coalesce("_hop", "label")).alias("label")
+        hop = stepped.select(F.col("id").alias("_via"), F.col("label").alias("_hop"))
+        return stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
+            "id", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
         )
 
     labels = materialize(spark, propagate(None))
     for _ in range(MAX_ROUNDS):
         proposed = propagate(labels).withColumnRenamed("label", "plabel")
-        stepped = labels.join(proposed, "id").select("id", F.least("label", "plabel").alias("label"))
+        stepped = labels.join(proposed, "id").select(
+            "id", F.least("label", "plabel").alias("label"), F.col("label").alias("_old")
+        )
         nxt = materialize(
-            spark,
-            jump(stepped).join(labels.withColumnRenamed("label", "_old"), "id").select(
-                "id", "label", (F.col("label") < F.col("_old")).alias("_moved")
-            ),
+            spark, jump(stepped).select("id", "label", (F.col("label") < F.col("_old")).alias("_moved"))
         )
         if nxt.where(F.col("_moved")).limit(1).count() == 0:
             grouped = nxt.select("id", F.col("label").alias("group_id"))
