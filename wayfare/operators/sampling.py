@@ -48,7 +48,7 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float, se
     k = F.ceil(F.lit(fraction) * F.col("_c")).cast("long")
     margin = F.lit(6.0) * F.sqrt(k.cast("double")) + F.lit(20.0)
     plan = sized.select(stratum, k.alias("_k"), F.least(F.lit(1.0), (k + margin) / F.col("_c")).alias("_p"))
-    return _take(df.withColumn("_u", u), plan, stratum, key)
+    return _take(df.withColumn("_u", u), plan, stratum, key).select(*df.columns)
 
 
 def _take(rows: DataFrame, plan: DataFrame, stratum: str, key: str) -> DataFrame:
