@@ -43,7 +43,9 @@ def replace_partitions(
 ) -> None:
     """Make the partitions listed in ``affected`` hold exactly ``content``.
 
-    ``content`` must already be materialised.  Other partitions keep their files.
+    Other partitions keep their files.  If ``content`` is computed from the
+    folder itself it must be materialised first, since the folder is being
+    replaced while it is read.  Partition columns are expected non-NULL.
     """
     if existing is not None:
         emptied = (
