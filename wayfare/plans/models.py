@@ -81,10 +81,11 @@ def arrivals_forecast_by_country(
     t = (F.col("m") - first).cast("double")
     n = float(history_months)
     sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
-    fit = (
-        monthly.where(F.col("m") >= first)
-        .groupBy("i94cit")
-        .agg(F.sum(F.col("y").cast("double")).alias("sy"), F.sum(t * F.col("y")).alias("sxy"))
+    recent = F.col("m") >= first
+    # Every country with any history gets a forecast; months outside the window count as zero.
+    fit = monthly.groupBy("i94cit").agg(
+        F.coalesce(F.sum(F.when(recent, F.col("y").cast("double"))), F.lit(0.0)).alias("sy"),
+        F.coalesce(F.sum(F.when(recent, t * F.col("y"))), F.lit(0.0)).alias("sxy"),
     )
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
     intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
