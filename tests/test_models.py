@@ -35,3 +35,15 @@ def test_climate_clusters_assign_every_place(spark, data_root):
     places = spark.read.parquet(f"{source}/city_temperatures.parquet").select("City", "Latitude", "Longitude").distinct()
     assert out.count() == places.count()
     assert out.where("cluster IS NULL").count() == 0
+
+
+def test_forecast_includes_countries_quiet_in_the_recent_window(spark, fresh_dir):
+    from tests.inputs import arrival, write_source
+
+    # Made-up arrivals: country 100 every month of 2016, country 101 once in 2015-01.
+    rows = [arrival(cicid=float(m), i94mon=float(m), arrdate=20454.0 + 30 * (m - 1), i94cit=100.0) for m in range(1, 13)]
+    rows.append(arrival(cicid=99.0, i94yr=2015.0, i94mon=1.0, arrdate=20089.0, i94cit=101.0))
+    src = write_source(spark, fresh_dir + "/src", arrivals=rows)
+    fc = {(r["i94cit"], r["i94mon"]): r["forecast"] for r in models.arrivals_forecast_by_country(spark, src).collect()}
+    assert fc[(101, 1)] == 0.0 and fc[(101, 3)] == 0.0
+    assert abs(fc[(100, 1)] - 1.0) < 1e-9
