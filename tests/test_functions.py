@@ -61,3 +61,16 @@ def test_airport_coordinates_follow_the_given_order(spark):
     lon_first = [(r["latitude"], r["longitude"]) for r in airport_codes(raw, latitude_first=False).collect()]
     assert lat_first == [("1.5", "-2.5"), ("3.0", None), (None, None)]
     assert lon_first == [("-2.5", "1.5"), (None, "3.0"), (None, None)]
+
+
+def test_latest_delivery_is_limited_before_its_shuffle(spark, data_root, capsys):
+    from wayfare.operators.current import salted_delivery_rank
+    from wayfare.plans import arrivals
+    from wayfare.sources.raw import read_raw
+
+    arrivals.arrivals_by_mode(spark, f"{data_root}/sf0.001").explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "WindowGroupLimit" in plan
+    salted_delivery_rank(read_raw(spark, f"{data_root}/sf0.001", "arrival_records")).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(cicid" in plan and "_salt" in plan
