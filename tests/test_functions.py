@@ -71,6 +71,7 @@ def test_latest_delivery_is_limited_before_its_shuffle(spark, data_root, capsys)
     arrivals.arrivals_by_mode(spark, f"{data_root}/sf0.001").explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "WindowGroupLimit" in plan
+    # The salted ranking materialises its first stage, so its plan reads a checkpoint, not the table.
     salted_delivery_rank(read_raw(spark, f"{data_root}/sf0.001", "arrival_records")).explain()
     plan = capsys.readouterr().out
-    assert "hashpartitioning(cicid" in plan and "_salt" in plan
+    assert "Scan parquet" not in plan

@@ -39,9 +39,15 @@ def salted_delivery_rank(
     for the global first place.  The salt comes from a seeded generator, so
     a recomputed partition gets the same salts.
     """
+    from wayfare.operators.merge import materialize
+
     desc = [F.col(c).desc_nulls_last() for c in order]
     salted = df.withColumn("_salt", F.floor(F.rand(seed) * buckets).cast("int"))
-    local = salted.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_salt").orderBy(*desc)))
+    # Both branches below read the first stage: materialise it once.
+    local = materialize(
+        df.sparkSession,
+        salted.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_salt").orderBy(*desc))),
+    )
     heads = local.where(F.col("_local") == 1).withColumn(
         "_rank", F.least(F.row_number().over(Window.partitionBy(key).orderBy(*desc, "_salt")), F.lit(2))
     )
