@@ -174,3 +174,17 @@ def test_queries_read_the_written_fact_when_asked(spark, data_root, fresh_dir):
         spark.conf.unset(arrivals.ARRIVALS_SOURCE_CONF)
         spark.conf.set("spark.wayfare.warehouse", previous)
     assert after == before
+
+
+def test_partitioned_write_rerun_replaces_the_folder(spark, fresh_dir):
+    both = write_source(spark, fresh_dir + "/both", arrivals=[
+        arrival(cicid=1.0, i94mon=1.0, arrdate=20460.0), arrival(cicid=2.0, i94mon=2.0, arrdate=20490.0)])
+    one = write_source(spark, fresh_dir + "/one", arrivals=[arrival(cicid=3.0, i94mon=2.0, arrdate=20491.0)])
+    out = fresh_dir + "/by_month"
+    assert _rows(warehouse.write_arrivals_partitioned(spark, both, out), "i94yr", "i94mon", "rows") == [
+        (2016, 1, 1), (2016, 2, 1)]
+    assert _rows(warehouse.write_arrivals_partitioned(spark, both, out), "i94yr", "i94mon", "rows") == [
+        (2016, 1, 1), (2016, 2, 1)]
+    assert _rows(warehouse.write_arrivals_partitioned(spark, one, out), "i94yr", "i94mon", "rows") == [(2016, 2, 1)]
+    back = spark.read.parquet(out)
+    assert _rows(back, "cicid") == [(3,)]
