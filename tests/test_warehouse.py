@@ -188,3 +188,31 @@ def test_partitioned_write_rerun_replaces_the_folder(spark, fresh_dir):
     assert _rows(warehouse.write_arrivals_partitioned(spark, one, out), "i94yr", "i94mon", "rows") == [(2016, 2, 1)]
     back = spark.read.parquet(out)
     assert _rows(back, "cicid") == [(3,)]
+
+
+def test_emptying_a_table_without_dependants_touches_only_it(spark, fresh_dir):
+    airports = [("A1", "heliport", "Pad", 5, None, None, "XX-1", None, None, None, None, "1.0, 2.0")]
+    src = write_source(spark, fresh_dir + "/src", arrivals=[arrival(cicid=1.0)], airports=airports)
+    wh = fresh_dir + "/wh"
+    warehouse.refresh_warehouse(spark, src, wh)
+    removed = _rows(warehouse.empty_tables(Warehouse.at(spark, wh), "airport_codes"), "table", "rows_removed")
+    assert removed == [("airport_codes", 1)]
+    assert Warehouse.at(spark, wh).read("immigration").count() == 1
+
+
+def test_code_table_upsert_rewrites_the_code_tables(spark, fresh_dir):
+    # Made-up label revisions.
+    labels = [
+        ("labels/a.sas", "value i94cntyl\n 1 = 'ONE'\n 2 = 'TWO'\n"),
+        ("labels/b.sas", "value i94cntyl\n 2 = 'TWO (NEW)'\n 3 = 'THREE'\n"),
+    ]
+    src = write_source(spark, fresh_dir + "/src", labels=labels)
+    wh = fresh_dir + "/wh"
+    merged = _rows(warehouse.code_table_upsert(spark, src, wh), "list", "code", "label", "file_name")
+    assert merged == [
+        ("country", "1", "ONE", "labels/a.sas"),
+        ("country", "2", "TWO (NEW)", "labels/b.sas"),
+        ("country", "3", "THREE", "labels/b.sas"),
+    ]
+    assert _rows(Warehouse.at(spark, wh).read("i94country"), "code", "country") == [
+        (1, "ONE"), (2, "TWO (NEW)"), (3, "THREE")]
