@@ -110,3 +110,22 @@ def test_diff_with_named_files_and_a_single_file(spark):
     assert _rows(codebook.label_file_diff(lf, "a.sas", "c.sas")) == [("mode", "2", None, "Sea", "added")]
     only = lf.where("file_name = 'a.sas'")
     assert codebook.label_file_diff(only).count() == 0
+
+
+port_code = st.text(alphabet=string.ascii_uppercase + string.digits, min_size=2, max_size=3)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    entries=st.dictionaries(port_code, label_text, min_size=1, max_size=8),
+    pad=st.integers(0, 6), tabs=st.text(alphabet=" \t", min_size=0, max_size=3), crlf=st.booleans(),
+)
+def test_quoted_codes_round_trip(spark, entries, pad, tabs, crlf):
+    lines = ["  value $i94prtl"]
+    for code, label in entries.items():
+        quoted = (label + " " * pad).replace("'", "''")
+        lines.append(f"   '{code}'{tabs}={tabs}'{quoted}'")
+    lines.append(";")
+    text = ("\r\n" if crlf else "\n").join(lines) + "\n"
+    got = dict(_rows(codebook.port_codes(_labels(spark, text))))
+    assert got == {c: lbl.strip(" \t") for c, lbl in entries.items()}
