@@ -216,3 +216,16 @@ def test_code_table_upsert_rewrites_the_code_tables(spark, fresh_dir):
     ]
     assert _rows(Warehouse.at(spark, wh).read("i94country"), "code", "country") == [
         (1, "ONE"), (2, "TWO (NEW)"), (3, "THREE")]
+
+
+def test_reload_with_a_bad_candidate_names_failures_and_keeps_rows(spark, fresh_dir):
+    good = write_source(spark, fresh_dir + "/good", arrivals=[arrival(cicid=1.0), arrival(cicid=2.0)])
+    wh = fresh_dir + "/wh"
+    warehouse.reload_table_safely(spark, good, wh).collect()
+    # Made-up bad rows: an unlisted mode and a flight number wider than its column.
+    bad = write_source(spark, fresh_dir + "/bad", arrivals=[
+        arrival(cicid=3.0, i94mode=8.0), arrival(cicid=4.0, fltno="F" * 60)])
+    with pytest.raises(ValidationError) as err:
+        warehouse.reload_table_safely(spark, bad, wh)
+    assert "foreign_key:i94mode" in str(err.value) and "width:fltno" in str(err.value)
+    assert _rows(Warehouse.at(spark, wh).read("immigration"), "cicid") == [(1,), (2,)]
