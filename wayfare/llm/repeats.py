@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wayfare.llm import text as tx
 
 TASK_BYTES = 8 << 20  # text whose suffixes are sorted together before they are sent
-PART_BYTES = 64 << 20  # text per part of the tree
+PART_BYTES = 16 << 20  # text per part of the tree
 
 
 def _sliding_minimum(values: np.ndarray, n: int) -> np.ndarray:
