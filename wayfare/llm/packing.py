@@ -13,10 +13,11 @@ sorts, ranks and places the documents themselves.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,40 +26,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wayfare.llm import text as tx
 from wayfare.llm.tables import running_totals, staged
 
-CACHED_CHUNKS = 300_000
-_GAP = re.compile(r"\s\s")
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+KNOWN_CHUNKS = 3_000_000
+BATCH_BYTES = 8 << 20
+# UTF-8 forms of the white space characters beyond ASCII
+_WIDE_SPACES = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
 
 
 class ChunkTokenizer:
-    """Token ids of whole texts, as little-endian unsigned 32-bit numbers.
+    """Token ids of whole batches of texts.
 
-    The tokenizer starts a new piece at every space between two visible
-    characters, so a text can be split there.  Chunks seen before come from a
-    cache; the others are tokenised together.
+    The tokenizer starts a new piece at every space between two visible characters, so texts can be
+    split there.  Each distinct chunk of a batch is looked up once, and only chunks not met before are
+    tokenised.  Known chunks are kept as arrays: hashes in order, and for each the place of its ids.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = []
-        for text in texts:
-            chunks = _SINGLE_SPACE.split(text) if _GAP.search(text) else text.split(" ")
-            chunks[1:] = [" " + c for c in chunks[1:]]
-            split.append(chunks)
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        known = self.known
-        new = list({c for chunks in split for c in chunks if c not in known})
-        for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[c] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join([known[c] for c in chunks]) for chunks in split]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.begin, self.size = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+
+    def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        known = np.concatenate([self.known, hashes])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])[order]
+        self.size = np.concatenate([self.size, size])[order]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, size.sum())])
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's begin (one more at the end)."""
+        data, offsets = tx.utf8(column)
+        starts = chunk_starts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        hashes, at, of = np.unique(tx.word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.known) > KNOWN_CHUNKS:
+            self.forget()
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        if len(new):
+            raw = data.tobytes()
+            self.learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)])
+        place = np.searchsorted(self.known, hashes)
+        count = self.size[place][of]
+        last = np.append(0, np.cumsum(count))
+        take = np.repeat(self.begin[place][of] - last[:-1], count) + np.arange(last[-1])
+        return self.ids[take], last[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(1)
+def chunk_tokenizer(definition: str) -> ChunkTokenizer:
+    """One per Python worker, so that later tasks know the chunks of earlier ones."""
+    return ChunkTokenizer(definition)
+
+
+def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts begin, and the spaces between two visible characters."""
+    if not len(data):
+        return np.empty(0, np.int64)
+    space = ~tx.NOT_SPACE[data] | ((data >= 0x1C) & (data <= 0x1F))
+    raw = data.tobytes()
+    for wide in _WIDE_SPACES:
+        at = raw.find(wide)
+        while at >= 0:
+            space[at : at + len(wide)] = True
+            at = raw.find(wide, at + len(wide))
+    split = np.zeros(len(data), bool)
+    split[1:-1] = (data[1:-1] == 32) & ~space[:-2] & ~space[2:]
+    split[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return np.flatnonzero(split)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -71,24 +115,23 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
         definition = file.read()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(definition)
+        tokenizer = chunk_tokenizer(definition)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for at in range(0, len(ids), 256):
-                rows: list[tuple] = []
-                for doc_id, tokens in zip(ids[at : at + 256], tokenizer.encode([t or "" for t in texts[at : at + 256]]), strict=True):
-                    tokens += end
-                    n, begin, piece = len(tokens) // 4, 0, 0
-                    while begin < n:
-                        stop = begin + ((n - begin - 1) % capacity + 1 if begin == 0 else capacity)
-                        rows.append((doc_id, piece, begin, stop - begin, zlib.crc32(tokens[4 * begin : 4 * stop])))
-                        begin, piece = stop, piece + 1
-                columns = list(zip(*rows, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
-                )
+        for batch in tx.batches_of(batches, BATCH_BYTES):
+            tokens, first = tokenizer.encode(batch.column("text"))
+            rows: list[tuple] = []
+            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), first[:-1].tolist(), first[1:].tolist(), strict=True):
+                own = tokens[a:b].tobytes() + end
+                n, begin, piece = len(own) // 4, 0, 0
+                while begin < n:
+                    stop = begin + ((n - begin - 1) % capacity + 1 if begin == 0 else capacity)
+                    rows.append((doc_id, piece, begin, stop - begin, zlib.crc32(own[4 * begin : 4 * stop])))
+                    begin, piece = stop, piece + 1
+            columns = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"],
+            )
 
     return docs.select("doc_id", "text").mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
 

@@ -72,7 +72,7 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
         return ((int(ids[a]), starts[a:b].tobytes()) for a, b in zip(at[:-1], at[1:], strict=True))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _tasks(batches):
+        for table in tx.batches_of(batches, TASK_BYTES):
             table = table.sort_by("doc_id")
             ids = table.column("doc_id").to_numpy()
             anchor, key, text, place = windows(table.column("text"), window)
@@ -128,21 +128,6 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
     return filed.groupBy("part").applyInPandas(sort_part, "doc_id long, starts binary")
 
 
-def _tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches put together until they hold enough text."""
-    waiting, size = [], 0
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            waiting.append(part)
-            size += part.nbytes
-            if size >= TASK_BYTES:
-                yield pa.Table.from_batches(waiting)
-                waiting, size = [], 0
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 20) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every row of ``docs``.
 

@@ -7,6 +7,8 @@ and carriage return; multi-byte characters never contain those bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,22 @@ _BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 
+def batches_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``size`` bytes: small batches together, large ones cut between rows."""
+    waiting, held = [], 0
+    for batch in batches:
+        step = max(1, batch.num_rows * size // (4 * batch.nbytes + 1))
+        for at in range(0, batch.num_rows, step):
+            part = batch.slice(at, step)
+            waiting.append(part)
+            held += part.nbytes
+            if held >= size:
+                yield pa.Table.from_batches(waiting)
+                waiting, held = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of a string column; NULL counts as empty text."""
     if isinstance(column, pa.ChunkedArray):
