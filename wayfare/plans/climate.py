@@ -86,7 +86,9 @@ def temperature_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     reading = F.when(F.col("AverageTemperature").isNotNull(), F.struct(F.col("m").alias("m"), F.col("AverageTemperature").alias("v")))
     w = Window.partitionBy(*PLACE).orderBy("m")
     before = F.last(reading, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(reading, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    # Looking back from the other end: a frame that only grows is read once.
+    back = Window.partitionBy(*PLACE).orderBy(F.desc("m"))
+    after = F.last(reading, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
     t = t.withColumns({"b": before, "a": after})
     interp = F.col("b.v") + (F.col("a.v") - F.col("b.v")) * (F.col("m") - F.col("b.m")) / (F.col("a.m") - F.col("b.m"))
     missing = F.col("AverageTemperature").isNull()

@@ -75,13 +75,29 @@ def typed_arrivals(df: DataFrame) -> DataFrame:
         "i94bir": round_int("i94bir"),
         "i94visa": round_int("i94visa"),
         "count": round_int("count"),
-        "dtadfile": F.col("dtadfile").cast("long"),
+        "dtadfile": F.col("dtadfile").try_cast("long"),  # text that is no number gives no date
         "biryear": round_int("biryear"),
         "admnum": whole_number_text("admnum"),
     }
     return df.select(*[casts.get(c, F.col(c)).alias(c) for c in IMMIGRATION.column_names])
 
 
+INT_COLUMNS = ("i94yr", "i94mon", "i94cit", "i94res", "i94mode", "i94bir", "i94visa", "count", "biryear")
+LONG_COLUMNS = ("cicid", "arrdate", "depdate", "admnum")
+
+
+def number_violations(raw: DataFrame) -> DataFrame:
+    """``table, check, violations``: raw numbers that are not finite or don't fit the fact table's types.
+
+    A cast would clamp them or make them NULL unless ANSI mode is on, so they are counted before.
+    """
+    limits = dict.fromkeys(INT_COLUMNS, 2.0**31) | dict.fromkeys(LONG_COLUMNS, 2.0**63)
+    bad = {c: F.isnan(c) | (F.bround(c, 0) >= top) | (F.bround(c, 0) < -top) for c, top in limits.items()}
+    counts = raw.agg(*[F.count_if(b).alias(c) for c, b in bad.items()])
+    pairs = F.explode(F.array(*[F.struct(F.lit(f"range:{c}").alias("check"), F.col(c).alias("violations")) for c in bad]))
+    return counts.select(pairs.alias("found")).select(F.lit(IMMIGRATION.name).alias("table"), "found.*")
+
+
 def arrival_outcome_flags(current: DataFrame, codes: CodeBook) -> DataFrame:
     """Mark each row with whether its state and citizenship codes are listed."""
     states = codes.dim("state").select(F.col("code").alias("_state"), F.lit(True).alias("_state_ok"))

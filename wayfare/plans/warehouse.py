@@ -1,30 +1,32 @@
 """Warehouse jobs: validated loads, full and incremental refresh, checks.
 
-Tables are Parquet folders under the warehouse root (see
-:func:`wayfare.session.warehouse_dir`), one per table; ``immigration`` is
-partitioned by arrival year and month so that incremental runs rewrite
-only the months they touch and readers prune by month.
-
-Safety: every load first materialises its candidate rows as a reliable
-checkpoint in the cluster's shared checkpoint folder, validates that copy
-(required columns, keys, foreign keys, widths), and only then overwrites
-the target from it.  A failed check raises before any table is touched,
-so the previous rows stay readable.
+Tables are Parquet files under the warehouse root (see
+:func:`wayfare.session.warehouse_dir`); ``immigration`` is partitioned by
+arrival year and month so that incremental runs rewrite only the months
+they touch and readers prune by month.
+
+Safety: every load writes its candidate rows to a new folder, validates that
+copy (required columns, keys, foreign keys, widths), and only then makes it
+the current one (:mod:`wayfare.operators.versions`).  All tables of a job
+switch together.  A failed check, or a stop at any point, leaves every table
+as it was, and readers keep the files they started on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfare.contracts import IMMIGRATION, WAREHOUSE_TABLES, TableContract, dependants
 from wayfare.functions import round_int
 from wayfare.operators.codebook import CODE_LISTS, merged_code_lists
-from wayfare.operators.merge import replace_partitions
 from wayfare.operators.quality import contract_violations, parse_violations, union_all
+from wayfare.operators.versions import NO_VALUE, Manifest, Parts, VersionedFolder, without_partitions
 from wayfare.plans import loads
 from wayfare.plans.loads import CodeBook
 from wayfare.plans.quality import DEMOGRAPHICS_MEASURES, outcome_counts, rejected_arrivals
@@ -34,17 +36,11 @@ from wayfare.sources.raw import RawSources
 # Code list feeding each code table.
 LIST_OF_TABLE = {spec.table: name for name, spec in CODE_LISTS.items()}
 
-# Catalog tables registered over each warehouse folder (by create_tables),
-# refreshed whenever the folder is rewritten so SQL readers see new files.
+# Catalog databases with views of each warehouse (by create_tables), renewed at every switch.
 REGISTERED: dict[str, set[str]] = {}
-
-
-def _refresh_readers(spark: SparkSession, path: str) -> None:
-    spark.catalog.refreshByPath(path)
-    for name in sorted(REGISTERED.get(path, ())):
-        if spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
 LOADED_EXTRACTS = "_loaded_extracts"
+FILE_NAMES = T.StructType([T.StructField("extract_file", T.StringType())])
+REJECTIONS = "immigration_rejections"
 
 
 class ValidationError(ValueError):
@@ -60,56 +56,46 @@ class Warehouse:
     def at(cls, spark: SparkSession, warehouse: str | None = None) -> "Warehouse":
         return cls(spark, warehouse_dir(spark, warehouse))
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    @property
+    def files(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.root)
 
     def read(self, table: str) -> DataFrame:
-        c = WAREHOUSE_TABLES[table]
-        return self.spark.read.schema(c.schema).parquet(self.path(table)).select(*c.column_names)
+        """The current rows; an empty table if none were ever written."""
+        return self.candidate(table, self.files.current().tables.get(table, {}))
+
+    def candidate(self, table: str, parts: Parts) -> DataFrame:
+        """Rows as written by :meth:`stage`, current or not."""
+        return self.files.read(parts, WAREHOUSE_TABLES[table].schema)
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return table in self.files.current().tables
 
     def rows(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
 
-    def publish(self, table: str, df: DataFrame) -> None:
-        """Replace the table's rows with ``df`` (already validated).
-
-        A partitioned table is rewritten by dynamic partition overwrite: Spark
-        writes the new files to a staging folder and swaps each partition in
-        when the job commits, so readers see the old rows until then and a
-        failed job leaves them in place.  Partitions absent from ``df`` are
-        cleared by :func:`replace_partitions`.  Unpartitioned tables (the small
-        dimensions) are overwritten in place.
-        """
+    def stage(self, table: str, df: DataFrame) -> Parts:
+        """Write candidate rows of a warehouse table next to the current ones."""
         c = WAREHOUSE_TABLES[table]
-        rows = df.select(*c.column_names)
-        if c.partition_by:
-            parts = list(c.partition_by)
-            existing = self.read(table) if self.exists(table) else None
-            affected = rows.select(*parts)
-            if existing is not None:
-                affected = affected.unionByName(existing.select(*parts))
-            replace_partitions(self.spark, self.path(table), rows, affected.distinct(), parts, existing)
-        else:
-            rows.write.mode("overwrite").parquet(self.path(table))
-        # Tables or cached DataFrames over this folder must see the new files.
-        _refresh_readers(self.spark, self.path(table))
-
-    def publish_months(self, content: DataFrame, months: DataFrame) -> None:
-        """Make the ``immigration`` months listed in ``months`` hold exactly ``content``
-        (materialised); other months keep their files."""
-        existing = self.read(IMMIGRATION.name) if self.exists(IMMIGRATION.name) else None
-        replace_partitions(
-            self.spark, self.path(IMMIGRATION.name), content.select(*IMMIGRATION.column_names),
-            months, list(IMMIGRATION.partition_by), existing,
-        )
-        _refresh_readers(self.spark, self.path(IMMIGRATION.name))
+        return self.files.write(table, df.select(*c.column_names), tuple(c.partition_by))
+
+    def switch(self, changes: dict[str, Parts], built_on: Manifest | None = None) -> None:
+        """Make staged rows current, all tables together."""
+        now = self.files.switch(changes, built_on)
+        for database in sorted(REGISTERED.get(self.root, ())):
+            for table in changes:
+                if table in WAREHOUSE_TABLES:
+                    register_view(self, database, table, now)
+
+    def publish(self, table: str, df: DataFrame) -> None:
+        """Replace the table's rows with ``df`` (already validated)."""
+        self.switch({table: self.stage(table, df)})
+
+    def keep(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Replace a side table (no contract) and return it as written."""
+        parts = self.files.write(name, df, partition_by)
+        self.switch({name: parts})
+        return self.files.read(parts, df.schema)
 
     def counts(self, tables: list[str]) -> DataFrame:
         """``table, rows`` read back from the written tables."""
@@ -178,8 +164,7 @@ def load_code_tables(spark: SparkSession, source_dir: str, warehouse: str | None
     codes = CodeBook(RawSources(spark, source_dir).labels)
     cands = _code_candidates(codes)
     validate([violations(WAREHOUSE_TABLES[t], df, None) for t, df in cands.items()])
-    for t, df in cands.items():
-        wh.publish(t, df)
+    wh.switch({t: wh.stage(t, df) for t, df in cands.items()})
     return wh.counts(list(cands))
 
 
@@ -191,26 +176,24 @@ def load_arrivals(spark: SparkSession, source_dir: str, warehouse: str | None =
     wh = Warehouse.at(spark, warehouse)
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
-    rejections, cand = arrival_candidate(spark, src, codes)
-    validate([violations(IMMIGRATION, cand, codes)])
-    wh.publish(IMMIGRATION.name, cand)
-    _write_rejections(wh, rejections)
-    return wh.read(IMMIGRATION.name)
+    staged = stage_arrivals(wh, src, codes)
+    facts = wh.candidate(IMMIGRATION.name, staged[IMMIGRATION.name])
+    validate([loads.number_violations(src.arrivals), violations(IMMIGRATION, facts, codes)])
+    wh.switch(staged)
+    return facts
 
 
-def arrival_candidate(spark: SparkSession, src: RawSources, codes: CodeBook) -> tuple[DataFrame, DataFrame]:
-    """Counts of raw rows by outcome (lazy) and the materialised typed fact rows.
+def stage_arrivals(wh: Warehouse, src: RawSources, codes: CodeBook) -> dict[str, Parts]:
+    """Write the typed fact rows and the counts of raw rows by outcome.
 
     The fact takes the latest delivery per cicid with a partial group limit
     before its shuffle; the counts come from one partial aggregation per
     cicid.  Both stay parallel when one record holds a large share of all rows.
     """
-    return outcome_counts(src.arrivals, codes), candidate_copy(spark, loads.arrivals(src.arrivals, codes))
-
-
-def _write_rejections(wh: Warehouse, counts: DataFrame) -> None:
-    """Rows dropped by the load, counted by reason, into ``immigration_rejections``."""
-    counts.coalesce(1).write.mode("overwrite").parquet(wh.path("immigration_rejections"))
+    return {
+        IMMIGRATION.name: wh.stage(IMMIGRATION.name, loads.arrivals(src.arrivals, codes)),
+        REJECTIONS: wh.files.write(REJECTIONS, outcome_counts(src.arrivals, codes).coalesce(1)),
+    }
 
 
 def load_demographics(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -220,11 +203,20 @@ def load_demographics(spark: SparkSession, source_dir: str, warehouse: str | Non
     codes = CodeBook(src.labels)
     validate([_demographics_parse_check(src.demographics, codes)])
     states = _code_candidates(codes)["i94address"]
-    cand = candidate_copy(spark, loads.demographics(src.demographics, codes))
+    staged = {"i94address": wh.stage("i94address", states), "demographics": wh.stage("demographics", loads.demographics(src.demographics, codes))}
+    cand = wh.candidate("demographics", staged["demographics"])
     validate([violations(WAREHOUSE_TABLES["i94address"], states, None), violations(WAREHOUSE_TABLES["demographics"], cand, codes)])
-    wh.publish("i94address", states)
-    wh.publish("demographics", cand)
-    return wh.read("demographics")
+    wh.switch(staged)
+    return cand
+
+
+def _load(wh: Warehouse, table: str, rows: DataFrame, codes: CodeBook | None = None) -> DataFrame:
+    """Write, check, then switch one table."""
+    staged = wh.stage(table, rows)
+    cand = wh.candidate(table, staged)
+    validate([violations(WAREHOUSE_TABLES[table], cand, codes)])
+    wh.switch({table: staged})
+    return cand
 
 
 def load_airports(
@@ -232,19 +224,13 @@ def load_airports(
 ) -> DataFrame:
     """Write ``airport_codes`` by column name, coordinates split into latitude and longitude."""
     wh = Warehouse.at(spark, warehouse)
-    cand = candidate_copy(spark, loads.airport_codes(RawSources(spark, source_dir).airports, latitude_first))
-    validate([violations(WAREHOUSE_TABLES["airport_codes"], cand, None)])
-    wh.publish("airport_codes", cand)
-    return wh.read("airport_codes")
+    return _load(wh, "airport_codes", loads.airport_codes(RawSources(spark, source_dir).airports, latitude_first))
 
 
 def load_temperatures(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write ``global_temperature``; the four-column key is checked unique first."""
     wh = Warehouse.at(spark, warehouse)
-    cand = candidate_copy(spark, loads.global_temperature(RawSources(spark, source_dir).temperatures))
-    validate([violations(WAREHOUSE_TABLES["global_temperature"], cand, None)])
-    wh.publish("global_temperature", cand)
-    return wh.read("global_temperature")
+    return _load(wh, "global_temperature", loads.global_temperature(RawSources(spark, source_dir).temperatures))
 
 
 REFRESH_ORDER = (
@@ -256,30 +242,25 @@ REFRESH_ORDER = (
 def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Full refresh of the nine tables from the raw inputs, dimensions first.
 
-    All candidates are built and checked before the first write, so a
-    failing load or check leaves every table as it was.
+    All candidates are written and checked before one switch makes them
+    current together, so a failing load or check leaves every table as it was.
     """
     wh = Warehouse.at(spark, warehouse)
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
     validate([_demographics_parse_check(src.demographics, codes)])
-    rejections, facts = arrival_candidate(spark, src, codes)
-    built = _code_candidates(codes) | {
-        "immigration": facts,
+    rows = _code_candidates(codes) | {
         "demographics": loads.demographics(src.demographics, codes),
         "airport_codes": loads.airport_codes(src.airports),
         "global_temperature": loads.global_temperature(src.temperatures),
     }
-    already = {"immigration", *LIST_OF_TABLE}  # materialised above or by the code book
-    cands = {t: built[t] if t in already else candidate_copy(spark, built[t]) for t in REFRESH_ORDER}
-    validate([violations(WAREHOUSE_TABLES[t], cands[t], codes) for t in REFRESH_ORDER])
-    for t in REFRESH_ORDER:
-        wh.publish(t, cands[t])
-    _write_rejections(wh, rejections)
-    checks = null_key_report(wh).collect()
-    failed = [r["check"] for r in checks if not r["passed"]]
+    staged = stage_arrivals(wh, src, codes) | {t: wh.stage(t, df) for t, df in rows.items()}
+    cands = {t: wh.candidate(t, staged[t]) for t in REFRESH_ORDER}
+    validate([loads.number_violations(src.arrivals), *(violations(WAREHOUSE_TABLES[t], cands[t], codes) for t in REFRESH_ORDER)])
+    failed = [r["check"] for r in null_key_report(cands.__getitem__).collect() if not r["passed"]]
     if failed:
-        raise ValidationError(f"null-key checks failed after refresh: {failed}")
+        raise ValidationError(f"null-key checks failed: {failed}")
+    wh.switch(staged)
     return wh.counts(list(REFRESH_ORDER))
 
 
@@ -295,13 +276,13 @@ NULL_KEY_CHECKS = (
 )
 
 
-def null_key_report(wh: Warehouse) -> DataFrame:
+def null_key_report(read: Callable[[str], DataFrame]) -> DataFrame:
     """``check, expected, actual, passed`` of the seven null-key checks, in one job."""
     parts = []
     for name, _, expected in NULL_KEY_CHECKS:
         table, column = name.split(".")
         parts.append(
-            wh.read(table).agg(F.count_if(F.col(column).isNull()).alias("actual")).select(
+            read(table).agg(F.count_if(F.col(column).isNull()).alias("actual")).select(
                 F.lit(name).alias("check"), F.lit(expected).cast("long").alias("expected"), "actual"
             )
         )
@@ -314,7 +295,7 @@ def run_quality_checks(spark: SparkSession, source_dir: str, warehouse: str | No
     """Refresh, then run the null-key checks; fail naming every failed check."""
     refresh_warehouse(spark, source_dir, warehouse)
     wh = Warehouse.at(spark, warehouse)
-    rows = null_key_report(wh).collect()
+    rows = null_key_report(wh.read).collect()
     failed = [r["check"] for r in rows if not r["passed"]]
     if failed:
         raise ValidationError(f"quality checks failed: {failed}")
@@ -335,22 +316,27 @@ def sql_check_report(
     """Run ``(name, query, expected)`` count checks on a refreshed warehouse.
 
     ``actual`` is the first column of the first row, truncated toward zero;
-    no row or NULL fails.  Every check runs and is reported before the job
+    no row, NULL or an error fails.  Every check runs and is reported before the job
     fails on any failure.
     """
     refresh_warehouse(spark, source_dir, warehouse)
     wh = Warehouse.at(spark, warehouse)
     register_views(wh)
-    rows = []
+    rows, problems = [], []
     for name, query, expected in checks if checks is not None else NULL_KEY_CHECKS:
-        first = spark.sql(query).limit(1).collect()
-        value = first[0][0] if first else None
-        actual = None if value is None else int(value)
+        problem = None
+        try:
+            first = spark.sql(query).limit(1).collect()
+            actual = int(first[0][0]) if first and first[0][0] is not None else None
+        except (PySparkException, ValueError, TypeError) as error:  # a broken check fails; the others still run
+            actual, problem = None, str(error).splitlines()[0]
         rows.append((name, int(expected), actual, actual is not None and actual == int(expected)))
+        if problem:
+            problems.append(f"{name}: {problem}")
     report = spark.createDataFrame(rows, "name string, expected bigint, actual bigint, passed boolean")
     failed = [r[0] for r in rows if not r[3]]
     if failed:
-        raise ValidationError(f"sql checks failed: {failed}; report: {rows}")
+        raise ValidationError(f"sql checks failed: {failed}; report: {rows}; errors: {problems}")
     return report
 
 
@@ -360,10 +346,7 @@ def reload_table_safely(spark: SparkSession, source_dir: str, warehouse: str | N
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
     before = wh.rows(IMMIGRATION.name)
-    cand = candidate_copy(spark, loads.arrivals(src.arrivals, codes))
-    validate([violations(IMMIGRATION, cand, codes)])
-    wh.publish(IMMIGRATION.name, cand)
-    after = wh.read(IMMIGRATION.name).agg(F.count("*").alias("rows_after"))
+    after = _load(wh, IMMIGRATION.name, loads.arrivals(src.arrivals, codes), codes).agg(F.count("*").alias("rows_after"))
     return after.select(
         F.lit(IMMIGRATION.name).alias("table"), F.lit(before).cast("long").alias("rows_before"),
         "rows_after", F.lit(True).alias("replaced"),
@@ -374,8 +357,7 @@ def empty_tables(wh: Warehouse, table: str) -> DataFrame:
     """Empty ``table`` and every table referring to it, together; returns rows removed."""
     targets = [table, *dependants(table)]
     removed = [(t, wh.rows(t)) for t in targets]
-    for t in targets:
-        wh.publish(t, wh.spark.createDataFrame([], WAREHOUSE_TABLES[t].schema))
+    wh.switch({t: {} for t in targets})
     return wh.spark.createDataFrame(removed, "table string, rows_removed bigint")
 
 
@@ -389,17 +371,14 @@ def truncate_with_dependants(
 
 def write_arrivals_partitioned(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write loaded arrivals to a folder partitioned by year and month; rerun replaces it."""
-    out = out_dir or Warehouse.at(spark).path("arrivals_by_month")
     facts, _ = loads.arrivals_from(RawSources(spark, source_dir))
-    (
-        facts.hint("rebalance", "i94yr", "i94mon")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("i94yr", "i94mon")
-        .parquet(out)
-    )
-    back = spark.read.schema(IMMIGRATION.schema).parquet(out)
-    return back.groupBy("i94yr", "i94mon").agg(F.count("*").alias("rows"))
+    parts = ("i94yr", "i94mon")
+    if out_dir:
+        facts.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(out_dir)
+        back = spark.read.schema(IMMIGRATION.schema).parquet(out_dir)
+    else:
+        back = Warehouse.at(spark).keep("arrivals_by_month", facts, parts)
+    return back.groupBy(*parts).agg(F.count("*").alias("rows"))
 
 
 STAGING = {
@@ -435,11 +414,11 @@ def stage_raw_sources(spark: SparkSession, source_dir: str, warehouse: str | Non
         "staging_airport_codes": airports,
         "staging_global_temperature": temps,
     } | {f"staging_{spec.table}": codes.table(name) for name, spec in CODE_LISTS.items()}
-    for t, df in frames.items():
-        df.write.mode("overwrite").parquet(wh.path(t))
+    staged = {t: wh.files.write(t, df) for t, df in frames.items()}
+    wh.switch(staged)
     return union_all(
-        spark.read.parquet(wh.path(t)).agg(F.count("*").alias("rows")).select(F.lit(t).alias("table"), "rows")
-        for t in frames
+        wh.files.read(staged[t], df.schema).agg(F.count("*").alias("rows")).select(F.lit(t).alias("table"), "rows")
+        for t, df in frames.items()
     )
 
 
@@ -452,8 +431,7 @@ def code_table_upsert(spark: SparkSession, source_dir: str, warehouse: str | Non
         rows = merged.where(F.col("list") == name)
         tables[spec.table] = rows.select(spec.typed_code(F.col("code")).alias("code"), F.col("label").alias(spec.label_col))
     validate([violations(WAREHOUSE_TABLES[t], df, None) for t, df in tables.items()])
-    for t, df in tables.items():
-        wh.publish(t, df)
+    wh.switch({t: wh.stage(t, df) for t, df in tables.items()})
     return merged
 
 
@@ -462,8 +440,7 @@ def quarantine_rejected_arrivals(spark: SparkSession, source_dir: str, warehouse
     wh = Warehouse.at(spark, warehouse)
     src = RawSources(spark, source_dir)
     rejected = rejected_arrivals(src.arrivals, CodeBook(src.labels))
-    rejected.write.mode("overwrite").parquet(wh.path("quarantine_arrivals"))
-    return spark.read.schema(rejected.schema).parquet(wh.path("quarantine_arrivals"))
+    return wh.keep("quarantine_arrivals", rejected)
 
 
 def _loadable_for(raw: DataFrame, codes: CodeBook, cicids: DataFrame) -> DataFrame:
@@ -484,7 +461,9 @@ def upsert_arrivals(
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
     raw = src.arrivals
-    affected = raw.where(F.col("extract_file").isin(list(new_files))).select("cicid").distinct()
+    before = wh.files.current()
+    # Materialised, so that a cicid with very many deliveries can be split over several join tasks.
+    affected = candidate_copy(spark, raw.where(F.col("extract_file").isin(list(new_files))).select("cicid").distinct())
     affected_ids = affected.select(F.bround("cicid", 0).cast("long").alias("cicid"))
     existing = wh.read(IMMIGRATION.name)
     new_rows = candidate_copy(spark, _loadable_for(raw, codes, affected))
@@ -504,8 +483,7 @@ def upsert_arrivals(
     ).collect()[0]
     months = old_rows.select("i94yr", "i94mon").union(new_rows.select("i94yr", "i94mon")).distinct()
     kept = existing.join(months, ["i94yr", "i94mon"], "left_semi").join(affected_ids, "cicid", "left_anti")
-    content = candidate_copy(spark, kept.unionByName(new_rows))
-    wh.publish_months(content, months)
+    wh.switch({IMMIGRATION.name: _months_replaced(wh, before, wh.stage(IMMIGRATION.name, kept.unionByName(new_rows)), months)}, before)
     after = wh.read(IMMIGRATION.name).agg(F.count("*").alias("rows_after"))
     return after.select(
         F.lit(stats["inserted"]).cast("long").alias("inserted"),
@@ -515,15 +493,21 @@ def upsert_arrivals(
     )
 
 
+def _months_replaced(wh: Warehouse, before: Manifest, fresh: Parts, months: DataFrame) -> Parts:
+    """The fact table's parts with the listed months replaced by ``fresh``; a month without rows goes."""
+    return without_partitions(before.tables.get(IMMIGRATION.name, {}), tuple(IMMIGRATION.partition_by), months) | fresh
+
+
 def loaded_extracts(wh: Warehouse) -> DataFrame:
-    try:
-        return wh.spark.read.schema("extract_file string").parquet(wh.path(LOADED_EXTRACTS))
-    except AnalysisException:
-        return wh.spark.createDataFrame([], "extract_file string")
+    return wh.files.read(wh.files.current().tables.get(LOADED_EXTRACTS, {}), FILE_NAMES)
 
 
 def record_loaded_extracts(wh: Warehouse, files: DataFrame) -> None:
-    files.select("extract_file").distinct().coalesce(1).write.mode("overwrite").parquet(wh.path(LOADED_EXTRACTS))
+    wh.switch({LOADED_EXTRACTS: _extract_names(wh, files)})
+
+
+def _extract_names(wh: Warehouse, files: DataFrame) -> Parts:
+    return wh.files.write(LOADED_EXTRACTS, files.select("extract_file").distinct().coalesce(1))
 
 
 def refresh_new_periods(
@@ -543,25 +527,28 @@ def refresh_new_periods(
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
     raw = src.arrivals
+    before = wh.files.current()
     files = raw.select("extract_file").distinct()
     if new_files is None:
         fresh = files.join(loaded_extracts(wh), "extract_file", "left_anti")
     else:
         fresh = files.where(F.col("extract_file").isin(list(new_files)))
-    fresh_ids = raw.join(fresh, "extract_file", "left_semi").select("cicid").distinct()
+    # Id lists are materialised, so that a cicid with very many deliveries can be split over several join tasks.
+    fresh_ids = candidate_copy(spark, raw.join(fresh, "extract_file", "left_semi").select("cicid").distinct())
     month = [round_int("i94yr").alias("i94yr"), round_int("i94mon").alias("i94mon")]
     touched = candidate_copy(spark, raw.join(fresh_ids, "cicid", "left_semi").select(*month).distinct())
-    in_touched = raw.select("cicid", *month).join(touched, ["i94yr", "i94mon"], "left_semi").select("cicid").distinct()
+    in_touched = candidate_copy(spark, raw.select("cicid", *month).join(touched, ["i94yr", "i94mon"], "left_semi").select("cicid").distinct())
     rebuilt = _loadable_for(raw, codes, in_touched).join(touched, ["i94yr", "i94mon"], "left_semi")
-    content = candidate_copy(spark, rebuilt)
+    staged = wh.stage(IMMIGRATION.name, rebuilt)
+    content = wh.candidate(IMMIGRATION.name, staged)
     checks = [violations(IMMIGRATION, content, codes)]
     if wh.exists(IMMIGRATION.name):
         untouched = wh.read(IMMIGRATION.name).join(touched, ["i94yr", "i94mon"], "left_anti")
         clash = untouched.join(content.select("cicid"), "cicid", "left_semi").agg(F.count("*").cast("long").alias("violations"))
         checks.append(clash.select(F.lit("immigration").alias("table"), F.lit("cicid_in_untouched_month").alias("check"), "violations"))
     validate(checks)
-    wh.publish_months(content, touched)
-    record_loaded_extracts(wh, files)
+    months = _months_replaced(wh, before, staged, touched)
+    wh.switch({IMMIGRATION.name: months, LOADED_EXTRACTS: _extract_names(wh, files)}, before)
     after = (
         wh.read(IMMIGRATION.name)
         .join(touched, ["i94yr", "i94mon"], "left_semi")
@@ -574,28 +561,37 @@ def refresh_new_periods(
     )
 
 
+def register_view(wh: Warehouse, database: str, table: str, now: Manifest) -> None:
+    """Show the table's current files as ``database.table``; replacing a view is one step for SQL readers."""
+    c = WAREHOUSE_TABLES[table]
+    columns = [f"CAST({{}} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in c.schema.fields]
+    folders: dict[str, list[str]] = {}
+    for partition, folder in now.tables.get(table, {}).items():
+        folders.setdefault(folder, []).append(partition)
+    selects = []
+    for folder, partitions in folders.items():
+        wanted = " OR ".join(
+            "(" + " AND ".join("{} IS NULL".format(k) if v == NO_VALUE else f"{k} = {v}" for k, v in (x.split("=") for x in p.split("/"))) + ")"
+            for p in partitions if p
+        )
+        named = ", ".join(x.format(f"`{f.name}`") for x, f in zip(columns, c.schema.fields, strict=True))
+        selects.append(f"SELECT {named} FROM parquet.`{folder}`" + (f" WHERE {wanted}" if wanted else ""))
+    nothing = "SELECT " + ", ".join(x.format("NULL") for x in columns) + " WHERE false"
+    wh.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS " + (" UNION ALL ".join(selects) or nothing))
+
+
 def create_tables(spark: SparkSession, warehouse: str | None = None, database: str = "wayfare") -> DataFrame:
-    """Register the nine warehouse tables in the session catalog, creating empty ones if missing.
+    """Register the nine warehouse tables in the session catalog; tables never loaded are empty.
 
-    Existing folders and their rows are kept; each table is an external
-    Parquet table at its warehouse folder, so ``spark.sql`` can query it.
-    Returns ``table, rows`` for the nine tables.
+    Each one is a view of the table's current files, so ``spark.sql`` can query it; later
+    loads of this application renew the views.  Returns ``table, rows`` for the nine tables.
     """
     wh = Warehouse.at(spark, warehouse)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{wh.root}/_catalog/{database}.db'")
+    REGISTERED.setdefault(wh.root, set()).add(database)
+    now = wh.files.current()
     for name in REFRESH_ORDER:
-        contract = WAREHOUSE_TABLES[name]
-        if not wh.exists(name):
-            wh.publish(name, spark.createDataFrame([], contract.schema))
-        parts = f" PARTITIONED BY ({', '.join(contract.partition_by)})" if contract.partition_by else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({contract.ddl}) USING parquet{parts} "
-            f"LOCATION '{wh.path(name)}'"
-        )
-        if contract.partition_by:
-            spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
-        spark.catalog.refreshTable(f"`{database}`.`{name}`")
-        REGISTERED.setdefault(wh.path(name), set()).add(f"{database}.{name}")
+        register_view(wh, database, name, now)
     return union_all(
         spark.table(f"`{database}`.`{t}`").agg(F.count("*").alias("rows")).select(F.lit(t).alias("table"), "rows")
         for t in REFRESH_ORDER
@@ -612,11 +608,10 @@ def register_tables(
 
 
 def drop_tables(spark: SparkSession, database: str = "wayfare") -> list[str]:
-    """Remove the warehouse and staging tables from the catalog (their files stay)."""
-    names = [*REFRESH_ORDER, *STAGING, *[f"staging_{spec.table}" for spec in CODE_LISTS.values()]]
-    dropped = []
-    for name in names:
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            spark.sql(f"DROP TABLE `{database}`.`{name}`")
-            dropped.append(name)
+    """Remove the warehouse tables from the catalog (their files stay)."""
+    dropped = [name for name in REFRESH_ORDER if spark.catalog.tableExists(f"{database}.{name}")]
+    for name in dropped:
+        spark.sql(f"DROP VIEW `{database}`.`{name}`")
+    for databases in REGISTERED.values():
+        databases.discard(database)
     return dropped
