@@ -59,17 +59,19 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(change)
 
 
-def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
-    """``doc_id, starts``: first words of the windows that also start earlier, in several rows per document.
+def by_home(ids: np.ndarray, places: np.ndarray, homes: int) -> list[tuple[int, bytes, int]]:
+    """Document ids and word places, packed by the group of documents that they belong to."""
+    order = np.argsort(ids % homes, kind="stable")
+    ids, places = ids[order], places[order].astype(np.uint32)
+    at = [*_runs(ids % homes).tolist(), len(ids)] if len(ids) else [0]
+    return [(int(ids[a] % homes), ids[a:b].tobytes() + places[a:b].tobytes(), b - a) for a, b in zip(at[:-1], at[1:], strict=True)]
 
-    ``starts`` are packed unsigned 32-bit numbers.  Earlier means in a document with a smaller id, or before in the same one.
-    """
 
-    def by_document(ids: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        order = np.argsort(ids, kind="stable")
-        ids, starts = ids[order], starts[order].astype("<u4")
-        at = [*_runs(ids).tolist(), len(ids)] if len(ids) else [0]
-        return ((int(ids[a]), starts[a:b].tobytes()) for a, b in zip(at[:-1], at[1:], strict=True))
+def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> DataFrame:
+    """``home, places, n``: the windows that also start earlier, packed by ``doc_id % homes``.
+
+    Earlier means in a document with a smaller id, or before in the same one.
+    """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tx.batches_of(batches, TASK_BYTES):
@@ -79,7 +81,7 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
             order = np.argsort(key, kind="stable")  # windows are in order of document and place, so the first is the earliest
             later = np.ones(len(key), bool)
             later[order[_runs(key[order])] if len(key) else []] = False
-            rows = [(hash(d) % parts, d, s, None) for d, s in by_document(ids[text[later]], place[later])]
+            rows = [(home % parts, home, packed, n) for home, packed, n in by_home(ids[text[later]], place[later], homes)]
             new = ~later
             anchor, key, text, place = anchor[new], key[new].astype(np.uint32), text[new], place[new]
             if len(key):
@@ -99,14 +101,14 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
                 columns = zip(*rows[a : a + 2000], strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.int64()), strict=True)],
-                    names=["part", "doc_id", "packed", "runs"],
+                    names=["part", "home", "packed", "n"],
                 )
 
     def sort_part(part: pd.DataFrame) -> pd.DataFrame:
-        settled = part["runs"].isna()
-        rows = list(zip(part.loc[settled, "doc_id"].astype("int64"), part.loc[settled, "packed"], strict=True))
+        settled = part["home"].notna()
+        rows = list(part.loc[settled, ["home", "packed", "n"]].itertuples(index=False, name=None))
         columns: list[list[np.ndarray]] = [[], [], [], []]
-        for packed, n in zip(part.loc[~settled, "packed"], part.loc[~settled, "runs"].astype("int64"), strict=True):
+        for packed, n in zip(part.loc[~settled, "packed"], part.loc[~settled, "n"], strict=True):
             anchor, ids = np.frombuffer(packed, np.uint64, n), np.frombuffer(packed, np.int64, n, 8 * n)
             place, length = np.frombuffer(packed, np.uint32, n, 16 * n), np.frombuffer(packed, np.uint32, n, 20 * n).astype(np.int64)
             within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
@@ -121,11 +123,11 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
             shared = shared[np.lexsort((place[shared], ids[shared], key[shared]))]
             later = np.ones(len(shared), bool)
             later[_runs(key[shared]) if len(shared) else []] = False
-            rows += by_document(ids[shared[later]], place[shared[later]])
-        return pd.DataFrame(rows, columns=["doc_id", "starts"])
+            rows += by_home(ids[shared[later]], place[shared[later]], homes)
+        return pd.DataFrame(rows, columns=["home", "places", "n"])
 
-    filed = docs.where("text IS NOT NULL").select("doc_id", "text").mapInArrow(file, "part long, doc_id long, packed binary, runs long")
-    return filed.groupBy("part").applyInPandas(sort_part, "doc_id long, starts binary")
+    filed = docs.where("text IS NOT NULL").select("doc_id", "text").mapInArrow(file, "part long, home long, packed binary, n long")
+    return filed.groupBy("part").applyInPandas(sort_part, "home long, places binary, n long")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 20) -> DataFrame:
@@ -135,19 +137,26 @@ def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 20) -> D
     judged on the given texts.  The words that stay are joined by single spaces.  NULL, empty and shorter texts lose nothing.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = repeated_windows(docs, window, size // PART_BYTES + 1).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, starts in zip(batch["doc_id"], batch["text"], batch["starts"], strict=True):
-                words = (text or "").encode().split()  # bytes split at exactly the ASCII white space
-                kept = words
-                if starts is not None and len(starts):
-                    at = np.frombuffer(b"".join(starts), "<u4")
-                    change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
-                    kept = [words[k] for k in np.flatnonzero(np.cumsum(change)[: len(words)] == 0)]
-                rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "text"])
-
-    return docs.select("doc_id", "text").join(found, "doc_id", "left").mapInPandas(cut, "doc_id long, n_words long, n_removed long, text string")
+    parts = homes = size // PART_BYTES + 1
+    found = repeated_windows(docs, window, parts, homes)
+
+    def cut(texts: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
+        ids = np.concatenate([np.frombuffer(b, np.int64, n) for b, n in zip(repeated["places"], repeated["n"], strict=True)] or [[]])
+        places = np.concatenate([np.frombuffer(b, np.uint32, n, 8 * n) for b, n in zip(repeated["places"], repeated["n"], strict=True)] or [[]])
+        order = np.argsort(ids, kind="stable")
+        ids, places = ids[order], places[order].astype(np.int64)
+        first, last = np.searchsorted(ids, texts["doc_id"], "left"), np.searchsorted(ids, texts["doc_id"], "right")
+        rows = []
+        for doc_id, text, a, b in zip(texts["doc_id"], texts["text"], first, last, strict=True):
+            words = (text or "").encode().split()  # bytes split at exactly the ASCII white space
+            kept = words
+            if b > a:
+                at, n = places[a:b], len(words) + 1
+                covered = np.cumsum(np.bincount(at, minlength=n) - np.bincount(at + window, minlength=n))
+                kept = [words[k] for k in np.flatnonzero(covered[:-1] == 0)]
+            rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
+        return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "text"])
+
+    home = F.pmod("doc_id", F.lit(homes)).alias("home")
+    texts = docs.select("doc_id", "text").groupBy(home)
+    return texts.cogroup(found.groupBy("home")).applyInPandas(cut, "doc_id long, n_words long, n_removed long, text string")
