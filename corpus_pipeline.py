@@ -17,7 +17,7 @@ from wayfare.llm.decontamination import contaminated_passages
 from wayfare.llm.near_duplicates import near_duplicates
 from wayfare.llm.packing import pack_documents
 from wayfare.llm.tables import staged
-from wayfare.llm.toxicity import toxicity, train
+from wayfare.llm.toxicity import train, without_toxic
 from wayfare.operators.joins import bounded_broadcast
 
 
@@ -29,7 +29,7 @@ def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame) -> DataF
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` does not call toxic."""
     model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(toxicity(F.col("text"), model) < 0.5)
+    return without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ from tokenizers import Tokenizer
 from wayfare.llm import text as tx
 from wayfare.llm.tables import running_totals, staged
 
-KNOWN_CHUNKS = 3_000_000
-BATCH_BYTES = 8 << 20
+KNOWN_CHUNKS = 1_500_000
+BATCH_BYTES = 4 << 20
 # UTF-8 forms of the white space characters beyond ASCII
 _WIDE_SPACES = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
 
@@ -50,7 +50,7 @@ class ChunkTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known, self.begin, self.size = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.known, self.begin, self.size = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32)
         self.ids = np.empty(0, np.uint32)
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
@@ -59,8 +59,8 @@ class ChunkTokenizer:
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.known = known[order]
-        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])[order]
-        self.size = np.concatenate([self.size, size])[order]
+        self.begin = np.concatenate([self.begin, (len(self.ids) + np.cumsum(size) - size).astype(np.int32)])[order]
+        self.size = np.concatenate([self.size, size.astype(np.int32)])[order]
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, size.sum())])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,9 +14,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm import text as tx
@@ -87,21 +86,21 @@ def fit(texts: list[np.ndarray], twins: dict[int, np.ndarray], toxic: np.ndarray
     empty = Model(np.empty(0, np.int64), np.empty(0, np.float32), float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     if not 0 < share < 1:
         return empty
-    flat, of = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    size = 1 << _BITS
-    seen, bad = np.bincount(flat, minlength=size), np.bincount(flat, toxic[of], minlength=size)
-    expected = seen * share
-    gain = (bad - expected) ** 2 / (expected * (1 - share) + 1e-9)
-    used = np.flatnonzero((seen >= 2) & (gain > 6.6))  # associated with the label at the 1% level
+    seen, bad = np.zeros(1 << _BITS, np.float32), np.zeros(1 << _BITS, np.float32)
+    for x, y in zip(texts, toxic, strict=True):  # a text has each feature once
+        seen[x] += 1
+        bad[x] += y
+    some = np.flatnonzero(seen >= 2)
+    expected = seen[some] * share
+    used = some[(bad[some] - expected) ** 2 > 6.6 * expected * (1 - share)]  # associated with the label at the 1% level
     if not len(used):
         return empty
-    column = np.full(size, -1)
+    column = np.full(1 << _BITS, -1, np.int32)
     column[used] = np.arange(len(used))
 
     def kept(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        c = column[np.concatenate(rows)] if rows else np.empty(0, np.int64)
-        r = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
-        return c[c >= 0], r[c >= 0]
+        found = [c[c >= 0] for c in (column[x] for x in rows)]
+        return np.concatenate([*found, np.empty(0, np.int32)]), np.repeat(np.arange(len(rows)), [len(c) for c in found])
 
     at, row = kept(texts)
     a_at, a_row = kept([texts[i] for i in twins])
@@ -127,12 +126,12 @@ def train(docs: DataFrame, labels: DataFrame, terms: tuple[tuple[str, ...], ...]
     chosen = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.batches_of(batches, 1 << 20):
             own = features(batch.column("text"))
             swapped = [swap_identities(t, terms) for t in batch.column("text").to_pylist()]
             other = features(pa.array(swapped, pa.large_string()))
             yield pa.RecordBatch.from_arrays([
-                batch.column("toxic"), pa.array([x.tobytes() for x in own], pa.binary()),
+                batch.column("toxic").combine_chunks(), pa.array([x.tobytes() for x in own], pa.binary()),
                 pa.array([None if np.array_equal(x, y) else y.tobytes() for x, y in zip(own, other, strict=True)], pa.binary()),
             ], names=["toxic", "own", "twin"])
 
@@ -143,17 +142,29 @@ def train(docs: DataFrame, labels: DataFrame, terms: tuple[tuple[str, ...], ...]
     return fit([read(b) for b in found["own"]], twins, (found["toxic"].to_numpy() > 0).astype(float))
 
 
-def toxicity(text: Column, model: Model) -> Column:
-    """Score of each text from 0 to 1; an empty or NULL text gets the score of no evidence."""
+def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows in small batches, each with its scores."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            yield part, model.score(features(part.column("text")))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
-        return pd.Series(np.concatenate([model.score(features(column[at : at + 512])) for at in range(0, len(column), 512)] or [[]]))
 
-    return score(text)
+def score_documents(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id, score`` for every row, from 0 to 1; an empty or NULL text gets the score of no evidence."""
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores in _scored(batches, model):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
-def score_documents(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, score`` for every row."""
-    return docs.select("doc_id", toxicity(F.col("text"), model).alias("score"))
+    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores in _scored(batches, model):
+            yield part.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
