@@ -87,17 +87,20 @@ def test_incremental_refresh_equals_full_load(spark, groups, newest):
 def test_merging_batches_in_any_order_equals_latest_delivery(spark, groups, order, replay):
     from wayfare.operators.current import latest_per_key
     from wayfare.sources.raw import RAW_SCHEMAS
-    from wayfare.streaming.extracts import read_current_records, upsert_current_records
+    from wayfare.operators.versions import VersionedFolder
+    from wayfare.streaming.extracts import CURRENT, merge_current_records, read_current_records
 
     rows = _unique_per_file(groups)
     batches = [rows[i::3] for i in range(3)]
     order.shuffle(batches)
     if replay:
         batches.append(batches[0])
-    table = tempfile.mkdtemp(prefix="prop-") + "/current"
+    files = VersionedFolder(spark, tempfile.mkdtemp(prefix="prop-"))
     for b in batches:
         if b:
-            upsert_current_records(spark, table, spark.createDataFrame(b, RAW_SCHEMAS["arrival_records"]))
+            merged = merge_current_records(files, files.current(), spark.createDataFrame(b, RAW_SCHEMAS["arrival_records"]))
+            if merged:
+                files.switch({CURRENT: merged.parts})
     want = latest_per_key(spark.createDataFrame(rows, RAW_SCHEMAS["arrival_records"]))
-    got = read_current_records(spark, table)
+    got = read_current_records(files)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

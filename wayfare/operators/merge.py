@@ -1,106 +1,76 @@
-"""Keyed merges into partitioned Parquet folders.
+"""Keyed merges into partitioned tables.
 
 Parquet has no MERGE, so a merge rewrites whole partitions: the rows to
-change are found with a key-only lookup, only the partitions holding old or
-new versions are rebuilt, and those are swapped in by dynamic partition
-overwrite (readers keep seeing the old files until the job commits).  If a
-rebuilt partition would end up empty, dynamic overwrite cannot remove it, so
-the merge falls back to an exact full rewrite of the folder.
+change are found with a key-only lookup, and only the partitions holding old
+or new versions are written again, to a new folder.  The caller makes them
+current with one switch (:mod:`wayfare.operators.versions`).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wayfare.operators.current import latest_per_key
+from wayfare.operators.versions import Manifest, Parts, VersionedFolder, without_partitions
 from wayfare.session import checkpoint_dir
 
 
-def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return None
-    return spark.read.schema(schema).parquet(path)
-
-
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared checkpoint folder; cuts lineage."""
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)
 
 
-def replace_partitions(
-    spark: SparkSession,
-    path: str,
-    content: DataFrame,
-    affected: DataFrame,
-    parts: list[str],
-    existing: DataFrame | None,
-) -> None:
-    """Make the partitions listed in ``affected`` hold exactly ``content``.
+@dataclass(frozen=True)
+class Merged:
+    """A merge that is written but not current yet."""
 
-    Other partitions keep their files.  If ``content`` is computed from the
-    folder itself it must be materialised first, since the folder is being
-    replaced while it is read.  Partition columns are expected non-NULL.
-    """
-    if existing is not None:
-        emptied = (
-            existing.select(*parts).distinct()
-            .join(affected, parts, "left_semi")
-            .join(content.select(*parts).distinct(), parts, "left_anti")
-        )
-        if emptied.limit(1).count() > 0:
-            full = materialize(spark, existing.join(affected, parts, "left_anti").unionByName(content))
-            full.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(path)
-            return
-    (
-        content.hint("rebalance", *parts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+    parts: Parts  # of the whole table
+    partitions: DataFrame  # those that were rewritten
+    rows: DataFrame  # all rows of the rewritten partitions
 
 
 def merge_latest(
-    spark: SparkSession,
-    path: str,
+    files: VersionedFolder,
+    before: Manifest,
+    table: str,
     batch: DataFrame,
     key: str,
     order: tuple[str, ...],
-    parts: list[str],
-) -> DataFrame:
-    """Upsert ``batch`` into the folder at ``path``: per key, the greatest ``order`` wins.
+    partition_by: tuple[str, ...],
+) -> Merged | None:
+    """Write ``table`` with ``batch`` merged in: per key, the greatest ``order`` wins.
 
-    ``batch`` must carry the partition columns.  Returns the partitions that
-    were rewritten.  Replaying a batch changes nothing, since a row never
-    beats itself.
+    ``batch`` must carry the partition columns, without NULLs.  Returns None if it
+    changes nothing, as when a batch is replayed: a row never beats itself.
     """
+    spark = files.spark
     incoming = materialize(spark, latest_per_key(batch, key, order))
-    existing = read_or_none(spark, path, incoming.schema)
-    if existing is None:
-        incoming.write.mode("overwrite").partitionBy(*parts).parquet(path)
-        return incoming.select(*parts).distinct()
+    stored = before.tables.get(table, {})
+    if not stored:
+        if incoming.isEmpty():
+            return None
+        fresh = files.write(table, incoming, partition_by)
+        return Merged(fresh, incoming.select(*partition_by).distinct(), files.read(fresh, incoming.schema))
+    existing = files.read(stored, incoming.schema)
     # Key-only lookup of the current versions of the incoming keys.
-    old = existing.select(key, *order, *parts).join(incoming.select(key), key, "left_semi")
-    both = old.select(key, *order, *parts, F.lit(0).alias("_new")).unionByName(
-        incoming.select(key, *order, *parts, F.lit(1).alias("_new"))
+    old = existing.select(key, *order, *partition_by).join(incoming.select(key), key, "left_semi")
+    both = old.withColumn("_new", F.lit(0)).unionByName(
+        incoming.select(key, *order, *partition_by, F.lit(1).alias("_new"))
     )
     # On equal order the stored row wins: a replayed batch changes nothing.
     winners = latest_per_key(both.withColumn("_tiebreak", 1 - F.col("_new")), key, (*order, "_tiebreak"))
     changed = materialize(spark, winners.where(F.col("_new") == 1).select(key))
+    if changed.isEmpty():
+        return None
+    updates = incoming.join(changed, key, "left_semi")
     losers = old.join(changed, key, "left_semi")
-    affected = materialize(
-        spark,
-        losers.select(*parts).unionByName(incoming.join(changed, key, "left_semi").select(*parts)).distinct(),
+    partitions = materialize(spark, losers.select(*partition_by).unionByName(updates.select(*partition_by)).distinct())
+    kept = existing.join(partitions, list(partition_by), "left_semi").join(changed, key, "left_anti")
+    fresh = files.write(table, kept.select(*incoming.columns).unionByName(updates.select(*incoming.columns)), partition_by)
+    return Merged(
+        without_partitions(stored, partition_by, partitions) | fresh, partitions, files.read(fresh, incoming.schema)
     )
-    if affected.limit(1).count() == 0:
-        return affected
-    kept = existing.join(affected, parts, "left_semi").join(changed, key, "left_anti")
-    content = materialize(spark, kept.unionByName(incoming.join(changed, key, "left_semi")))
-    replace_partitions(spark, path, content, affected, parts, existing)
-    return affected
