@@ -34,7 +34,9 @@ def test_climate_clusters_assign_every_place(spark, data_root):
     out = models.city_climate_clusters(spark, source, k=3)
     places = spark.read.parquet(f"{source}/city_temperatures.parquet").select("City", "Latitude", "Longitude").distinct()
     assert out.count() == places.count()
-    assert out.where("cluster IS NULL").count() == 0
+    read = F.col("AverageTemperature").isNotNull()
+    unread = spark.read.parquet(f"{source}/city_temperatures.parquet").groupBy("City", "Latitude", "Longitude").agg(F.count_if(read).alias("n")).where("n = 0")
+    assert out.where("cluster IS NULL").count() == unread.count()
 
 
 def test_forecast_includes_countries_quiet_in_the_recent_window(spark, fresh_dir):
@@ -47,3 +49,25 @@ def test_forecast_includes_countries_quiet_in_the_recent_window(spark, fresh_dir
     fc = {(r["i94cit"], r["i94mon"]): r["forecast"] for r in models.arrivals_forecast_by_country(spark, src).collect()}
     assert fc[(101, 1)] == 0.0 and fc[(101, 3)] == 0.0
     assert abs(fc[(100, 1)] - 1.0) < 1e-9
+
+
+def test_constant_history_gives_a_constant_forecast(spark):
+    for months in (1, 2, 6, 30):
+        monthly = spark.createDataFrame([(7, 100 + m, 10) for m in range(months)], "i94cit int, m bigint, y bigint")
+        got = models.monthly_forecast(monthly, 99 + months, 3).collect()
+        assert sorted(r["m"] for r in got) == [100 + months, 101 + months, 102 + months]
+        assert all(abs(r["forecast"] - 10) < 1e-9 for r in got)
+
+
+def test_forecast_of_held_out_months_beats_repeating_the_last_month(spark, data_root):
+    facts, _ = arrivals_of(spark, f"{data_root}/sf0.1")
+    monthly = models.monthly_arrivals(facts).persist()
+    last = monthly.agg(F.max("m")).first()[0] - 3
+    known = monthly.where(F.col("m") <= last)
+    naive = known.where(F.col("m") == last).select("i94cit", F.col("y").alias("naive"))
+    judged = (
+        models.monthly_forecast(known, last, 3).join(monthly, ["i94cit", "m"], "left").join(naive, "i94cit", "left").fillna(0, ["y", "naive"])
+    )
+    ours, repeated = judged.agg(F.avg(F.abs(F.col("forecast") - F.col("y"))), F.avg(F.abs(F.col("naive") - F.col("y")))).first()
+    monthly.unpersist()
+    assert ours < repeated

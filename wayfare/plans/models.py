@@ -64,63 +64,70 @@ def overstay_risk_scores(spark: SparkSession, source_dir: str, cutoff_year: int
     return scored.select("cicid", vector_to_array("probability")[1].alias("score"))
 
 
-def arrivals_forecast_by_country(
-    spark: SparkSession, source_dir: str, horizon: int = 3, history_months: int = 12
-) -> DataFrame:
-    """Next months' arrivals per citizenship from a least-squares trend of the monthly history.
-
-    The fit uses the last ``history_months`` months of the data; months
-    without arrivals count as zero through closed-form sums, so no
-    (country x month) grid is built.  Forecasts are floored at zero.
+def monthly_forecast(monthly: DataFrame, last: int, horizon: int) -> DataFrame:
+    """``i94cit, m, forecast, history_mean`` of the ``horizon`` months after month ``last``.
+
+    ``monthly(i94cit, m, y)`` holds the arrivals ``y`` of numbered months ``m`` up to ``last``.
+    The forecast is the median month of a country's whole history, from its first month with
+    arrivals: a few partly delivered months, common at the start of the extracts, would bend
+    a fitted trend but hardly move the median.  Months without arrivals count as zero; one
+    weighted row per country stands for them, so no (country x month) grid is built.
     """
-    facts, _ = arrivals_of(spark, source_dir)
-    month_no = (F.col("i94yr") * 12 + F.col("i94mon") - 1).cast("long")
-    monthly = facts.groupBy("i94cit", month_no.alias("m")).agg(F.count("*").alias("y"))
-    last = monthly.agg(F.max("m")).scalar()
-    first = last - F.lit(history_months - 1)
-    t = (F.col("m") - first).cast("double")
-    n = float(history_months)
-    sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
-    recent = F.col("m") >= first
-    # Every country with any history gets a forecast; months outside the window count as zero.
-    fit = monthly.groupBy("i94cit").agg(
-        F.coalesce(F.sum(F.when(recent, F.col("y").cast("double"))), F.lit(0.0)).alias("sy"),
-        F.coalesce(F.sum(F.when(recent, t * F.col("y"))), F.lit(0.0)).alias("sxy"),
+    spans = monthly.groupBy("i94cit").agg((F.lit(last + 1) - F.min("m")).alias("n"), F.count("*").alias("busy"))
+    empty = spans.select("i94cit", F.lit(0).cast("long").alias("y"), (F.col("n") - F.col("busy")).alias("months"))
+    history = monthly.select("i94cit", "y", F.lit(1).cast("long").alias("months")).unionByName(empty)
+    typical = history.groupBy("i94cit").agg(
+        F.percentile("y", 0.5, F.col("months")).alias("forecast"),
+        (F.sum("y") / F.sum("months")).alias("history_mean"),
     )
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
-    fit = fit.select("i94cit", slope.alias("slope"), intercept.alias("intercept"), (F.col("sy") / n).alias("mean"))
-    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    target = last + F.col("step")
-    value = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (F.lit(n - 1) + F.col("step")))
-    return steps.select(
+    months = F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon)))
+    return typical.select("i94cit", months.alias("m"), "forecast", "history_mean")
+
+
+def monthly_arrivals(facts: DataFrame) -> DataFrame:
+    """``i94cit, m, y``: arrivals per citizenship and month, months numbered from year 0."""
+    month = (F.col("i94yr") * 12 + F.col("i94mon") - 1).cast("long")
+    return facts.groupBy("i94cit", month.alias("m")).agg(F.count("*").alias("y"))
+
+
+def arrivals_forecast_by_country(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
+    """Next months' arrivals per citizenship: the median month of its history."""
+    facts, _ = arrivals_of(spark, source_dir)
+    monthly = materialize(spark, monthly_arrivals(facts))
+    last = monthly.agg(F.max("m")).first()[0] or 0
+    return monthly_forecast(monthly, last, horizon).select(
         "i94cit",
-        F.floor(target / 12).cast("int").alias("i94yr"),
-        (target % 12 + 1).cast("int").alias("i94mon"),
-        value.alias("forecast"),
-        F.col("mean").alias("history_mean"),
+        F.floor(F.col("m") / 12).cast("int").alias("i94yr"),
+        (F.col("m") % 12 + 1).cast("int").alias("i94mon"),
+        "forecast",
+        "history_mean",
     )
 
 
 def city_climate_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
-    """Temperature places grouped by their twelve-month climate profile (k-means)."""
+    """Temperature places grouped by their twelve-month climate profile (k-means).
+
+    Places without any reading are in no cluster: theirs is NULL.
+    """
     t = RawSources(spark, source_dir).temperatures
     months = list(range(1, 13))
     prof = (
-        t.where(F.col("AverageTemperature").isNotNull())
-        .withColumn("m", F.month("dt"))
+        t.withColumn("m", F.month("dt"))
         .groupBy("City", "Latitude", "Longitude")
         .pivot("m", months)
         .agg(F.avg("AverageTemperature"))
     )
     cols = [str(m) for m in months]
-    mean = sum(F.coalesce(F.col(c), F.lit(0.0)) for c in cols) / sum(F.col(c).isNotNull().cast("double") for c in cols)
+    total = sum(F.coalesce(F.col(c), F.lit(0.0)) for c in cols)
+    mean = F.try_divide(total, sum(F.col(c).isNotNull().cast("double") for c in cols))
     filled = prof.select(
         "City", "Latitude", "Longitude",
         *[F.coalesce(F.col(c), mean).alias("t" + c) for c in cols],
     )
     assembler = VectorAssembler(inputCols=["t" + c for c in cols], outputCol="features")
-    vec = assembler.transform(filled).persist(StorageLevel.MEMORY_AND_DISK)
+    filled = materialize(spark, filled)
+    unread = filled.where(F.col("t1").isNull()).withColumn("prediction", F.lit(None).cast("int"))
+    vec = assembler.transform(filled.where(F.col("t1").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kk = max(1, min(k, vec.count()))
         if kk == 1:
@@ -128,7 +135,7 @@ def city_climate_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed
         else:
             clustered = KMeans(k=kk, seed=seed, featuresCol="features").fit(vec).transform(vec)
         # Keep the assignments, then release the cached features.
-        clustered = materialize(spark, clustered.drop("features"))
+        clustered = materialize(spark, clustered.drop("features")).unionByName(unread)
     finally:
         vec.unpersist()
     temps = F.array(*[F.col("t" + c) for c in cols])

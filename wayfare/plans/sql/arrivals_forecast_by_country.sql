@@ -1,17 +1,12 @@
-, monthly AS (
-    SELECT i94cit, i94yr * 12 + i94mon - 1 AS m, count(*) AS y FROM arrivals GROUP BY 1, 2
-), span AS (
-    SELECT max(m) AS last FROM monthly
-), grid AS (
-    SELECT c.i94cit, s.last - 11 + k AS m, k AS t
-    FROM (SELECT DISTINCT i94cit FROM monthly) c, span s, range(0, 12) r(k)
-), filled AS (
-    SELECT g.i94cit, g.t, coalesce(mo.y, 0) AS y FROM grid g LEFT JOIN monthly mo ON mo.i94cit = g.i94cit AND mo.m = g.m
-), fit AS (
-    SELECT i94cit, regr_slope(y, t) AS b, regr_intercept(y, t) AS a, avg(y) AS mean FROM filled GROUP BY i94cit
-), steps AS (
-    SELECT f.*, s.last + h AS target, h FROM fit f, span s, range(1, 4) r(h)
-)
-SELECT i94cit, CAST(floor(target / 12) AS INTEGER) AS i94yr, CAST(target % 12 + 1 AS INTEGER) AS i94mon,
-    greatest(0.0, a + b * (11 + h)) AS forecast, mean AS history_mean
-FROM steps
+SELECT i94cit, CAST(m // 12 AS INTEGER) AS i94yr, CAST(m % 12 + 1 AS INTEGER) AS i94mon, forecast, history_mean
+FROM (
+    SELECT g.i94cit, median(coalesce(c.y, 0)) AS forecast, avg(coalesce(c.y, 0)) AS history_mean, any_value(g.last) AS last
+    FROM (
+        SELECT i94cit, last, unnest(range(first, last + 1)) AS m
+        FROM (SELECT i94cit, min(i94yr * 12 + i94mon - 1) AS first FROM arrivals GROUP BY i94cit),
+             (SELECT max(i94yr * 12 + i94mon - 1) AS last FROM arrivals)
+    ) g
+    LEFT JOIN (SELECT i94cit, i94yr * 12 + i94mon - 1 AS m, count(*) AS y FROM arrivals GROUP BY ALL) c
+        ON c.i94cit = g.i94cit AND c.m = g.m
+    GROUP BY g.i94cit
+), LATERAL (SELECT unnest([last + 1, last + 2, last + 3]) AS m)
