@@ -29,14 +29,16 @@ def connected_components(spark: SparkSession, edges: DataFrame, ids: DataFrame)
     edges = edges.select("id", "key").where(F.col("key").isNotNull()).distinct()
     # A key held by one id links nothing: keep only shared keys, so propagation
     # runs over the linked records alone (usually a small part of all ids).
-    shared = edges.groupBy("key").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    # The one-row-per-key sides are materialised before each join: only then can
+    # adaptive execution split a key with very many ids over several tasks.
+    shared = materialize(spark, edges.groupBy("key").agg(F.count("*").alias("_n")).where(F.col("_n") > 1))
     edges = materialize(spark, edges.join(shared.select("key"), "key", "left_semi"))
 
     def propagate(labels: DataFrame | None) -> DataFrame:
         """One round: each key takes the smallest label of its ids, each id the
         smallest label of its keys (the first round starts from the ids themselves)."""
         source = edges.withColumn("label", F.col("id")) if labels is None else edges.join(labels, "id")
-        key_label = source.groupBy("key").agg(F.min("label").alias("klabel"))
+        key_label = materialize(spark, source.groupBy("key").agg(F.min("label").alias("klabel")))
         return edges.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("label"))
 
     def jump(stepped: DataFrame) -> DataFrame:

@@ -53,5 +53,6 @@ def traveller_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     by_case = recs.select("id", F.concat(F.lit("c:"), case_key).alias("key"))
     groups = connected_components(spark, by_admnum.unionByName(by_case), recs.select("id"))
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    # Materialised, so that a very large group can be split over several join tasks.
+    sizes = materialize(spark, groups.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return groups.join(sizes, "group_id").select(F.col("id").alias("cicid"), "group_id", "group_size")
