@@ -229,3 +229,17 @@ def test_reload_with_a_bad_candidate_names_failures_and_keeps_rows(spark, fresh_
         warehouse.reload_table_safely(spark, bad, wh)
     assert "foreign_key:i94mode" in str(err.value) and "width:fltno" in str(err.value)
     assert _rows(Warehouse.at(spark, wh).read("immigration"), "cicid") == [(1,), (2,)]
+
+
+def test_history_keeps_each_version_with_its_changes(spark, fresh_dir):
+    may, june = dt.datetime(2016, 5, 3), dt.datetime(2016, 6, 3)
+    first = arrival(extract_file="a", received_at=may, depdate=None)
+    rows = [
+        arrival(extract_file="c", received_at=june, i94port="P02"), first, first,
+        arrival(extract_file="b", received_at=june, i94port="P02"), arrival(cicid=2.0, extract_file="a", received_at=may),
+    ]
+    source = write_source(spark, f"{fresh_dir}/src", arrivals=rows)
+    got = warehouse.arrival_record_history(spark, source, f"{fresh_dir}/wh")
+    assert sorted((r["cicid"], r["version"], r["extract_file"], r["valid_to"], r["changed_columns"]) for r in got.collect()) == [
+        (1.0, 1, "a", june, []), (1.0, 2, "b", june, ["i94port", "depdate"]), (1.0, 3, "c", None, []), (2.0, 1, "a", None, []),
+    ]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions import char_date, sas_date
 from wayfare.operators.joins import broadcast_if_small
+from wayfare.operators.merge import materialize
 from wayfare.plans.loads import arrivals_from
 from wayfare.sources.raw import RawSources
 
@@ -150,6 +151,34 @@ def arrivals_by_stay_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_dates(facts).groupBy(stay_status().alias("status")).agg(F.count("*").alias("arrivals"))
 
 
+def visitors_present_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitors in each state on each day, from the first to the last arrival day of all.
+
+    ``present`` counts stays from arrival to departure, both days included.  Arrivals so far
+    without a departure date are counted apart in ``no_departure``.  Arrivals become daily
+    changes first, so the running totals pass over one row per state and day.
+    """
+    facts, _ = arrivals_of(spark, source_dir)
+    arrived, left = F.col("arrival_date"), F.col("departure_date")
+    stay = F.coalesce((left >= arrived).cast("int"), F.lit(0))
+    changes = F.array(
+        F.struct(arrived.alias("day"), stay.alias("present"), left.isNull().cast("int").alias("no_departure"), F.lit(1).alias("arrivals")),
+        F.struct(F.date_add(left, 1).alias("day"), (-stay).alias("present"), F.lit(0).alias("no_departure"), F.lit(0).alias("arrivals")),
+    )
+    totals = ("present", "no_departure", "arrivals")
+    daily = materialize(
+        spark,
+        with_dates(facts).select("i94addr", F.explode(changes).alias("c")).select("i94addr", "c.*")
+        .groupBy("i94addr", "day").agg(*[F.sum(c).alias(c) for c in totals]),
+    )
+    first, last = daily.where("arrivals > 0").agg(F.min("day"), F.max("day")).first()
+    every_day = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    so_far = Window.partitionBy("i94addr").orderBy("day")
+    return daily.select("i94addr").distinct().select("i94addr", every_day.alias("day")).join(daily, ["i94addr", "day"], "left").select(
+        "i94addr", "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long").alias(c) for c in totals[:2]]
+    )
+
+
 def overstay_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of assessed departures (overstayed or within limit) that overstayed, per citizenship."""
     facts, codes = arrivals_of(spark, source_dir)

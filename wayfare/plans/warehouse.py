@@ -18,7 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -443,6 +443,25 @@ def quarantine_rejected_arrivals(spark: SparkSession, source_dir: str, warehouse
     return wh.keep("quarantine_arrivals", rejected)
 
 
+def arrival_record_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write every delivered version of each record, with its period of validity and what it changed.
+
+    Copies of a delivery collapse before the shuffle, so a record has at most one row per extract file.
+    """
+    deliveries = RawSources(spark, source_dir).arrivals.distinct()
+    versions = Window.partitionBy("cicid").orderBy("received_at", "extract_file")
+    version = F.row_number().over(versions)
+    values = [c for c in deliveries.columns if c not in ("extract_file", "received_at")]
+    history = deliveries.withColumns({
+        "version": version,
+        "valid_to": F.lead("received_at").over(versions),
+        "_before": F.lag(F.struct(*values)).over(versions),
+    })
+    changed = [F.when((F.col("version") > 1) & ~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in values]
+    history = history.withColumn("changed_columns", F.array_compact(F.array(*changed))).drop("_before")
+    return Warehouse.at(spark, warehouse).keep("arrival_record_history", history)
+
+
 def _loadable_for(raw: DataFrame, codes: CodeBook, cicids: DataFrame) -> DataFrame:
     """load_arrivals restricted to the given cicids (raw doubles in column ``cicid``)."""
     return loads.arrivals(raw.join(cicids, "cicid", "left_semi"), codes)
