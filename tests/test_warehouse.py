@@ -243,3 +243,23 @@ def test_history_keeps_each_version_with_its_changes(spark, fresh_dir):
     assert sorted((r["cicid"], r["version"], r["extract_file"], r["valid_to"], r["changed_columns"]) for r in got.collect()) == [
         (1.0, 1, "a", june, []), (1.0, 2, "b", june, ["i94port", "depdate"]), (1.0, 3, "c", None, []), (2.0, 1, "a", None, []),
     ]
+
+
+def test_query_replaces_a_table_only_if_all_checks_pass(spark, fresh_dir):
+    fields = ("heliport", "Field", 10, "NA", "US", "US-SA", "Town", None, None, None, "1.0, 2.0")
+    airports = [("A1", *fields), ("A2", "closed", *fields[1:]), ("A3", None, *fields[1:])]
+    source = write_source(spark, f"{fresh_dir}/src", arrivals=[arrival()], airports=airports)
+    wh = Warehouse.at(spark, f"{fresh_dir}/wh")
+    got = warehouse.load_table_from_query(spark, source, warehouse=wh.root)
+    assert _rows(got, "table", "rows_before", "rows_after") == [("airport_codes", 3, 2)]
+    assert _rows(wh.read("airport_codes"), "ident") == [("A1",), ("A3",)]
+    tables = wh.files.current().tables
+    for table, query, problem in [
+        ("i94address", "SELECT * FROM i94address WHERE code <> 'SA'", "immigration.foreign_key:i94addr=1"),
+        ("i94mode", "SELECT code + 0.5D AS code, mode FROM i94mode", "type:code=2"),
+        ("i94mode", "SELECT code FROM i94mode", "needs the columns"),
+        ("airport_codes", "SELECT * FROM airport_codes UNION ALL SELECT * FROM airport_codes", "airport_codes"),
+    ]:
+        with pytest.raises(ValidationError, match=problem):
+            warehouse.replace_from_query(wh, table, query)
+    assert wh.files.current().tables == tables

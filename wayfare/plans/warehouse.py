@@ -353,6 +353,66 @@ def reload_table_safely(spark: SparkSession, source_dir: str, warehouse: str | N
     )
 
 
+def misfits(table: str, rows: DataFrame) -> DataFrame:
+    """``table, check, violations``: values that the table's declared types can't hold unchanged."""
+    counts = []
+    for field in WAREHOUSE_TABLES[table].schema.fields:
+        value, given = F.col(field.name), rows.schema[field.name].dataType
+        typed = value.try_cast(field.dataType)
+        changed = typed.isNull()
+        if isinstance(given, T.NumericType) and isinstance(field.dataType, T.NumericType):
+            changed = changed | (typed.try_cast(given) != value)
+        counts.append(F.struct(F.lit(f"type:{field.name}").alias("check"), F.count_if(value.isNotNull() & changed).alias("violations")))
+    return rows.agg(F.array(*counts).alias("found")).select(F.explode("found").alias("f")).select(F.lit(table).alias("table"), "f.*")
+
+
+def orphans(wh: Warehouse, table: str, cand: DataFrame) -> list[DataFrame]:
+    """Foreign-key checks of all tables that ``table`` refers to or that refer to it, were ``cand`` its rows."""
+    checks = []
+    for child, contract in WAREHOUSE_TABLES.items():
+        for fk in contract.foreign_keys:
+            if table in (child, fk.parent):
+                listed = (cand if fk.parent == table else wh.read(fk.parent)).select(F.col(fk.parent_column).alias(fk.column))
+                used = (cand if child == table else wh.read(child)).groupBy(fk.column).agg(F.count("*").alias("n"))
+                lost = used.where(F.col(fk.column).isNotNull()).join(listed, fk.column, "left_anti")
+                checks.append(lost.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
+                    F.lit(child).alias("table"), F.lit(f"foreign_key:{fk.column}").alias("check"), "violations"
+                ))
+    return checks
+
+
+def replace_from_query(wh: Warehouse, table: str, query: str) -> DataFrame:
+    """Replace a warehouse table by the rows of a query over the nine tables, if they pass all checks.
+
+    Columns go by name.  Returns ``table, rows_before, rows_after``.
+    """
+    before = wh.files.current()
+    register_views(wh)
+    rows = wh.spark.sql(query)
+    names = WAREHOUSE_TABLES[table].column_names
+    if sorted(rows.columns) != sorted(names):
+        raise ValidationError(f"{table} needs the columns {sorted(names)}; the query gives {sorted(rows.columns)}")
+    rows = candidate_copy(wh.spark, rows)
+    typed = rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in WAREHOUSE_TABLES[table].schema.fields])
+    staged = wh.stage(table, typed)
+    cand = wh.candidate(table, staged)
+    validate([misfits(table, rows), violations(WAREHOUSE_TABLES[table], cand, None), *orphans(wh, table, cand)])
+    counts = (table, wh.rows(table), cand.count())
+    wh.switch({table: staged}, before)
+    return wh.spark.createDataFrame([counts], "table string, rows_before bigint, rows_after bigint")
+
+
+OPEN_AIRFIELDS = "SELECT * FROM airport_codes WHERE type IS DISTINCT FROM 'closed'"
+
+
+def load_table_from_query(
+    spark: SparkSession, source_dir: str, table: str = "airport_codes", query: str = OPEN_AIRFIELDS, warehouse: str | None = None
+) -> DataFrame:
+    """Refresh the warehouse, then replace one table by the result of a query over it."""
+    refresh_warehouse(spark, source_dir, warehouse)
+    return replace_from_query(Warehouse.at(spark, warehouse), table, query)
+
+
 def empty_tables(wh: Warehouse, table: str) -> DataFrame:
     """Empty ``table`` and every table referring to it, together; returns rows removed."""
     targets = [table, *dependants(table)]
