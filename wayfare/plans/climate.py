@@ -113,6 +113,18 @@ def temperature_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def country_month_means(temperatures: DataFrame) -> DataFrame:
+    """``country_key, month, avg_temperature``: mean of all readings of a country in a calendar month.
+
+    The key is the trimmed country name in upper case.
+    """
+    return (
+        temperatures.where(F.col("AverageTemperature").isNotNull())
+        .groupBy(F.upper(F.trim("Country")).alias("country_key"), F.month("dt").alias("month"))
+        .agg(F.avg("AverageTemperature").alias("avg_temperature"))
+    )
+
+
 def arrivals_vs_temperature(spark: SparkSession, source_dir: str, aliases: DataFrame | None = None) -> DataFrame:
     """Arrivals per residence country and month beside its long-run mean temperature that month.
 
@@ -131,15 +143,10 @@ def arrivals_vs_temperature(spark: SparkSession, source_dir: str, aliases: DataF
         per = per.join(alias, F.upper(F.trim(per["country"])) == alias["_label"], "left")
         name = F.coalesce(F.col("_alias"), F.col("country"))
     per = per.withColumn("_name", name)
-    temps = (
-        _temps(spark, source_dir)
-        .where(F.col("AverageTemperature").isNotNull())
-        .groupBy(F.upper(F.trim("Country")).alias("_key"), F.month("dt").alias("_mon"))
-        .agg(F.avg("AverageTemperature").alias("avg_temperature"))
-    )
+    temps = country_month_means(_temps(spark, source_dir))
     joined = per.join(
         temps,
-        (F.upper(F.trim(per["_name"])) == temps["_key"]) & (per["i94mon"] == temps["_mon"]),
+        (F.upper(F.trim(per["_name"])) == temps["country_key"]) & (per["i94mon"] == temps["month"]),
         "left",
     )
     return joined.select("i94res", "country", "i94mon", "arrivals", "avg_temperature")

@@ -21,6 +21,15 @@ def listed_cities(demo: DataFrame) -> DataFrame:
     )
 
 
+def city_totals(demo: DataFrame) -> DataFrame:
+    """Per state: its listed cities, their residents and foreign-born residents."""
+    return listed_cities(demo).groupBy("state_code").agg(
+        F.count("*").alias("cities"),
+        F.sum("total_population").alias("city_population"),
+        F.sum("foreign_born").alias("foreign_born"),
+    )
+
+
 def _demographics(spark: SparkSession, source_dir: str) -> tuple[DataFrame, CodeBook]:
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
@@ -78,11 +87,7 @@ def arrivals_vs_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
 
     facts, codes = arrivals_of(spark, source_dir)
     src = RawSources(spark, source_dir)
-    cities = listed_cities(demographics(src.demographics, codes)).groupBy("state_code").agg(
-        F.count("*").alias("cities"),
-        F.sum("total_population").alias("city_population"),
-        F.sum("foreign_born").alias("foreign_born"),
-    )
+    cities = city_totals(demographics(src.demographics, codes))
     per_state = (
         facts.groupBy(F.col("i94addr").alias("state_code"))
         .agg(F.count("*").alias("arrivals"))
