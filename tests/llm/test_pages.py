@@ -40,6 +40,15 @@ def test_archives_round_trip(spark, fresh_dir):
     assert warc.read_archives(spark, warc.write_archives(spark, pages.limit(0))).count() == 0
 
 
+def test_archives_hold_pages_with_missing_and_repeated_ids(spark):
+    rows = [(None, None, "<p>a"), (2**60 + 1, "u", "<p>a"), (2**60 + 1, "u", "<p>a"), (None, "v", "<p>b"), (4, "w", "<p>a")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = warc.read_archives(spark, warc.write_archives(spark, pages)).collect()
+    best = 2**60 + 1
+    expected = [(None, "revisit", best), (best, "response", None), (best, "response", None), (None, "response", None), (4, "revisit", best)]
+    assert sorted(((r["page_id"], r["record_type"], r["refers_to"]) for r in found), key=str) == sorted(expected, key=str)
+
+
 def test_nearest_vectors_equal_brute_force_on_a_small_table(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(300, 8))

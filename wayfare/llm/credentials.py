@@ -91,7 +91,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                 "spans": [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in all_spans(t)] for t in batch["text"]],
             })
 
-    return docs.select("doc_id", "text").mapInPandas(scan, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
+    # ids pass through pandas as text: a NULL would turn whole numbers into floats
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        scan, "doc_id string, spans array<struct<kind: string, start: long, end: long>>"
+    )
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def masked(text: str | None, mask: str = "[secret]") -> str | None:

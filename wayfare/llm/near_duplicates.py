@@ -170,7 +170,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, thresh
 
     Documents are linked if the Jaccard similarity of their sets of ``words``-word shingles (letters A-Z in lower case)
     reaches ``threshold``; ``component_id`` is the smallest doc_id reachable over links.  A text with fewer words
-    is one shingle; a text without words (or NULL) is linked with nothing.
+    is one shingle; a text without words (or NULL) is linked with nothing.  Rows that share a doc_id are one document:
+    what one of their texts is linked with, all are.  Rows without a doc_id are linked only with equal sets.
     """
     signed = staged(spark, shingle_signatures(docs, words, threshold))
     classes = staged(spark, (
@@ -178,7 +179,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, thresh
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets"))
     ))
     buckets = classes.select("id", F.explode("buckets").alias("key"))
-    clustered = connected_components(spark, buckets, classes.select("id")).withColumnRenamed("group_id", "cluster")
+    clustered = connected_components(spark, buckets, classes.select("id").distinct()).withColumnRenamed("group_id", "cluster")
     sizes = clustered.groupBy("cluster").agg(F.count("*").alias("size")).where("size > 1")
     clusters = staged(spark, clustered.join(sizes, "cluster"))
     links = staged(spark, linked_in_clusters(docs, clusters, words, threshold))

@@ -15,6 +15,7 @@ entry per task.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ from wayfare.llm import text as tx
 
 TASK_BYTES = 8 << 20  # text whose suffixes are sorted together before they are sent
 PART_BYTES = 16 << 20  # text per part of the tree
+LAST = (1 << 63) - 1  # stands for a missing doc_id: after all others
 
 
 def _sliding_minimum(values: np.ndarray, n: int) -> np.ndarray:
@@ -59,12 +61,25 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(change)
 
 
-def by_home(ids: np.ndarray, places: np.ndarray, homes: int) -> list[tuple[int, bytes, int]]:
-    """Document ids and word places, packed by the group of documents that they belong to."""
+def after_first(key: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which windows start after the first one of their key; equal keys stand together, earliest start first."""
+    begin = _runs(key) if len(key) else np.empty(0, np.int64)
+    first = np.repeat(begin, np.diff(np.append(begin, len(key))))
+    return (ids != ids[first]) | (places != places[first])
+
+
+def text_marks(column: pa.Array) -> np.ndarray:
+    """A checksum per text, which tells apart texts that share a doc_id."""
+    data, offsets = tx.utf8(column)
+    return np.array([zlib.crc32(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], np.uint32)
+
+
+def by_home(ids: np.ndarray, places: np.ndarray, marks: np.ndarray, homes: int) -> list[tuple[int, bytes, int]]:
+    """Document ids, word places and text marks, packed by the group of documents that they belong to."""
     order = np.argsort(ids % homes, kind="stable")
-    ids, places = ids[order], places[order].astype(np.uint32)
+    ids, places, marks = ids[order], places[order].astype(np.uint32), marks[order]
     at = [*_runs(ids % homes).tolist(), len(ids)] if len(ids) else [0]
-    return [(int(ids[a] % homes), ids[a:b].tobytes() + places[a:b].tobytes(), b - a) for a, b in zip(at[:-1], at[1:], strict=True)]
+    return [(int(ids[a] % homes), ids[a:b].tobytes() + places[a:b].tobytes() + marks[a:b].tobytes(), b - a) for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
 def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> DataFrame:
@@ -76,12 +91,16 @@ def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> Da
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tx.batches_of(batches, TASK_BYTES):
             table = table.sort_by("doc_id")
-            ids = table.column("doc_id").to_numpy()
+            ids, marks = table.column("doc_id").to_numpy(), text_marks(table.column("text"))
             anchor, key, text, place = windows(table.column("text"), window)
+            if (ids[1:] == ids[:-1]).any():  # rows that share a doc_id: their windows take turns
+                turn = np.lexsort((place, ids[text]))
+                anchor, key, text, place = anchor[turn], key[turn], text[turn], place[turn]
             order = np.argsort(key, kind="stable")  # windows are in order of document and place, so the first is the earliest
-            later = np.ones(len(key), bool)
-            later[order[_runs(key[order])] if len(key) else []] = False
-            rows = [(home % parts, home, packed, n) for home, packed, n in by_home(ids[text[later]], place[later], homes)]
+            later = np.empty(len(key), bool)
+            later[order] = after_first(key[order], ids[text[order]], place[order])
+            settled = text[later]
+            rows = [(home % parts, home, packed, n) for home, packed, n in by_home(ids[settled], place[later], marks[settled], homes)]
             new = ~later
             anchor, key, text, place = anchor[new], key[new].astype(np.uint32), text[new], place[new]
             if len(key):
@@ -95,7 +114,7 @@ def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> Da
                 at = [*_runs(part).tolist(), len(part)]
                 for a, b in zip(at[:-1], at[1:], strict=True):
                     r = begin[a:b]
-                    entries = (anchor[r], ids[text[r]].astype(np.int64), place[r].astype(np.uint32), length[a:b].astype(np.uint32), key[ends[a] : ends[b]])
+                    entries = (anchor[r], ids[text[r]].astype(np.int64), place[r].astype(np.uint32), length[a:b].astype(np.uint32), marks[text[r]], key[ends[a] : ends[b]])
                     rows.append((int(part[a]), None, b"".join(e.tobytes() for e in entries), b - a))
             for a in range(0, len(rows), 2000):
                 columns = zip(*rows[a : a + 2000], strict=True)
@@ -111,19 +130,19 @@ def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> Da
         for packed, n in zip(part.loc[~settled, "packed"], part.loc[~settled, "n"], strict=True):
             anchor, ids = np.frombuffer(packed, np.uint64, n), np.frombuffer(packed, np.int64, n, 8 * n)
             place, length = np.frombuffer(packed, np.uint32, n, 16 * n), np.frombuffer(packed, np.uint32, n, 20 * n).astype(np.int64)
+            mark = np.frombuffer(packed, np.uint32, n, 24 * n)
             within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-            key = tx.mix(np.repeat(anchor, length) + np.frombuffer(packed, np.uint32, -1, 24 * n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            for c, v in zip(columns, (key, np.repeat(ids, length), np.repeat(place, length) + within), strict=False):
+            key = tx.mix(np.repeat(anchor, length) + np.frombuffer(packed, np.uint32, -1, 28 * n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            for c, v in zip(columns, (key, np.repeat(ids, length), np.repeat(place, length) + within, np.repeat(mark, length)), strict=True):
                 c.append(v)
         if columns[0]:
-            key, ids, place = (np.concatenate(c) for c in columns[:3])
+            key, ids, place, mark = (np.concatenate(c) for c in columns)
             order = np.argsort(key)
             begin = _runs(key[order])
             shared = order[np.repeat(np.diff(np.append(begin, len(key))) > 1, np.diff(np.append(begin, len(key))))]
             shared = shared[np.lexsort((place[shared], ids[shared], key[shared]))]
-            later = np.ones(len(shared), bool)
-            later[_runs(key[shared]) if len(shared) else []] = False
-            rows += by_home(ids[shared[later]], place[shared[later]], homes)
+            later = shared[after_first(key[shared], ids[shared], place[shared])]
+            rows += by_home(ids[later], place[later], mark[later], homes)
         return pd.DataFrame(rows, columns=["home", "places", "n"])
 
     filed = docs.where("text IS NOT NULL").select("doc_id", "text").mapInArrow(file, "part long, home long, packed binary, n long")
@@ -135,28 +154,35 @@ def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 20) -> D
 
     A word goes if any window of ``window`` consecutive words around it also starts earlier in the collection; all windows are
     judged on the given texts.  The words that stay are joined by single spaces.  NULL, empty and shorter texts lose nothing.
+    Rows that share a doc_id count as one document, so a repeated row loses no more than the first; rows
+    without one come after all others.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = homes = size // PART_BYTES + 1
+    docs = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "text")
     found = repeated_windows(docs, window, parts, homes)
 
     def cut(texts: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
         ids = np.concatenate([np.frombuffer(b, np.int64, n) for b, n in zip(repeated["places"], repeated["n"], strict=True)] or [[]])
-        places = np.concatenate([np.frombuffer(b, np.uint32, n, 8 * n) for b, n in zip(repeated["places"], repeated["n"], strict=True)] or [[]])
+        places, marks = (
+            np.concatenate([np.frombuffer(b, np.uint32, n, at * n) for b, n in zip(repeated["places"], repeated["n"], strict=True)] or [[]])
+            for at in (8, 12)
+        )
         order = np.argsort(ids, kind="stable")
-        ids, places = ids[order], places[order].astype(np.int64)
+        ids, places, marks = ids[order], places[order].astype(np.int64), marks[order]
         first, last = np.searchsorted(ids, texts["doc_id"], "left"), np.searchsorted(ids, texts["doc_id"], "right")
         rows = []
         for doc_id, text, a, b in zip(texts["doc_id"], texts["text"], first, last, strict=True):
-            words = (text or "").encode().split()  # bytes split at exactly the ASCII white space
+            raw = (text or "").encode()
+            words = raw.split()  # bytes split at exactly the ASCII white space
             kept = words
             if b > a:
-                at, n = places[a:b], len(words) + 1
+                at, n = np.unique(places[a:b][marks[a:b] == zlib.crc32(raw)]), len(words) + 1
                 covered = np.cumsum(np.bincount(at, minlength=n) - np.bincount(at + window, minlength=n))
                 kept = [words[k] for k in np.flatnonzero(covered[:-1] == 0)]
             rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "text"])
 
     home = F.pmod("doc_id", F.lit(homes)).alias("home")
-    texts = docs.select("doc_id", "text").groupBy(home)
-    return texts.cogroup(found.groupBy("home")).applyInPandas(cut, "doc_id long, n_words long, n_removed long, text string")
+    cleaned = docs.groupBy(home).cogroup(found.groupBy("home")).applyInPandas(cut, "doc_id long, n_words long, n_removed long, text string")
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))

@@ -29,18 +29,19 @@ from wayfare.session import checkpoint_dir, run_id
 FRAME_BYTES = 1 << 20  # records are added to a frame until it holds this much
 ARCHIVE_BYTES = 1 << 30
 SEEK_TABLE_MAGIC, SEEK_FOOTER_MAGIC = 0x184D2A5E, 0x8F92EAB1  # of the seekable Zstandard format
-INDEX = "page_id long, archive string, frame_start long, frame_bytes long, record_start long, record_bytes long"
+INDEX = "page_id string, archive string, frame_start long, frame_bytes long, record_start long, record_bytes long"
 
 
-def record_uri(page_id: int) -> str:
-    return f"urn:x-wayfare:page:{page_id}"
+def record_uri(page_id: int | str | None) -> str:
+    """The record id of a page; pages without an id share one that ends in a colon."""
+    return f"urn:x-wayfare:page:{'' if page_id is None else page_id}"
 
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def warc_record(page_id: int | str | None, url: str | None, payload: bytes, refers_to: int | str | None, date: str) -> bytes:
     """One record; a revisit keeps the HTTP header, with the payload's length, but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
@@ -69,7 +70,7 @@ class ArchiveWriter:
         self.compressor = zstandard.ZstdCompressor(level=6)
         self.size, self.frames, self.buffer, self.waiting = 0, [], bytearray(), []
 
-    def add(self, page_id: int, record: bytes) -> Iterator[tuple]:
+    def add(self, page_id: str | None, record: bytes) -> Iterator[tuple]:
         """Takes a record; gives the index rows of a frame once it is written."""
         self.waiting.append((page_id, len(self.buffer), len(record)))
         self.buffer += record
@@ -93,11 +94,11 @@ class ArchiveWriter:
 
 
 def with_revisits(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """Add ``refers_to``: of pages with equal payloads, all but the one with the largest page_id name that one."""
+    """Add ``refers_to``: of pages with equal payloads, those without the largest page_id name that one."""
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("sha1", F.sha1("html"))
     copies = staged(spark, rows.groupBy("sha1").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1"))
     return rows.join(bounded_broadcast(copies.drop("n")), "sha1", "left").select(
-        "page_id", "url", "html", F.when(F.col("kept") != F.col("page_id"), F.col("kept")).alias("refers_to")
+        "page_id", "url", "html", F.when(~F.col("kept").eqNullSafe(F.col("page_id")), F.col("kept")).alias("refers_to")
     )
 
 
@@ -105,7 +106,8 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str | None = N
     """Write every page as a WARC record and return the record index.
 
     ``folder`` is a URI or path that all executors share (by default a new folder in the checkpoint
-    folder).  A NULL html is an empty payload; a page without url is named by its record id.
+    folder).  A NULL html is an empty payload; a page without url is named by its record id.  Pages without
+    an id are written too, and repeated rows each get a record.
     An empty table writes no archive.
     """
     folder = folder or f"{checkpoint_dir(spark)}/{run_id()}"
@@ -115,8 +117,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str | None = N
         for batch in batches:
             for page in batch.itertuples():
                 archive = archive or ArchiveWriter(folder)
-                refers_to = None if pd.isna(page.refers_to) else int(page.refers_to)
-                rows += archive.add(page.page_id, warc_record(page.page_id, page.url, page.html.encode(), refers_to, date))
+                rows += archive.add(page.page_id, warc_record(page.page_id, page.url, page.html.encode(), page.refers_to, date))
                 if archive.size >= ARCHIVE_BYTES:
                     rows += archive.close()
                     archive = None
@@ -125,9 +126,9 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str | None = N
         if archive:
             yield pd.DataFrame(list(archive.close()), columns=names)
 
-    # page ids as text: a NULL would turn whole numbers into floats
-    pages = with_revisits(spark, pages).withColumn("refers_to", F.col("refers_to").cast("string"))
-    return staged(spark, pages.mapInPandas(write, INDEX))
+    # page ids pass through pandas as text: a NULL would turn whole numbers into floats
+    pages = with_revisits(spark, pages).withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
+    return staged(spark, pages.mapInPandas(write, INDEX).withColumn("page_id", F.col("page_id").cast("long")))
 
 
 def seek_table(archive) -> list[tuple[int, int]]:
@@ -172,7 +173,7 @@ def read_archives(spark: SparkSession, index: DataFrame) -> DataFrame:
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        page = lambda uri: int(uri.rstrip(">").rpartition(":")[2])
+        page = lambda uri: uri and (uri.rstrip(">").rpartition(":")[2] or None)
         for uri in (u for batch in batches for u in batch["archive"]):
             store, path = fs.FileSystem.from_uri(uri)
             with store.open_input_file(path) as archive:
@@ -184,10 +185,10 @@ def read_archives(spark: SparkSession, index: DataFrame) -> DataFrame:
                         refers_to = headers.get("WARC-Refers-To")
                         if refers_to is None and (len(payload) != length or payload_digest(payload) != digest):
                             raise ValueError(f"damaged record {headers['WARC-Record-ID']} in {uri}")
-                        rows.append((page(headers["WARC-Record-ID"]), length, digest, headers["WARC-Type"], refers_to and str(page(refers_to))))
+                        rows.append((page(headers["WARC-Record-ID"]), length, digest, headers["WARC-Type"], page(refers_to)))
                     yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
     archives = index.select("archive").distinct()
     archives = archives.repartition(min(10_000, max(1, archives.count())))
-    found = archives.mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to string")
-    return found.withColumn("refers_to", F.col("refers_to").cast("long"))
+    found = archives.mapInPandas(read, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string")
+    return found.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
