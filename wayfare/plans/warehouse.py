@@ -18,7 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ from wayfare.plans import loads
 from wayfare.plans.loads import CodeBook
 from wayfare.plans.quality import DEMOGRAPHICS_MEASURES, outcome_counts, rejected_arrivals
 from wayfare.session import checkpoint_dir, warehouse_dir
+from wayfare.sources.delimited import FileSources
 from wayfare.sources.raw import RawSources
 
 # Code list feeding each code table.
@@ -246,7 +247,39 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse: str | Non
     current together, so a failing load or check leaves every table as it was.
     """
     wh = Warehouse.at(spark, warehouse)
-    src = RawSources(spark, source_dir)
+    refresh_from(wh, RawSources(spark, source_dir))
+    return wh.counts(list(REFRESH_ORDER))
+
+
+def refresh_from_source_files(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Full refresh in which cities, airfields and temperatures come from delivered text files (``source_files``).
+
+    Returns ``table, column, rows, nulls, longest`` for every column written; ``longest`` is the length of
+    the longest text, to compare with the widths of the files' own documentation.
+    """
+    wh = Warehouse.at(spark, warehouse)
+    refresh_from(wh, FileSources(spark, source_dir, spark.read.parquet(f"{source_dir}/source_files.parquet")))
+    return union_all(column_report(wh.read(t), t) for t in REFRESH_ORDER)
+
+
+def column_report(df: DataFrame, table: str) -> DataFrame:
+    """``table, column, rows, nulls, longest`` of a table, in one aggregation."""
+
+    def longest(name: str, kind: str) -> Column:
+        return F.max(F.char_length(name)).cast("long") if kind == "string" else F.lit(None).cast("long")
+
+    found = [
+        F.struct(
+            F.lit(table).alias("table"), F.lit(name).alias("column"), F.count("*").alias("rows"),
+            F.count_if(F.col(name).isNull()).alias("nulls"), longest(name, kind).alias("longest"),
+        )
+        for name, kind in df.dtypes
+    ]
+    return df.agg(F.array(*found).alias("found")).select(F.inline("found"))
+
+
+def refresh_from(wh: Warehouse, src: RawSources) -> None:
+    """Build all nine tables from ``src``, check them, and make them current together."""
     codes = CodeBook(src.labels)
     validate([_demographics_parse_check(src.demographics, codes)])
     rows = _code_candidates(codes) | {
@@ -261,7 +294,6 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse: str | Non
     if failed:
         raise ValidationError(f"null-key checks failed: {failed}")
     wh.switch(staged)
-    return wh.counts(list(REFRESH_ORDER))
 
 
 # The warehouse's standard checks: counts of NULL keys, each expected to be 0.

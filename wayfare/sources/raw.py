@@ -120,14 +120,14 @@ def read_demographics_csv(spark: SparkSession, path: str, sep: str = ";") -> Dat
 
     Headers absent from the file are ignored; unknown headers are kept as they are.
     """
-    raw = spark.read.csv(path, header=True, sep=sep, inferSchema=False)
+    raw = spark.read.csv(path, header=True, sep=sep, inferSchema=False, escape='"')
     renames = {h: n for h, n in DEMOGRAPHICS_HEADERS.items() if h in raw.columns}
     return raw.withColumnsRenamed(renames)
 
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the airport listing CSV with its declared schema."""
-    return spark.read.csv(path, header=True, schema=AIRPORT_LISTING, enforceSchema=False)
+    """Read the airport listing CSV with its declared schema; names may hold quotes and line breaks."""
+    return spark.read.csv(path, header=True, schema=AIRPORT_LISTING, enforceSchema=False, escape='"', multiLine=True)
 
 
 def read_temperatures_csv(spark: SparkSession, path: str) -> DataFrame:
