@@ -102,7 +102,7 @@ def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> Da
             settled = text[later]
             rows = [(home % parts, home, packed, n) for home, packed, n in by_home(ids[settled], place[later], marks[settled], homes)]
             new = ~later
-            anchor, key, text, place = anchor[new], key[new].astype(np.uint32), text[new], place[new]
+            anchor, key, text, place = anchor[new], key[new], text[new], place[new]
             if len(key):
                 begin = _runs(anchor, text, place - np.arange(len(place)))
                 length = np.diff(np.append(begin, len(key)))
@@ -114,7 +114,7 @@ def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> Da
                 at = [*_runs(part).tolist(), len(part)]
                 for a, b in zip(at[:-1], at[1:], strict=True):
                     r = begin[a:b]
-                    entries = (anchor[r], ids[text[r]].astype(np.int64), place[r].astype(np.uint32), length[a:b].astype(np.uint32), marks[text[r]], key[ends[a] : ends[b]])
+                    entries = (ids[text[r]].astype(np.int64), place[r].astype(np.uint32), length[a:b].astype(np.uint32), marks[text[r]], key[ends[a] : ends[b]])
                     rows.append((int(part[a]), None, b"".join(e.tobytes() for e in entries), b - a))
             for a in range(0, len(rows), 2000):
                 columns = zip(*rows[a : a + 2000], strict=True)
@@ -128,11 +128,10 @@ def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> Da
         rows = list(part.loc[settled, ["home", "packed", "n"]].itertuples(index=False, name=None))
         columns: list[list[np.ndarray]] = [[], [], [], []]
         for packed, n in zip(part.loc[~settled, "packed"], part.loc[~settled, "n"], strict=True):
-            anchor, ids = np.frombuffer(packed, np.uint64, n), np.frombuffer(packed, np.int64, n, 8 * n)
-            place, length = np.frombuffer(packed, np.uint32, n, 16 * n), np.frombuffer(packed, np.uint32, n, 20 * n).astype(np.int64)
-            mark = np.frombuffer(packed, np.uint32, n, 24 * n)
+            ids, place = np.frombuffer(packed, np.int64, n), np.frombuffer(packed, np.uint32, n, 8 * n)
+            length, mark = np.frombuffer(packed, np.uint32, n, 12 * n).astype(np.int64), np.frombuffer(packed, np.uint32, n, 16 * n)
             within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-            key = tx.mix(np.repeat(anchor, length) + np.frombuffer(packed, np.uint32, -1, 28 * n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            key = np.frombuffer(packed, np.uint64, -1, 20 * n)
             for c, v in zip(columns, (key, np.repeat(ids, length), np.repeat(place, length) + within, np.repeat(mark, length)), strict=True):
                 c.append(v)
         if columns[0]:
