@@ -10,13 +10,14 @@ To keep neighbouring suffixes together, a suffix is filed under the smallest-has
 short word sequence inside its window instead of under its very first words: equal windows
 agree on it, and neighbours mostly share it, so they travel as one entry.  Copies
 within a task are settled there, so that even a passage in every document sends only one
-entry per task.
+entry per task.  Where a phrase that many documents share would gather more windows than fit
+in a part, its windows are spread by their own hash instead.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from wayfare.llm import text as tx
 
 TASK_BYTES = 8 << 20  # text whose suffixes are sorted together before they are sent
 PART_BYTES = 16 << 20  # text per part of the tree
+CELLS = 8  # groups of anchors per part, whose windows are counted
+CROWD = PART_BYTES // 16  # windows above the usual number that make a group of anchors too large for one part
 LAST = (1 << 63) - 1  # stands for a missing doc_id: after all others
 
 
@@ -68,30 +71,60 @@ def after_first(key: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndar
     return (ids != ids[first]) | (places != places[first])
 
 
-def text_marks(column: pa.Array) -> np.ndarray:
-    """A checksum per text, which tells apart texts that share a doc_id."""
+def owners(ids: np.ndarray, column: pa.Array) -> np.ndarray:
+    """A hash of doc_id and text per row: it tells apart texts that share a doc_id, and spreads them."""
     data, offsets = tx.utf8(column)
-    return np.array([zlib.crc32(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], np.uint32)
+    salts = (i.to_bytes(8, "little", signed=True) for i in ids.tolist())
+    digests = (blake2b(data[a:b], digest_size=8, salt=s).digest() for a, b, s in zip(offsets[:-1], offsets[1:], salts, strict=True))
+    return np.frombuffer(b"".join(digests), np.uint64)
 
 
-def by_home(ids: np.ndarray, places: np.ndarray, marks: np.ndarray, homes: int) -> list[tuple[int, bytes, int]]:
-    """Document ids, word places and text marks, packed by the group of documents that they belong to."""
-    order = np.argsort(ids % homes, kind="stable")
-    ids, places, marks = ids[order], places[order].astype(np.uint32), marks[order]
-    at = [*_runs(ids % homes).tolist(), len(ids)] if len(ids) else [0]
-    return [(int(ids[a] % homes), ids[a:b].tobytes() + places[a:b].tobytes() + marks[a:b].tobytes(), b - a) for a, b in zip(at[:-1], at[1:], strict=True)]
+def distinct_rows(table: pa.Table) -> pa.Table:
+    """The table with ``owner`` and ``copies``, its equal rows as one."""
+    owner, first, copies = np.unique(owners(table.column("doc_id").to_numpy(), table.column("text")), return_index=True, return_counts=True)
+    return table.take(pa.array(first)).append_column("owner", pa.array(owner)).append_column("copies", pa.array(copies.astype(np.int32)))
 
 
-def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> DataFrame:
-    """``home, places, n``: the windows that also start earlier, packed by ``doc_id % homes``.
+def by_home(owner: np.ndarray, places: np.ndarray, homes: int) -> list[tuple[int, bytes, int]]:
+    """Owners and word places of windows, packed by the group of rows that they belong to."""
+    home = (owner % np.uint64(homes)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    home, owner, places = home[order], owner[order], places[order].astype(np.uint32)
+    at = [*_runs(home).tolist(), len(home)] if len(home) else [0]
+    return [(int(home[a]), owner[a:b].tobytes() + places[a:b].tobytes(), b - a) for a, b in zip(at[:-1], at[1:], strict=True)]
 
-    Earlier means in a document with a smaller id, or before in the same one.
+
+def cells_of(anchor: np.ndarray, cells: int) -> np.ndarray:
+    return ((anchor >> np.uint64(20)) % np.uint64(cells)).astype(np.int64)
+
+
+def crowded_cells(docs: DataFrame, window: int, cells: int, most: int) -> np.ndarray:
+    """The groups of anchors that have over ``most`` windows more than twice the usual number.
+
+    A task reports only what exceeds twice its own average, which adds up to at least the excess over all tasks.
     """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(cells, np.int64)
+        for table in tx.batches_of(batches, TASK_BYTES):
+            total += np.bincount(cells_of(windows(table.column("text"), window)[0], cells), minlength=cells)
+        excess = total - 2 * total.sum() // cells
+        cell = np.flatnonzero(excess > 0)
+        yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int64()), pa.array(excess[cell], pa.int64())], names=["cell", "n"])
+
+    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") > most)
+    return np.array([r["cell"] for r in found.collect()], np.int64)
+
+
+def filed_windows(docs: DataFrame, window: int, parts: int, homes: int) -> DataFrame:
+    """``part, home, packed, n``: the windows of each task by part; with a home, those known to start earlier."""
+    cells = CELLS * parts
+    crowded = crowded_cells(docs, window, cells, CROWD) if parts > 1 else np.empty(0, np.int64)
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tx.batches_of(batches, TASK_BYTES):
-            table = table.sort_by("doc_id")
-            ids, marks = table.column("doc_id").to_numpy(), text_marks(table.column("text"))
+            table = distinct_rows(table).sort_by("doc_id")
+            ids, owner = table.column("doc_id").to_numpy(), table.column("owner").to_numpy()
             anchor, key, text, place = windows(table.column("text"), window)
             if (ids[1:] == ids[:-1]).any():  # rows that share a doc_id: their windows take turns
                 turn = np.lexsort((place, ids[text]))
@@ -100,13 +133,14 @@ def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> Da
             later = np.empty(len(key), bool)
             later[order] = after_first(key[order], ids[text[order]], place[order])
             settled = text[later]
-            rows = [(home % parts, home, packed, n) for home, packed, n in by_home(ids[settled], place[later], marks[settled], homes)]
+            rows = [(home % parts, home, packed, n) for home, packed, n in by_home(owner[settled], place[later], homes)]
             new = ~later
             anchor, key, text, place = anchor[new], key[new], text[new], place[new]
             if len(key):
-                begin = _runs(anchor, text, place - np.arange(len(place)))
-                length = np.diff(np.append(begin, len(key)))
-                part = (anchor[begin] >> np.uint64(20)) % np.uint64(parts)
+                cell = cells_of(anchor, cells)
+                part = np.where(np.isin(cell, crowded), (key % np.uint64(parts)).astype(np.int64), cell % parts)
+                begin = _runs(part, anchor, text, place - np.arange(len(place)))
+                length, part = np.diff(np.append(begin, len(key))), part[begin]
                 order = np.argsort(part, kind="stable")
                 begin, length, part = begin[order], length[order], part[order]
                 take = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
@@ -114,7 +148,7 @@ def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> Da
                 at = [*_runs(part).tolist(), len(part)]
                 for a, b in zip(at[:-1], at[1:], strict=True):
                     r = begin[a:b]
-                    entries = (ids[text[r]].astype(np.int64), place[r].astype(np.uint32), length[a:b].astype(np.uint32), marks[text[r]], key[ends[a] : ends[b]])
+                    entries = (ids[text[r]].astype(np.int64), place[r].astype(np.uint32), length[a:b].astype(np.uint32), owner[text[r]], key[ends[a] : ends[b]])
                     rows.append((int(part[a]), None, b"".join(e.tobytes() for e in entries), b - a))
             for a in range(0, len(rows), 2000):
                 columns = zip(*rows[a : a + 2000], strict=True)
@@ -123,31 +157,53 @@ def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> Da
                     names=["part", "home", "packed", "n"],
                 )
 
+    return docs.mapInArrow(file, "part long, home long, packed binary, n long")
+
+
+def repeated_windows(docs: DataFrame, window: int, parts: int, homes: int) -> DataFrame:
+    """``home, places, n``: the windows that also start earlier, packed by the ``homes`` groups of rows.
+
+    Earlier means in a document with a smaller id, or before in the same one.
+    """
+
     def sort_part(part: pd.DataFrame) -> pd.DataFrame:
         settled = part["home"].notna()
         rows = list(part.loc[settled, ["home", "packed", "n"]].itertuples(index=False, name=None))
         columns: list[list[np.ndarray]] = [[], [], [], []]
         for packed, n in zip(part.loc[~settled, "packed"], part.loc[~settled, "n"], strict=True):
             ids, place = np.frombuffer(packed, np.int64, n), np.frombuffer(packed, np.uint32, n, 8 * n)
-            length, mark = np.frombuffer(packed, np.uint32, n, 12 * n).astype(np.int64), np.frombuffer(packed, np.uint32, n, 16 * n)
+            length, owner = np.frombuffer(packed, np.uint32, n, 12 * n).astype(np.int64), np.frombuffer(packed, np.uint64, n, 16 * n)
             within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-            key = np.frombuffer(packed, np.uint64, -1, 20 * n)
-            for c, v in zip(columns, (key, np.repeat(ids, length), np.repeat(place, length) + within, np.repeat(mark, length)), strict=True):
+            key = np.frombuffer(packed, np.uint64, -1, 24 * n)
+            for c, v in zip(columns, (key, np.repeat(ids, length), np.repeat(place, length) + within, np.repeat(owner, length)), strict=True):
                 c.append(v)
         if columns[0]:
-            key, ids, place, mark = (np.concatenate(c) for c in columns)
+            key, ids, place, owner = (np.concatenate(c) for c in columns)
             order = np.argsort(key)
             begin = _runs(key[order])
             shared = order[np.repeat(np.diff(np.append(begin, len(key))) > 1, np.diff(np.append(begin, len(key))))]
             shared = shared[np.lexsort((place[shared], ids[shared], key[shared]))]
             later = shared[after_first(key[shared], ids[shared], place[shared])]
-            rows += by_home(ids[later], place[later], mark[later], homes)
+            rows += by_home(owner[later], place[later], homes)
         return pd.DataFrame(rows, columns=["home", "places", "n"])
 
-    filed = docs.where("text IS NOT NULL").select("doc_id", "text").mapInArrow(file, "part long, home long, packed binary, n long")
+    filed = filed_windows(docs.where("text IS NOT NULL").select("doc_id", "text"), window, parts, homes)
     return filed.groupBy("part").applyInPandas(sort_part, "home long, places binary, n long")
 
 
+def rows_by_home(docs: DataFrame, homes: int) -> DataFrame:
+    """``home, owner, copies, doc_id, text``: the rows in ``homes`` even groups; equal ones of a batch travel as one."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tx.batches_of(batches, TASK_BYTES):
+            table = distinct_rows(table)
+            owner = table.column("owner").to_numpy()
+            columns = [pa.array((owner % np.uint64(homes)).astype(np.int64)), pa.array(owner.view(np.int64)), *(table.column(c) for c in ("copies", "doc_id", "text"))]
+            yield from pa.table(columns, names=["home", "owner", "copies", "doc_id", "text"]).to_batches(max_chunksize=1000)
+
+    return docs.mapInArrow(settle, "home long, owner long, copies int, doc_id long, text string")
+
+
 def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 20) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every row of ``docs``.
 
@@ -162,26 +218,24 @@ def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 20) -> D
     found = repeated_windows(docs, window, parts, homes)
 
     def cut(texts: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
-        ids = np.concatenate([np.frombuffer(b, np.int64, n) for b, n in zip(repeated["places"], repeated["n"], strict=True)] or [[]])
-        places, marks = (
-            np.concatenate([np.frombuffer(b, np.uint32, n, at * n) for b, n in zip(repeated["places"], repeated["n"], strict=True)] or [[]])
-            for at in (8, 12)
-        )
-        order = np.argsort(ids, kind="stable")
-        ids, places, marks = ids[order], places[order].astype(np.int64), marks[order]
-        first, last = np.searchsorted(ids, texts["doc_id"], "left"), np.searchsorted(ids, texts["doc_id"], "right")
+        found = list(zip(repeated["places"], repeated["n"], strict=True))
+        owner = np.concatenate([np.frombuffer(b, np.uint64, n) for b, n in found] or [np.empty(0, np.uint64)])
+        places = np.concatenate([np.frombuffer(b, np.uint32, n, 8 * n) for b, n in found] or [np.empty(0, np.uint32)])
+        order = np.argsort(owner, kind="stable")
+        owner, places = owner[order], places[order].astype(np.int64)
+        mine = texts["owner"].to_numpy(np.int64).view(np.uint64)
+        first, last = np.searchsorted(owner, mine, "left"), np.searchsorted(owner, mine, "right")
         rows = []
-        for doc_id, text, a, b in zip(texts["doc_id"], texts["text"], first, last, strict=True):
-            raw = (text or "").encode()
-            words = raw.split()  # bytes split at exactly the ASCII white space
+        for doc_id, copies, text, a, b in zip(texts["doc_id"], texts["copies"], texts["text"], first, last, strict=True):
+            words = (text or "").encode().split()  # bytes split at exactly the ASCII white space
             kept = words
             if b > a:
-                at, n = np.unique(places[a:b][marks[a:b] == zlib.crc32(raw)]), len(words) + 1
+                at, n = np.unique(places[a:b]), len(words) + 1
                 covered = np.cumsum(np.bincount(at, minlength=n) - np.bincount(at + window, minlength=n))
                 kept = [words[k] for k in np.flatnonzero(covered[:-1] == 0)]
-            rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
-        return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "text"])
+            rows.append((doc_id, copies, len(words), len(words) - len(kept), b" ".join(kept).decode()))
+        return pd.DataFrame(rows, columns=["doc_id", "copies", "n_words", "n_removed", "text"])
 
-    home = F.pmod("doc_id", F.lit(homes)).alias("home")
-    cleaned = docs.groupBy(home).cogroup(found.groupBy("home")).applyInPandas(cut, "doc_id long, n_words long, n_removed long, text string")
-    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
+    cleaned = rows_by_home(docs, homes).groupBy("home").cogroup(found.groupBy("home")).applyInPandas(cut, "doc_id long, copies int, n_words long, n_removed long, text string")
+    each = cleaned.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return each.select(F.nullif("doc_id", F.lit(LAST)).alias("doc_id"), "n_words", "n_removed", "text")
