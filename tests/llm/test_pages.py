@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from wayfare.llm import extraction, neighbours, warc
 
@@ -22,6 +23,23 @@ def test_main_text_with_and_without_article_mark(spark):
     assert texts == {1: TEXT, 2: TEXT, 3: "", 4: "", 5: "a < b"}
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<div class="layout has-sidebar"><p>The text.</p></div>', "The text."),
+    ('<div class="site no-sidebar"><div class="content with-comments"><p>The text.</p><div class="comments-area">Nice</div></div></div>', "The text."),
+    ('<div class="page search-enabled"><p>The text.</p></div>', "The text."),
+    ('<div id="widget"><article><p>The text.</p></article></div>', "The text."),
+    ('<form id="page"><main><p>The text.</p><div class="related"><article>Other</article></div></main></form>', "The text."),
+    ('<article><p>The text.</p></article><div id="comments"><article>Nice</article></div>', "The text."),
+    ('<p class="notice">We moved<p>The text.</p>', "The text."),
+    ('<div><p class="notice">We <b>moved</b></div>The text.', "The text."),
+    ('<ul><li class="share">Share<ul><li>Mail</ul><li>The text.</ul>', "The text."),
+    ('<table><tr><td class="menu">Home<table><tr><td>Sub</table><td>The text.</table>', "The text."),
+    ('<head><title>T</title><body><p>The text.</p>', "The text."),
+])
+def test_only_parts_that_are_something_else_are_left_out(page, text):
+    assert extraction.main_text(page, extraction.Weights({}, {"p": -0.1})) == text
+
+
 def test_archives_round_trip(spark, fresh_dir):
     rows = [(1, "http://a/é x", "<p>ä</p>"), (2, None, None), (3, "http://b", "<p>ä</p>"), (4, "u", ""), (5, "http://c", "x" * 3_000_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)

@@ -5,7 +5,7 @@ contiguous stretch with the largest sum.  The weights come from labelled pages:
 a page that marks its article (``<article>`` or ``<main>``) tells which words and tags
 belong to main text, and pages without such marks are read with the same weights.
 Parts that name themselves as something else (menus, adverts, forms, comments)
-never count and are left out, also inside the best stretch.
+never count and are left out, also inside the best stretch, unless they hold the marked article.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
 from math import log
 from typing import NamedTuple
 
@@ -31,12 +31,24 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("aside button dialog footer form head iframe menu nav noscript object option select svg template textarea title".split())
 MAIN = frozenset(["article", "main"])
-# Words in a class, id or role that say a part is not the article.
-OTHER_PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+# Names in a class, id or role that say a part is not the article: one of these words, alone or with words for its place or form.
+# Names such as has-sidebar or search-enabled describe a part that holds more.
+_OTHER = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav[a-z]*|"
+    r"newsletter|notices?|pagination|popup|promo[a-z]*|related|replies|respond|search|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)"
 )
+_BEFORE = r"(?:\d+|bottom|entry|global|google|header|left|main|mobile|page|post|primary|right|secondary|site|sticky|sub|top|user)"
+_AFTER = (
+    r"(?:\d+|area|articles|bar|block|body|bottom|box|buttons?|column|container|form|icons?|inner|items?|left|links?|list|media|message|overlay|"
+    r"panel|posts?|primary|right|secondary|section|signup|slot|stories|text|thread|title|top|unit|wrap|wrapper)"
+)
+OTHER_PARTS = re.compile(rf"(?<!\S)(?:{_BEFORE}[_-]+)*{_OTHER}(?:[_-]+(?:{_OTHER}|{_AFTER}))*(?!\S)", re.I)
+# Elements that end where the next one of their kind begins.
+SIBLINGS = {n: group for group in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("tbody", "thead", "tfoot")) for n in group}
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+# Elements whose inside cannot close what stands around them.
+WALLS = frozenset("button caption object table td template th".split())
+RAW = frozenset(["iframe", "textarea", "title"])
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z/!][^>]*\Z|([^<]+|<)""",
     re.S | re.I,
@@ -54,23 +66,67 @@ class Part(NamedTuple):
     main: bool
 
 
+def element_ends(tokens: list[re.Match[str]]) -> list[int]:
+    """For each start tag the index of the first token after its element, also where HTML closes it without an end tag."""
+    ends = [len(tokens)] * len(tokens)
+    opened: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()  # of the open elements by name
+
+    def innermost(names: Container[str], passed: Callable[[str], bool]) -> int | None:
+        """The innermost open element among ``names``, if only elements that may be passed stand inside it."""
+        for depth in range(len(opened) - 1, -1, -1) if any(count[n] for n in names) else ():
+            if opened[depth][0] in names:
+                return depth
+            if not passed(opened[depth][0]):
+                break
+        return None
+
+    def close(depth: int | None, at: int) -> None:
+        if depth is not None:
+            for name, k in opened[depth:]:
+                ends[k] = at
+                count[name] -= 1
+            del opened[depth:]
+
+    for k, m in enumerate(tokens):
+        name = (m[3] or "").lower()
+        if not name or opened and opened[-1][0] in RAW and not (m[2] and name == opened[-1][0]):
+            continue
+        in_table = name in TABLE_PARTS
+        if m[2]:
+            depth = innermost((name,), INLINE.__contains__ if name in INLINE else lambda n: n != "table" if in_table else n not in WALLS)
+            if depth is not None:
+                own = opened[depth][1]
+                close(depth, k)
+                ends[own] = k + 1
+            continue
+        if name in SIBLINGS:
+            close(innermost(SIBLINGS[name], lambda n: n != "table" if in_table else n in INLINE or n in ("address", "div", "p")), k)
+        if name in BLOCKS:
+            close(innermost(("p", "head"), INLINE.__contains__), k)
+        if name not in VOID:
+            opened.append((name, k))
+            count[name] += 1
+    return ends
+
+
 def parts(page: str) -> Iterator[Part]:
     """The tags and text runs of a page, each told apart by whether it can be main text."""
-    block, kind, in_main, hidden, depth, link = 0, "body", 0, "", 0, 0
-    for m in _TOKEN.finditer(page):
-        text, name = m[5], (m[3] or "").lower()
+    tokens = list(_TOKEN.finditer(page))
+    ends = element_ends(tokens)
+    marks = {n: [k for k, m in enumerate(tokens) if not m[2] and (m[3] or "").lower() == n] for n in MAIN}
+    marked = marks["main"] or marks["article"]
+    block, kind, in_main, hidden_to, link = 0, "body", 0, 0, 0
+    for k, m in enumerate(tokens):
+        text, name, hidden = m[5], (m[3] or "").lower(), k < hidden_to
         if text:
-            yield Part("a" if link else kind, text, block, bool(hidden), in_main > 0)
+            yield Part("a" if link else kind, text, block, hidden, in_main > 0)
         elif name:
             closes = bool(m[2])
             if name in BLOCKS:
                 block += 1
                 kind = "body" if closes else name
             if hidden:
-                if name == hidden and name not in VOID:
-                    depth += -1 if closes else 1
-                    if depth == 0:
-                        hidden = ""
                 continue
             if name == "a":
                 link = 0 if closes else 1
@@ -79,8 +135,10 @@ def parts(page: str) -> Iterator[Part]:
             elif not closes and name not in VOID and (
                 name in HIDDEN or name == "header" and not in_main or name not in ("html", "body") and is_other_part(m[4])
             ):
-                hidden, depth = name, 1
-            yield Part(name, None, block, bool(hidden), in_main > 0)
+                around = name not in HIDDEN or name == "form"  # may stand around the whole page
+                if not (around and marked and k < marked[0] and marked[-1] < ends[k]):
+                    hidden, hidden_to = True, ends[k]
+            yield Part(name, None, block, hidden, in_main > 0)
 
 
 def is_other_part(attributes: str) -> bool:
