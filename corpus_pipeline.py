@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it
-kept, and the folder of the source tables.  All stages but the last return the
-columns of ``documents``.
+kept, as read from Parquet files, and the folder of the source tables.  All stages
+but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -21,9 +21,25 @@ from wayfare.llm.toxicity import train, without_toxic
 from wayfare.operators.joins import bounded_broadcast
 
 
-def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is among ``rejected``."""
-    return docs.join(bounded_broadcast(staged(spark, rejected.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of its own for each row, as a doc_id may be missing or shared.
+
+    It is the row's place in the Parquet files that ``docs`` is read from, so it is the same in every scan.
+    """
+    files = [r[0] for r in docs.select("_metadata.file_path").distinct().collect()]
+    numbers = spark.createDataFrame(list(zip(sorted(files), range(len(files)), strict=True)), "_file string, _number long")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    return placed.join(F.broadcast(numbers), "_file").select(*docs.columns, (F.shiftleft("_number", 40) + F.col("_index")).alias("row_key"))
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts of keyed rows, each as a document of its own."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _without(spark: SparkSession, rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The keyed ``rows`` whose row_key is not among ``rejected``, without that key."""
+    return rows.join(bounded_broadcast(staged(spark, rejected.select("row_key").distinct())), "row_key", "left_anti").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +49,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose texts share most of their five-word shingles."""
-    return _without(spark, docs, near_duplicates(spark, docs).where("doc_id != component_id"))
+    """One row of each group whose texts share most of their five-word shingles: the one with the smallest doc_id.
+
+    Rows without a doc_id come last.  Texts without words are no copies of each other.
+    """
+    rows = _keyed(spark, docs)
+    groups = near_duplicates(spark, _texts(rows)).withColumnRenamed("doc_id", "row_key")
+    members = staged(spark, groups.join(rows.select("row_key", "doc_id"), "row_key").select("row_key", "doc_id", "component_id"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key"))["row_key"]
+    kept = staged(spark, members.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("size")).where("size > 1"))
+    return _without(spark, rows, members.join(bounded_broadcast(kept), "component_id").where("row_key != kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of ``benchmark``."""
-    return _without(spark, docs, contaminated_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """The rows whose text holds no passage of ``benchmark``."""
+    rows = _keyed(spark, docs)
+    found = contaminated_passages(_texts(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(spark, rows, found.withColumnRenamed("doc_id", "row_key"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
