@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm import (
+    collocations,
     credentials,
     decontamination,
     extraction,
@@ -20,6 +21,7 @@ from wayfare.llm import (
     packing,
     repeats,
     sharding,
+    similarity_join,
     toxicity,
     warc,
 )
@@ -100,3 +102,13 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of every document that stay once repeated passages of 20 words or more are removed."""
     kept = repeats.without_repeats(spark, _table(spark, source_dir, "documents"), 20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents linked by a similarity of 0.8 or more on five-word shingles."""
+    return similarity_join.similar_documents(spark, _table(spark, source_dir, "documents"))
+
+
+def find_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most."""
+    return collocations.collocations(spark, _table(spark, source_dir, "documents"))
