@@ -213,6 +213,8 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 10, top: int
     for k in (1, 2, 3):
         scored = scored.join(names.withColumnsRenamed({"w1": f"w{k}", "word": f"word{k}"}), ["lang", f"w{k}"], "left")
     totals = counts.where("level = 7 AND lang IS NOT NULL").select("lang", F.col("n").alias("words"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("phrase", F.concat_ws(" ", "word1", "word2", "word3")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    ranked = scored.withColumn("phrase", F.concat_ws(" ", "word1", "word2", "word3")).withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(min(parts, 500))))
+    for within in (["lang", "share"], ["lang"]):  # first among a share of a language's phrases, so that no task ranks them all
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*within).orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("words").alias("n"), "score")

@@ -4,9 +4,9 @@ Three kinds are reported wherever they stand: assignments to a secret-like name
 (``assign``), cloud access ids (``access``) and long hexadecimal strings (``hex``).
 Many real credentials come in parts, none of which proves anything alone: an
 identifier, an opaque secret, an endpoint.  Such weak candidates are joined by
-position within their scope (text without a blank line); they are reported as
-``identifier``, ``opaque`` and ``endpoint`` only where an identifier and a secret
-stand close together.
+position within their scope (text without a blank line) and reported as
+``identifier``, ``opaque`` and ``endpoint`` only where complementary parts stand at most REACH characters
+apart: an identifier and a secret, or an opaque secret and an endpoint.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.llm import text as tx
+
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "identifier", "opaque", "endpoint")
 REACH = 200  # characters between the parts of one credential
@@ -48,11 +51,18 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
     """Weak candidates whose complementary parts stand within reach in the same scope."""
     identifiers = [(m.start(), 3, m.end()) for m in _IDENTIFIER.finditer(text)]
     known = sorted([*identifiers, *(s for s in base if s[1] == 1)])
-    if not known:
+    endpoints = [(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)]
+    if not known and not endpoints:
         return []
-    taken = sorted((a, b) for a, _, b in base + identifiers)
-    free = lambda a, b: not ((k := bisect_left(taken, (b,))) and taken[k - 1][1] > a)
-    opaque = [(m.start(), 4, m.end()) for m in _OPAQUE.finditer(text) if free(m.start(), m.end())]
+
+    def free(spans: list[Span], taken: list[Span]) -> list[Span]:
+        """The spans that overlap none of ``taken``."""
+        taken = sorted(taken)
+        ends, starts = list(accumulate((s[2] for s in taken), max)), [s[0] for s in taken]
+        return [s for s in spans if not ((k := bisect_left(starts, s[2])) and ends[k - 1] > s[0])]
+
+    endpoints = free(endpoints, base + identifiers)
+    opaque = free([(m.start(), 4, m.end()) for m in _OPAQUE.finditer(text)], base + identifiers + endpoints)
     secrets = sorted([*opaque, *(s for s in base if s[1] != 1)])
     if not secrets:
         return []
@@ -70,9 +80,8 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
                     break
         return out
 
-    known, secrets = near(known, secrets), near(secrets, known)
-    endpoints = [(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text) if free(m.start(), m.end())] if secrets else []
-    return [s for s in known + secrets if s[1] > 2] + near(endpoints, secrets)
+    linked = sorted({*near(secrets, known), *near(opaque, endpoints)})
+    return [s for s in near(known, secrets) + linked if s[1] > 2] + near(endpoints, linked)
 
 
 def all_spans(text: str | None) -> list[Span]:
@@ -82,7 +91,10 @@ def all_spans(text: str | None) -> list[Span]:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans``: kind, start and end (in characters, end exclusive) of every secret of every row."""
+    """``doc_id, spans``: kind, start and end (in characters, end exclusive) of every secret of every row.
+
+    NULL and empty texts have none.  Rows are judged one by one, so repeated rows give equal results.
+    """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,7 +126,7 @@ def mask_secrets(text: Column) -> Column:
     """Column form of :func:`masked`."""
 
     @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        return texts.map(masked)
+    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from tx.returning_memory(lambda texts: (t.map(masked) for t in texts))(batches)
 
     return mask(text)

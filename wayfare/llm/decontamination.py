@@ -6,12 +6,14 @@ amount.  For each item the q-gram lemma says how many must remain within the
 edit budget.  Shared q-grams are counted in overlapping bands of equal shift; only
 regions that reach the number are aligned with the item, within the band.
 
-Texts are compared with letters A-Z in lower case and each run of white space as one space.
+Texts are compared with letters A-Z in lower case and each run of white space as one space.  An item too short for that,
+such as a question of one line, is found only where a text has exactly its words in a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,9 @@ from wayfare.llm import text as tx
 
 Q = 10
 EDITS = 0.06  # of an item's length
-LEAST_BYTES = 40  # shorter items prove nothing and are left out
+LEAST_BYTES = 40  # shorter items are compared word by word
+LEAST_WORDS = 3  # one or two words are no passage
+_LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 BENCHMARK_BLOCK = 8 << 20  # bytes of benchmark text that a scan of the documents looks for at once
 _FILTER_BITS = 22
 
@@ -77,6 +81,12 @@ class Benchmark:
         texts = [data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         known = [(i, t) for (i, _), t in zip(items, texts, strict=True) if len(t) >= LEAST_BYTES]
         self.ids, self.texts = [i for i, _ in known], [t for _, t in known]
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words and their hash, the items
+        for (i, _), t in zip(items, texts, strict=True):
+            starts, ends, _ = tx.word_spans(t, np.array([0, len(t)]), _LETTERS)
+            if len(t) < LEAST_BYTES and len(starts) >= LEAST_WORDS:
+                key = int(tx.sequence_hashes(tx.word_hashes(t, starts, ends), len(starts))[0])
+                self.short.setdefault(len(starts), {}).setdefault(key, []).append(i)
         length = np.array([len(t) for t in self.texts], np.int64)
         self.budget = (length * EDITS).astype(np.int64)
         self.needed = length - Q + 1 - self.budget * Q
@@ -91,6 +101,18 @@ class Benchmark:
             self.window = int(length.min())
             self.in_window = int((self.needed // (-(-(length + self.budget) // self.window) + 1)).min())
 
+    def find_short(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text index, item id, start and end of the first place of each short item in each text."""
+        starts, ends, first = tx.word_spans(data, offsets, _LETTERS) if self.short else (np.empty(0, np.int64),) * 3
+        words, text = tx.word_hashes(data, starts, ends), np.repeat(np.arange(len(first) - 1), np.diff(first)) if len(first) else first
+        for n, items in self.short.items():
+            keys = tx.sequence_hashes(words, n)
+            at = np.flatnonzero(np.isin(keys, np.array(list(items), np.uint64)))
+            at = at[text[at] == text[at + n - 1]]
+            found = np.unique(np.stack([text[at].astype(np.uint64), keys[at]]), axis=1, return_index=True)[1]
+            for k in at[found].tolist():
+                yield from ((int(text[k]), i, int(starts[k]), int(ends[k + n - 1])) for i in items[int(keys[k])])
+
     def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Text index, item index, edits, start and end of each item found, the best place per text and item."""
         grams = qgrams(data)
@@ -134,11 +156,13 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits, start, end``: benchmark items found in documents, with their place in characters.
 
     Each pair of document and item comes once, with its closest occurrence.  Documents without a benchmark passage, and
-    NULL or empty texts on either side, give no rows.  A benchmark larger than a block takes one scan per block.
+    NULL or empty texts on either side, give no rows.  Items of under LEAST_BYTES bytes count only if their words stand in a
+    text as they are, whatever punctuation is around them; items of one or two words are not looked for.  A benchmark larger than a block takes one scan per block.
     """
     schema = "doc_id long, item_id long, edits int, start long, end long"
 
     def scan(items: list[tuple[int, str]]) -> DataFrame:
+        @tx.returning_memory
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = Benchmark(items)
             for batch in batches:
@@ -146,11 +170,12 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     part, rows = batch.slice(at, 256), []
                     raw, raw_offsets = tx.utf8(part.column("text"))
                     data, offsets, origin = normalised(raw, raw_offsets)
-                    for t, i, edits, begin, end in index.find(data, offsets):
+                    whole = ((t, i, 0, begin, end) for t, i, begin, end in index.find_short(data, offsets))
+                    for t, i, edits, begin, end in chain(((t, index.ids[i], *place) for t, i, *place in index.find(data, offsets)), whole):
                         first = raw_offsets[t]
                         characters = lambda a, b: int(((raw[a:b] & 0xC0) != 0x80).sum())
                         start = characters(first, origin[begin])
-                        rows.append((part.column("doc_id")[t].as_py(), index.ids[i], edits, start, start + characters(origin[begin], origin[end - 1] + 1)))
+                        rows.append((part.column("doc_id")[t].as_py(), i, edits, start, start + characters(origin[begin], origin[end - 1] + 1)))
                     if rows:
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()), strict=True)],

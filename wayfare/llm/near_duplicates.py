@@ -106,6 +106,7 @@ def shingle_signatures(docs: DataFrame, words: int, threshold: float) -> DataFra
     """``doc_id, n_shingles, content, buckets``: set size, a hash of the whole set and the band buckets of each row."""
     bands, rows = banding(threshold)
 
+    @tx.returning_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
@@ -132,6 +133,7 @@ def linked_in_clusters(docs: DataFrame, clusters: DataFrame, words: int, thresho
     """``id, key``: each document of ``clusters`` (id, cluster, size) with the smallest one it was found linked to."""
     bands, rows = banding(threshold)
 
+    @tx.returning_memory
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):

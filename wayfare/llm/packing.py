@@ -53,7 +53,9 @@ class ChunkTokenizer:
         self.ids = np.empty(0, np.uint32)
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = []
+        for at in range(0, len(texts), 5000):  # what the tokenizer returns takes far more memory than the ids
+            encoded += [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + 5000], add_special_tokens=False)]
         size = np.fromiter(map(len, encoded), np.int64, len(encoded))
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
@@ -113,6 +115,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
+    @tx.returning_memory
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = chunk_tokenizer(definition)
         end = np.array([end_id], "<u4").tobytes()

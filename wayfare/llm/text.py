@@ -7,7 +7,9 @@ and carriage return; multi-byte characters never contain those bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,23 @@ def batches_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(waiting)
 
 
+def returning_memory(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A partition function that gives memory it no longer needs back to the system at the end.
+
+    Python workers live on for later stages, and would otherwise keep the most that any partition took.
+    """
+
+    @wraps(function)
+    def run(batches: Iterator) -> Iterator:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of a string column; NULL counts as empty text."""
     if isinstance(column, pa.ChunkedArray):

@@ -125,6 +125,7 @@ def train(docs: DataFrame, labels: DataFrame, terms: tuple[tuple[str, ...], ...]
     """Fit on at most ``rows`` labelled documents; rows without a label or text say nothing and are left out."""
     chosen = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
+    @tx.returning_memory
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.batches_of(batches, 1 << 20):
             own = features(batch.column("text"))
@@ -153,6 +154,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[tuple[p
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, score`` for every row, from 0 to 1; an empty or NULL text gets the score of no evidence."""
 
+    @tx.returning_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, scores in _scored(batches, model):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
@@ -163,6 +165,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 def without_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
 
+    @tx.returning_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, scores in _scored(batches, model):
             yield part.filter(pa.array(scores < threshold))
