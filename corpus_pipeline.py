@@ -18,32 +18,39 @@ from wayfare.llm.near_duplicates import near_duplicates
 from wayfare.llm.packing import pack_documents
 from wayfare.llm.tables import staged
 from wayfare.llm.toxicity import train, without_toxic
-from wayfare.operators.joins import bounded_broadcast
+from wayfare.operators.joins import bounded_broadcast, broadcast_if_small
+
+
+KEY = "row key"  # of a stage's own tables only, so that documents may have any columns
 
 
 def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` of its own for each row, as a doc_id may be missing or shared.
+    """``row key, row``: each document with a key of its own, as a doc_id may be missing or shared.
 
     It is the row's place in the Parquet files that ``docs`` is read from, so it is the same in every scan.
     """
     files = [r[0] for r in docs.select("_metadata.file_path").distinct().collect()]
-    numbers = spark.createDataFrame(list(zip(sorted(files), range(len(files)), strict=True)), "_file string, _number long")
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
-    return placed.join(F.broadcast(numbers), "_file").select(*docs.columns, (F.shiftleft("_number", 40) + F.col("_index")).alias("row_key"))
+    numbers = spark.createDataFrame(list(zip(sorted(files), range(len(files)), strict=True)), "file string, number long")
+    placed = docs.select(F.struct(*docs.columns).alias("row"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    return placed.join(broadcast_if_small(numbers, len(files)), "file").select((F.shiftleft("number", 40) + F.col("index")).alias(KEY), "row")
 
 
 def _texts(rows: DataFrame) -> DataFrame:
     """The texts of keyed rows, each as a document of its own."""
-    return rows.select(F.col("row_key").alias("doc_id"), "text")
+    return rows.select(F.col(KEY).alias("doc_id"), "row.text")
 
 
 def _without(spark: SparkSession, rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The keyed ``rows`` whose row_key is not among ``rejected``, without that key."""
-    return rows.join(bounded_broadcast(staged(spark, rejected.select("row_key").distinct())), "row_key", "left_anti").drop("row_key")
+    """The documents among the keyed ``rows`` whose key is not in ``rejected``."""
+    return rows.join(bounded_broadcast(staged(spark, rejected.select(F.col("doc_id").alias(KEY)).distinct())), KEY, "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier trained on ``labels`` does not call toxic."""
+    """Documents that a classifier trained on ``labels`` does not call toxic.
+
+    Rows are judged one by one by their text, so repeated rows stay or go together.  NULL and empty texts stay unless
+    most labelled texts are toxic.
+    """
     model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return without_toxic(docs, model)
 
@@ -54,28 +61,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows without a doc_id come last.  Texts without words are no copies of each other.
     """
     rows = _keyed(spark, docs)
-    groups = near_duplicates(spark, _texts(rows)).withColumnRenamed("doc_id", "row_key")
-    members = staged(spark, groups.join(rows.select("row_key", "doc_id"), "row_key").select("row_key", "doc_id", "component_id"))
-    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key"))["row_key"]
+    groups = near_duplicates(spark, _texts(rows)).withColumnRenamed("doc_id", KEY)
+    members = staged(spark, groups.join(rows.select(KEY, F.col("row.doc_id").alias("id")), KEY).select(F.col(KEY).alias("doc_id"), "id", "component_id"))
+    first = F.min(F.struct(F.isnull("id").alias("no_id"), "id", "doc_id"))["doc_id"]
     kept = staged(spark, members.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("size")).where("size > 1"))
-    return _without(spark, rows, members.join(bounded_broadcast(kept), "component_id").where("row_key != kept"))
+    return _without(spark, rows, members.join(bounded_broadcast(kept), "component_id").where("doc_id != kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows whose text holds no passage of ``benchmark``."""
     rows = _keyed(spark, docs)
     found = contaminated_passages(_texts(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(spark, rows, found.withColumnRenamed("doc_id", "row_key"))
+    return _without(spark, rows, found)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mask in place of every secret."""
+    """All documents, with a mask in place of every secret.  NULL and empty texts stay as they are, and so do repeated rows."""
     hidden = docs.withColumn("text", mask_secrets(F.col("text")))
     return hidden.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 2048 tokens, with the tokenizer in ``TOKENIZER_DIR``."""
+    """Sequences of 2048 tokens, with the tokenizer in ``TOKENIZER_DIR``.
+
+    A NULL text counts as empty: only its end mark is packed.  Repeated rows are packed as often as they come.
+    """
     return pack_documents(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
