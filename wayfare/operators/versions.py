@@ -9,7 +9,10 @@ the later one builds on the earlier one's.  Files of earlier versions stay for r
 from __future__ import annotations
 
 import json
+import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,12 @@ from pyspark.sql import types as T
 from wayfare.session import run_id
 
 Parts = dict[str, str]  # partition path (empty for a table without partitions) -> folder that holds it
+Codes = dict[str, dict[str, list]]  # folder of a partition -> by column, the values that occur there
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+ABANDONED = 60  # seconds after which an unfinished manifest counts as left behind by a stopped job
+
+_WRITTEN: set[str] = set()  # folders that this process wrote
+_SWITCHING = Lock()  # local file systems can't create a file for one of two threads only
 
 
 class ConcurrentChange(RuntimeError):
@@ -30,6 +38,11 @@ class ConcurrentChange(RuntimeError):
 class Manifest:
     version: int = 0
     tables: dict[str, Parts] = field(default_factory=dict)
+    codes: Codes = field(default_factory=dict)  # of tables that refer to each other
+
+    def folders(self, table: str) -> list[str]:
+        """Where the current rows of a table lie, partition by partition."""
+        return [f"{folder}/{partition}" for partition, folder in self.tables.get(table, {}).items()]
 
 
 def partition_path(columns: tuple[str, ...], row: T.Row) -> str:
@@ -56,12 +69,14 @@ class VersionedFolder:
             finally:
                 stream.close()
             if text.endswith("\n"):  # else its writer has not finished, or stopped midway
-                return Manifest(int(name), json.loads(text))
+                content = json.loads(text)
+                return Manifest(int(name), content.get("tables", content), content.get("codes", {}))
         return Manifest()
 
     def write(self, table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Parts:
         """Write ``rows`` to a new folder, which no reader sees before a switch names it."""
         folder = f"{self.root}/_data/{table}/{run_id()}"
+        _WRITTEN.add(folder)
         if not partition_by:
             rows.write.parquet(folder)
             return {"": folder}
@@ -80,31 +95,54 @@ class VersionedFolder:
             found = part if found is None else found.unionByName(part)
         return self.spark.createDataFrame([], schema) if found is None else found.select(*schema.names)
 
-    def switch(self, changes: dict[str, Parts], built_on: Manifest | None = None) -> Manifest:
-        """Make all ``changes`` current at once.
+    def switch(
+        self, changes: dict[str, Parts | None], built_on: Manifest | None = None, codes: Codes | None = None,
+        check: Callable[[Manifest], None] = lambda new: None,
+    ) -> Manifest:
+        """Make all ``changes`` current at once; None removes a table.
 
         Rows that were derived from stored ones name the manifest they were ``built_on``: if one
-        of the changed tables is different by now, the switch fails.
+        of the changed tables is different by now, the switch fails.  ``check`` sees exactly what would become
+        current, whatever other jobs did meanwhile, and raises to prevent it.
         """
         while True:
-            now = self.current()
-            if built_on and any(now.tables.get(t) != built_on.tables.get(t) for t in changes):
-                raise ConcurrentChange(f"another job changed {sorted(changes)} meanwhile; run this one again")
-            new = Manifest(self._next_number(), now.tables | changes)
-            try:
-                stream = self._files.create(self._path(self._folder, f"{new.version:012d}"), False)
-            except Py4JJavaError as error:
-                if "AlreadyExists" in str(error.java_exception):
+            with _SWITCHING:
+                number, unfinished = self._next_number()
+                now = self.current()
+                if unfinished and now.version < number - 1:
+                    time.sleep(0.1)  # another job is writing its manifest
                     continue
-                raise
-            stream.write(bytearray(json.dumps(new.tables).encode() + b"\n"))
-            stream.close()
-            return new
+                if built_on and any(now.tables.get(t) != built_on.tables.get(t) for t in changes):
+                    raise ConcurrentChange(f"another job changed {sorted(changes)} meanwhile; run this one again")
+                new = Manifest(number, {t: p for t, p in (now.tables | changes).items() if p is not None}, now.codes | (codes or {}))
+                live = {folder for t in new.tables for folder in new.folders(t)}
+                new = Manifest(number, new.tables, {f: c for f, c in new.codes.items() if f in live})
+                check(new)
+                try:
+                    stream = self._files.create(self._path(self._folder, f"{number:012d}"), False)
+                except Py4JJavaError as error:
+                    if "AlreadyExists" in str(error.java_exception):
+                        continue
+                    raise
+                stream.write(bytearray(json.dumps({"tables": new.tables, "codes": new.codes}).encode() + b"\n"))
+                stream.close()
+                return new
 
-    def _next_number(self) -> int:
+    def _next_number(self) -> tuple[int, bool]:
+        """The number after the last manifest, and whether that one is so new that its job may still write it."""
         if not self._files.exists(self._folder):
-            return 1
-        return 1 + max((int(f.getPath().getName()) for f in self._files.listStatus(self._folder)), default=0)
+            return 1, False
+        last = max(self._files.listStatus(self._folder), key=lambda f: f.getPath().getName(), default=None)
+        if last is None:
+            return 1, False
+        return 1 + int(last.getPath().getName()), time.time() - last.getModificationTime() / 1000 < ABANDONED
+
+    def delete_unused(self, parts: list[Parts]) -> None:
+        """Delete the folders of ``parts`` that this process wrote and no current table has; others stay."""
+        now = self.current()
+        used = {folder for table in now.tables.values() for folder in table.values()}
+        for folder in ({f for p in parts for f in p.values()} & _WRITTEN) - used:
+            self._files.delete(self._path(folder), True)
 
 
 def without_partitions(parts: Parts, columns: tuple[str, ...], partitions: DataFrame) -> Parts:

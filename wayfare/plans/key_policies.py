@@ -16,8 +16,8 @@ from wayfare.contracts import IMMIGRATION
 from wayfare.functions import round_int
 from wayfare.operators.current import latest_per_key
 from wayfare.operators.quality import counts_long
-from wayfare.plans.loads import INT_COLUMNS, CodeBook, number_violations, typed_arrivals
-from wayfare.plans.warehouse import LIST_OF_TABLE, ValidationError, Warehouse, validate, violations
+from wayfare.plans.loads import INT_COLUMNS, CodeBook, typed_arrivals
+from wayfare.plans.warehouse import LIST_OF_TABLE, ValidationError, Warehouse, missing_code_tables, number_violations, validate, violations
 from wayfare.sources.raw import RawSources
 
 DROP, FAIL = "drop", "fail"
@@ -106,12 +106,12 @@ def load_arrivals_by_key_policy(
     wh, src = Warehouse.at(spark, warehouse), RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
     policies = complete_policies(policies, codes)
-    rows = apply_policies(typed_arrivals(latest_per_key(src.arrivals)), codes, policies)
+    rows = apply_policies(typed_arrivals(latest_per_key(src.arrivals), marked=True), codes, policies)
     staged = {
         IMMIGRATION.name: wh.stage(IMMIGRATION.name, rows),
         REPORT: wh.files.write(REPORT, key_report(src.arrivals, codes, policies).coalesce(1)),
     }
     facts = wh.candidate(IMMIGRATION.name, staged[IMMIGRATION.name])
-    validate([number_violations(src.arrivals), violations(IMMIGRATION, facts, codes)])
-    wh.switch(staged)
+    validate([number_violations(wh, staged), violations(IMMIGRATION, facts, codes)])
+    wh.switch(staged | missing_code_tables(wh, codes))
     return facts

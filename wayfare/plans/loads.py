@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfare.contracts import (
     AIRPORT_CODES,
@@ -61,8 +62,12 @@ class CodeBook:
         return broadcast_if_small(self.table(name), self.sizes()[name])
 
 
-def typed_arrivals(df: DataFrame) -> DataFrame:
-    """Raw arrival columns cast to the fact table's types, in its column order."""
+def typed_arrivals(df: DataFrame, marked: bool = False) -> DataFrame:
+    """Raw arrival columns cast to the fact table's types, in its column order.
+
+    If ``marked``, numbers that are not finite or don't fit their type become NULL, and a column ``out_of_range``
+    names them; it is NULL where all fit.
+    """
     casts = {
         "cicid": round_long("cicid"),
         "i94yr": round_int("i94yr"),
@@ -79,23 +84,19 @@ def typed_arrivals(df: DataFrame) -> DataFrame:
         "biryear": round_int("biryear"),
         "admnum": whole_number_text("admnum"),
     }
-    return df.select(*[casts.get(c, F.col(c)).alias(c) for c in IMMIGRATION.column_names])
+    typed = {c: casts.get(c, F.col(c)) for c in IMMIGRATION.column_names}
+    if marked:
+        limits = dict.fromkeys(INT_COLUMNS, 2.0**31) | dict.fromkeys(LONG_COLUMNS, 2.0**63)
+        bad = {c: F.coalesce(F.isnan(c) | (F.bround(c, 0) >= top) | (F.bround(c, 0) < -top), F.lit(False)) for c, top in limits.items()}
+        typed |= {c: F.when(~b, typed[c]) for c, b in bad.items()}
+        names = F.array_compact(F.array(*[F.when(b, F.lit(c)) for c, b in bad.items()]))
+        typed["out_of_range"] = F.when(F.size(names) > 0, names)
+    return df.select(*[column.alias(name) for name, column in typed.items()])
 
 
 INT_COLUMNS = ("i94yr", "i94mon", "i94cit", "i94res", "i94mode", "i94bir", "i94visa", "count", "biryear")
 LONG_COLUMNS = ("cicid", "arrdate", "depdate", "admnum")
-
-
-def number_violations(raw: DataFrame) -> DataFrame:
-    """``table, check, violations``: raw numbers that are not finite or don't fit the fact table's types.
-
-    A cast would clamp them or make them NULL unless ANSI mode is on, so they are counted before.
-    """
-    limits = dict.fromkeys(INT_COLUMNS, 2.0**31) | dict.fromkeys(LONG_COLUMNS, 2.0**63)
-    bad = {c: F.isnan(c) | (F.bround(c, 0) >= top) | (F.bround(c, 0) < -top) for c, top in limits.items()}
-    counts = raw.agg(*[F.count_if(b).alias(c) for c, b in bad.items()])
-    pairs = F.explode(F.array(*[F.struct(F.lit(f"range:{c}").alias("check"), F.col(c).alias("violations")) for c in bad]))
-    return counts.select(pairs.alias("found")).select(F.lit(IMMIGRATION.name).alias("table"), "found.*")
+OUT_OF_RANGE = T.StructType([T.StructField("out_of_range", T.ArrayType(T.StringType()))])
 
 
 def arrival_outcome_flags(current: DataFrame, codes: CodeBook) -> DataFrame:
@@ -111,8 +112,8 @@ def arrival_outcome_flags(current: DataFrame, codes: CodeBook) -> DataFrame:
     )
 
 
-def arrivals(raw_arrivals: DataFrame, codes: CodeBook) -> DataFrame:
-    """The arrivals fact: current records with a listed state and citizenship, typed.
+def arrivals(raw_arrivals: DataFrame, codes: CodeBook, marked: bool = False) -> DataFrame:
+    """The arrivals fact: current records with a listed state and citizenship, typed (``marked`` as in typed_arrivals).
 
     Semi-joins against the broadcast code tables never multiply rows, even
     when a label file lists a code twice.
@@ -123,7 +124,7 @@ def arrivals(raw_arrivals: DataFrame, codes: CodeBook) -> DataFrame:
     kept = current.join(states, current["i94addr"] == states["_state"], "left_semi").join(
         countries, round_int(current["i94cit"]) == countries["_cit"], "left_semi"
     )
-    return typed_arrivals(kept)
+    return typed_arrivals(kept, marked)
 
 
 def arrivals_from(src: RawSources) -> tuple[DataFrame, CodeBook]:

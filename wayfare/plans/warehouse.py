@@ -26,7 +26,7 @@ from wayfare.contracts import IMMIGRATION, WAREHOUSE_TABLES, TableContract, depe
 from wayfare.functions import round_int
 from wayfare.operators.codebook import CODE_LISTS, merged_code_lists
 from wayfare.operators.quality import contract_violations, parse_violations, union_all
-from wayfare.operators.versions import NO_VALUE, Manifest, Parts, VersionedFolder, without_partitions
+from wayfare.operators.versions import NO_VALUE, Codes, Manifest, Parts, VersionedFolder, partition_path, without_partitions
 from wayfare.plans import loads
 from wayfare.plans.loads import CodeBook
 from wayfare.plans.quality import DEMOGRAPHICS_MEASURES, outcome_counts, rejected_arrivals
@@ -48,6 +48,39 @@ class ValidationError(ValueError):
     """Candidate rows broke the table contract; nothing was written."""
 
 
+class ForeignKeyError(ValidationError):
+    """Rows would refer to codes that their code table lacks; ``tables`` are the ones with such rows."""
+
+    def __init__(self, lost: dict[tuple[str, str], list]):
+        self.tables = sorted({table for table, _ in lost})
+        super().__init__("unlisted codes: " + ", ".join(f"{t}.foreign_key:{c}={sorted(v)[:10]}" for (t, c), v in lost.items()))
+
+
+def check_references(new: Manifest) -> None:
+    """Raise if a table would hold a code that its code table lacks; a code table that doesn't exist lists none to compare."""
+    held = lambda table, column: {v for folder in new.folders(table) for v in new.codes[folder][column]}
+    lost = {
+        (child, fk.column): missing
+        for child, contract in WAREHOUSE_TABLES.items() for fk in contract.foreign_keys if fk.parent in new.tables
+        if (missing := held(child, fk.column) - held(fk.parent, fk.parent_column))
+    }
+    if lost:
+        raise ForeignKeyError(lost)
+
+
+def _key_columns() -> dict[str, set[str]]:
+    """Per table, the columns that refer to a code table or are referred to."""
+    found: dict[str, set[str]] = {}
+    for child, contract in WAREHOUSE_TABLES.items():
+        for fk in contract.foreign_keys:
+            found.setdefault(child, set()).add(fk.column)
+            found.setdefault(fk.parent, set()).add(fk.parent_column)
+    return found
+
+
+KEY_COLUMNS = _key_columns()
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -78,11 +111,28 @@ class Warehouse:
     def stage(self, table: str, df: DataFrame) -> Parts:
         """Write candidate rows of a warehouse table next to the current ones."""
         c = WAREHOUSE_TABLES[table]
-        return self.files.write(table, df.select(*c.column_names), tuple(c.partition_by))
-
-    def switch(self, changes: dict[str, Parts], built_on: Manifest | None = None) -> None:
-        """Make staged rows current, all tables together."""
-        now = self.files.switch(changes, built_on)
+        marks = [c for c in loads.OUT_OF_RANGE.names if c in df.columns]  # for the checks, not part of the table
+        return self.files.write(table, df.select(*c.column_names, *marks), tuple(c.partition_by))
+
+    def codes(self, changes: dict[str, Parts | None]) -> Codes:
+        """The distinct codes in files whose codes aren't known yet; as few as the code lists have."""
+        now, found = self.files.current(), {}
+        for table, parts in ({t: now.tables.get(t) for t in KEY_COLUMNS} | changes).items():
+            new = {p: folder for p, folder in (parts or {}).items() if f"{folder}/{p}" not in now.codes}
+            if table in KEY_COLUMNS and new:
+                columns, by = sorted(KEY_COLUMNS[table]), tuple(WAREHOUSE_TABLES[table].partition_by)
+                for row in self.candidate(table, new).groupBy(*by).agg(*[F.collect_set(c).alias(f"codes_{c}") for c in columns]).collect():
+                    partition = partition_path(by, row)
+                    if partition in new:
+                        found[f"{new[partition]}/{partition}"] = {c: row[f"codes_{c}"] for c in columns}
+        return found
+
+    def switch(self, changes: dict[str, Parts | None], built_on: Manifest | None = None) -> None:
+        """Make staged rows current, all tables together, unless a row would refer to a missing code.
+
+        References are judged on what is stored at that very moment, so they hold whatever other jobs do.
+        """
+        now = self.files.switch(changes, built_on, self.codes(changes), check_references)
         for database in sorted(REGISTERED.get(self.root, ())):
             for table in changes:
                 if table in WAREHOUSE_TABLES:
@@ -147,6 +197,11 @@ def _code_candidates(codes: CodeBook) -> dict[str, DataFrame]:
     }
 
 
+def missing_code_tables(wh: Warehouse, codes: CodeBook) -> dict[str, Parts]:
+    """Code tables that were never loaded, staged for a first load of rows that refer to them."""
+    return {t: wh.stage(t, df) for t, df in _code_candidates(codes).items() if not wh.exists(t)}
+
+
 def _demographics_parse_check(raw: DataFrame, codes: CodeBook) -> DataFrame:
     states = codes.dim("state").select(F.col("code").alias("_s"))
     kept = raw.join(states, raw["state_code"] == states["_s"], "left_semi")
@@ -179,11 +234,21 @@ def load_arrivals(spark: SparkSession, source_dir: str, warehouse: str | None =
     codes = CodeBook(src.labels)
     staged = stage_arrivals(wh, src, codes)
     facts = wh.candidate(IMMIGRATION.name, staged[IMMIGRATION.name])
-    validate([loads.number_violations(src.arrivals), violations(IMMIGRATION, facts, codes)])
-    wh.switch(staged)
+    validate([number_violations(wh, staged), violations(IMMIGRATION, facts, codes)])
+    wh.switch(staged | missing_code_tables(wh, codes))
     return facts
 
 
+def number_violations(wh: Warehouse, staged: dict[str, Parts]) -> DataFrame:
+    """``table, check, violations``: numbers of staged arrivals that were too large for their column, as marked on writing."""
+    return marked_numbers(wh.files.read(staged[IMMIGRATION.name], loads.OUT_OF_RANGE))
+
+
+def marked_numbers(marks: DataFrame) -> DataFrame:
+    counts = marks.select(F.explode("out_of_range").alias("column")).groupBy("column").agg(F.count("*").alias("violations"))
+    return counts.select(F.lit(IMMIGRATION.name).alias("table"), F.concat(F.lit("range:"), "column").alias("check"), "violations")
+
+
 def stage_arrivals(wh: Warehouse, src: RawSources, codes: CodeBook) -> dict[str, Parts]:
     """Write the typed fact rows and the counts of raw rows by outcome.
 
@@ -192,7 +257,7 @@ def stage_arrivals(wh: Warehouse, src: RawSources, codes: CodeBook) -> dict[str,
     cicid.  Both stay parallel when one record holds a large share of all rows.
     """
     return {
-        IMMIGRATION.name: wh.stage(IMMIGRATION.name, loads.arrivals(src.arrivals, codes)),
+        IMMIGRATION.name: wh.stage(IMMIGRATION.name, loads.arrivals(src.arrivals, codes, marked=True)),
         REJECTIONS: wh.files.write(REJECTIONS, outcome_counts(src.arrivals, codes).coalesce(1)),
     }
 
@@ -289,7 +354,7 @@ def refresh_from(wh: Warehouse, src: RawSources) -> None:
     }
     staged = stage_arrivals(wh, src, codes) | {t: wh.stage(t, df) for t, df in rows.items()}
     cands = {t: wh.candidate(t, staged[t]) for t in REFRESH_ORDER}
-    validate([loads.number_violations(src.arrivals), *(violations(WAREHOUSE_TABLES[t], cands[t], codes) for t in REFRESH_ORDER)])
+    validate([number_violations(wh, staged), *(violations(WAREHOUSE_TABLES[t], cands[t], codes) for t in REFRESH_ORDER)])
     failed = [r["check"] for r in null_key_report(cands.__getitem__).collect() if not r["passed"]]
     if failed:
         raise ValidationError(f"null-key checks failed: {failed}")
@@ -378,7 +443,11 @@ def reload_table_safely(spark: SparkSession, source_dir: str, warehouse: str | N
     src = RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
     before = wh.rows(IMMIGRATION.name)
-    after = _load(wh, IMMIGRATION.name, loads.arrivals(src.arrivals, codes), codes).agg(F.count("*").alias("rows_after"))
+    staged = {IMMIGRATION.name: wh.stage(IMMIGRATION.name, loads.arrivals(src.arrivals, codes, marked=True))}
+    facts = wh.candidate(IMMIGRATION.name, staged[IMMIGRATION.name])
+    validate([number_violations(wh, staged), violations(IMMIGRATION, facts, codes)])
+    wh.switch(staged | missing_code_tables(wh, codes))
+    after = facts.agg(F.count("*").alias("rows_after"))
     return after.select(
         F.lit(IMMIGRATION.name).alias("table"), F.lit(before).cast("long").alias("rows_before"),
         "rows_after", F.lit(True).alias("replaced"),
@@ -556,7 +625,7 @@ def arrival_record_history(spark: SparkSession, source_dir: str, warehouse: str
 
 def _loadable_for(raw: DataFrame, codes: CodeBook, cicids: DataFrame) -> DataFrame:
     """load_arrivals restricted to the given cicids (raw doubles in column ``cicid``)."""
-    return loads.arrivals(raw.join(cicids, "cicid", "left_semi"), codes)
+    return loads.arrivals(raw.join(cicids, "cicid", "left_semi"), codes, marked=True)
 
 
 def upsert_arrivals(
@@ -578,7 +647,7 @@ def upsert_arrivals(
     affected_ids = affected.select(F.bround("cicid", 0).cast("long").alias("cicid"))
     existing = wh.read(IMMIGRATION.name)
     new_rows = candidate_copy(spark, _loadable_for(raw, codes, affected))
-    validate([violations(IMMIGRATION, new_rows, codes)])
+    validate([marked_numbers(new_rows), violations(IMMIGRATION, new_rows.drop("out_of_range"), codes)])
     old_rows = candidate_copy(spark, existing.join(affected_ids, "cicid", "left_semi"))
     cols = IMMIGRATION.column_names
     o = old_rows.select(*[F.col(c).alias("o_" + c) for c in cols])
@@ -594,7 +663,7 @@ def upsert_arrivals(
     ).collect()[0]
     months = old_rows.select("i94yr", "i94mon").union(new_rows.select("i94yr", "i94mon")).distinct()
     kept = existing.join(months, ["i94yr", "i94mon"], "left_semi").join(affected_ids, "cicid", "left_anti")
-    wh.switch({IMMIGRATION.name: _months_replaced(wh, before, wh.stage(IMMIGRATION.name, kept.unionByName(new_rows)), months)}, before)
+    wh.switch({IMMIGRATION.name: _months_replaced(wh, before, wh.stage(IMMIGRATION.name, kept.unionByName(new_rows.select(*cols))), months)} | missing_code_tables(wh, codes), before)
     after = wh.read(IMMIGRATION.name).agg(F.count("*").alias("rows_after"))
     return after.select(
         F.lit(stats["inserted"]).cast("long").alias("inserted"),
@@ -631,7 +700,7 @@ def refresh_new_periods(
     arrives in it.  Touched months are rebuilt from all rows of all files
     (only cicids with a row in a touched month take part in the
     latest-delivery window), checked for cicids already held by untouched
-    months, and swapped in by dynamic partition overwrite.  A rerun after a
+    months, and made current together.  A rerun after a
     stop at any point recomputes the same months and gives the same table.
     """
     wh = Warehouse.at(spark, warehouse)
@@ -652,14 +721,14 @@ def refresh_new_periods(
     rebuilt = _loadable_for(raw, codes, in_touched).join(touched, ["i94yr", "i94mon"], "left_semi")
     staged = wh.stage(IMMIGRATION.name, rebuilt)
     content = wh.candidate(IMMIGRATION.name, staged)
-    checks = [violations(IMMIGRATION, content, codes)]
+    checks = [number_violations(wh, {IMMIGRATION.name: staged}), violations(IMMIGRATION, content, codes)]
     if wh.exists(IMMIGRATION.name):
         untouched = wh.read(IMMIGRATION.name).join(touched, ["i94yr", "i94mon"], "left_anti")
         clash = untouched.join(content.select("cicid"), "cicid", "left_semi").agg(F.count("*").cast("long").alias("violations"))
         checks.append(clash.select(F.lit("immigration").alias("table"), F.lit("cicid_in_untouched_month").alias("check"), "violations"))
     validate(checks)
     months = _months_replaced(wh, before, staged, touched)
-    wh.switch({IMMIGRATION.name: months, LOADED_EXTRACTS: _extract_names(wh, files)}, before)
+    wh.switch({IMMIGRATION.name: months, LOADED_EXTRACTS: _extract_names(wh, files)} | missing_code_tables(wh, codes), before)
     after = (
         wh.read(IMMIGRATION.name)
         .join(touched, ["i94yr", "i94mon"], "left_semi")
