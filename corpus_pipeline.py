@@ -8,6 +8,8 @@ but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,25 @@ from wayfare.llm.toxicity import train, without_toxic
 from wayfare.operators.joins import bounded_broadcast, broadcast_if_small
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """A stage whose rows pass between the JVM and Python in batches of bounded size.
+
+    By default a batch has 10,000 rows, whatever their length, and executors keep the buffers of the largest batch for
+    all later stages.  The limit is a setting of the session, so it stays in force while the result is computed.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 KEY = "row key"  # of a stage's own tables only, so that documents may have any columns
 
 
@@ -45,6 +66,7 @@ def _without(spark: SparkSession, rows: DataFrame, rejected: DataFrame) -> DataF
     return rows.join(bounded_broadcast(staged(spark, rejected.select(F.col("doc_id").alias(KEY)).distinct())), KEY, "left_anti").select("row.*")
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` does not call toxic.
 
@@ -55,6 +77,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without_toxic(docs, model)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group whose texts share most of their five-word shingles: the one with the smallest doc_id.
 
@@ -68,6 +91,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _without(spark, rows, members.join(bounded_broadcast(kept), "component_id").where("doc_id != kept"))
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows whose text holds no passage of ``benchmark``."""
     rows = _keyed(spark, docs)
@@ -75,12 +99,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return _without(spark, rows, found)
 
 
+@in_small_batches
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mask in place of every secret.  NULL and empty texts stay as they are, and so do repeated rows."""
     hidden = docs.withColumn("text", mask_secrets(F.col("text")))
     return hidden.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of 2048 tokens, with the tokenizer in ``TOKENIZER_DIR``.
 
