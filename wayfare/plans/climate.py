@@ -78,6 +78,39 @@ def temperature_warming_trend(spark: SparkSession, source_dir: str, since: int =
     )
 
 
+def temperature_series_breaks(spark: SparkSession, source_dir: str, least_years: int = 20) -> DataFrame:
+    """The year from which each place's annual means are most clearly shifted, and whether that is a real break.
+
+    For every year with enough years around it, a line with a shift from that year on is fitted by least squares.  What the
+    shift explains follows from running sums of the deviations from the plain line, so all years take one pass over a
+    place.  A break is a shift that explains far more than chance would, as when a station moved.
+    """
+    place = Window.partitionBy(*PLACE)
+    years = complete_years(_temps(spark, source_dir)).withColumn("n", F.count("*").over(place)).where(F.col("n") >= least_years)
+    years = years.withColumns({"x": F.col("year") - F.avg("year").over(place), "y": F.col("annual_mean") - F.avg("annual_mean").over(place)})
+    years = years.withColumns({"xx": F.sum(F.col("x") * F.col("x")).over(place), "xy": F.sum(F.col("x") * F.col("y")).over(place)})
+    years = years.withColumn("deviation", F.col("y") - F.col("x") * F.col("xy") / F.col("xx"))
+    since = place.orderBy(F.desc("year")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    years = years.withColumns({
+        "s0": F.sum(F.col("deviation") * F.col("deviation")).over(place),
+        "m": F.count("*").over(since), "later_x": F.sum("x").over(since), "later_deviation": F.sum("deviation").over(since),
+    })
+    # How much the shift differs from a constant and a line, and how it goes with the deviations.
+    free = F.col("m") - F.col("m") * F.col("m") / F.col("n") - F.col("later_x") * F.col("later_x") / F.col("xx")
+    candidates = years.where((F.col("n") - F.col("m") >= 10) & (F.col("m") >= 10)).withColumn("shift", F.col("later_deviation") / free)
+    gain = F.col("shift") * F.col("later_deviation")
+    best = F.max(F.struct(gain.alias("gain"), (-F.col("year")).alias("earliest"), "shift", "s0", "n"))
+    found = candidates.groupBy(*PLACE).agg(best.alias("b")).select(*place_out(), "b.*")
+    varies = F.col("s0") >= 1e-9
+    return found.select(
+        "city", "latitude", "longitude",
+        F.when(varies, -F.col("earliest")).cast("int").alias("break_year"),
+        F.when(varies, F.col("shift")).alias("shift"),
+        F.when(varies, F.col("gain") / F.col("s0")).alias("strength"),
+        (varies & (F.col("gain") * (F.col("n") - 3) > 15 * (F.col("s0") - F.col("gain")))).alias("is_break"),
+    )
+
+
 def temperature_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing monthly readings filled on the line between the nearest readings of the place."""
     t = _temps(spark, source_dir)
