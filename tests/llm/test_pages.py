@@ -84,6 +84,13 @@ def test_nearest_vectors_equal_brute_force_on_a_small_table(spark):
     assert neighbours.nearest(spark, vectors.limit(0), vectors, 10).count() == 0
 
 
+def test_vectors_are_compared_within_their_length(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 2.0]), (2, [1.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [4.0, 0.0, 0.0]), (5, [1.0]), (6, [0.0]), (7, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(spark, vectors, vectors, 1).collect()
+    assert sorted((r["query_id"], r["vec_id"]) for r in found) == [(0, 2), (1, 2), (2, 0), (3, 4), (4, 3)]
+
+
 def test_search_finds_most_neighbours_on_a_larger_table(spark):
     points = np.random.default_rng(1).normal(size=(12_000, 16)).astype(np.float32)
     vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")

@@ -94,12 +94,10 @@ class MultiIndex:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """Rows whose vector is complete, finite, not all zero and of the table's most common length."""
+    """Rows whose vector is complete, finite and not all zero."""
     e = F.col("embedding")
     finite = F.forall(e, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    rows = vectors.select("vec_id", e.cast("array<double>").alias("embedding")).where(finite & F.exists(e, lambda x: x != 0))
-    common = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("embedding") == (common["n"] if common else 0))
+    return vectors.select("vec_id", e.cast("array<double>").alias("embedding")).where(finite & F.exists(e, lambda x: x != 0))
 
 
 def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.96) -> DataFrame:
@@ -107,19 +105,26 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
 
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``; ``score`` is the Euclidean
     distance, ties go to the smaller vec_id.  Rows without a usable vector take no part; with fewer than
-    ``k`` others, all are returned.  Equal vectors are indexed once, with the k+1 smallest ids, as no
+    ``k`` others, all are returned.  Only vectors of the same length have a distance, so each length has an index of its own.  Equal vectors are indexed once, with the k+1 smallest ids, as no
     result can hold more of them.
     """
-    result = "query_id long, rank int, vec_id long, score double"
-    usable = usable_vectors(vectors)
+    usable, wanted = usable_vectors(vectors), usable_vectors(queries)
+    length = F.size("embedding")
+    lengths = sorted(r[0] for r in usable.select(length).distinct().collect())
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for n in lengths:
+        found = found.unionByName(nearest_of_length(spark, usable.where(length == n), wanted.where(length == n), k, recall))
+    return found
+
+
+def nearest_of_length(spark: SparkSession, usable: DataFrame, wanted: DataFrame, k: int, recall: float) -> DataFrame:
+    """The result of :func:`nearest` for usable vectors that all have the same length."""
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = staged(spark, (
         usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
         .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     ))
     total = distinct.count()
-    if not total:
-        return spark.createDataFrame([], result)
     sample = np.array([r[0] for r in distinct.orderBy(F.xxhash64("embedding")).limit(SAMPLE).select("embedding").collect()])
     index = MultiIndex(sample, min(MOST_CENTROIDS, max(1, int((total / VECTORS_PER_CELL) ** 0.5))), k, recall)
 
@@ -131,8 +136,6 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
     listed = staged(spark, distinct.withColumn("cell", cell("embedding")).select("ids", "embedding", "cell.*"))
     for row in listed.groupBy("i", "j").count().collect():
         index.sizes[row["i"], row["j"]] = row["count"]
-    wanted = usable_vectors(queries) if queries is not vectors else usable
-    wanted = wanted.where(F.size("embedding") == sample.shape[1])
     query_blocks = -(-wanted.count() // BLOCK) or 1
     vector_blocks = [int(-(-n // BLOCK)) for n in index.sizes.sum(1)]
 
