@@ -5,12 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from wayfare.plans.key_policies import load_arrivals_by_key_policy
 from wayfare.plans.schedule import drop_stored_tables, load_tables_in_parallel
 from wayfare.plans.warehouse import (
     REFRESH_ORDER,
     ForeignKeyError,
+    ValidationError,
     Warehouse,
     empty_tables,
+    load_arrivals,
     refresh_warehouse,
     replace_from_query,
     stage_raw_sources,
@@ -79,3 +82,19 @@ def test_dropped_tables_are_gone_with_their_data(spark, src, fresh_dir):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.parquet(*parts["i94port"].values())
     assert drop_stored_tables(wh).isEmpty()
+
+
+@pytest.mark.parametrize("load", [load_arrivals, load_arrivals_by_key_policy])
+def test_only_loaded_records_can_stop_a_load(spark, src, fresh_dir, load):
+    """An age that fits no column, made up for one record that the load drops, then for one that it keeps."""
+    raw = spark.read.parquet(f"{src}/arrival_records.parquet")
+    spark.read.parquet(f"{src}/label_files.parquet").write.parquet(f"{fresh_dir}/dropped/label_files.parquet")
+    spark.read.parquet(f"{src}/label_files.parquet").write.parquet(f"{fresh_dir}/kept/label_files.parquet")
+    kept = load(spark, src, warehouse=f"{fresh_dir}/a").agg(F.min("cicid")).first()[0]
+    for name, country in (("dropped", F.lit(999.0)), ("kept", F.col("i94cit"))):
+        bad = F.col("cicid") == kept
+        rows = raw.withColumns({"i94cit": F.when(bad, country).otherwise(F.col("i94cit")), "i94bir": F.when(bad, 1e12).otherwise(F.col("i94bir"))})
+        rows.write.parquet(f"{fresh_dir}/{name}/arrival_records.parquet")
+    assert load(spark, f"{fresh_dir}/dropped", warehouse=f"{fresh_dir}/b").where(F.col("cicid") == kept).isEmpty()
+    with pytest.raises(ValidationError, match="range:i94bir"):
+        load(spark, f"{fresh_dir}/kept", warehouse=f"{fresh_dir}/c")
