@@ -30,6 +30,8 @@ BLOCK = 4096  # vectors, and queries, that are compared in one group
 
 def _centroids(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     rng = np.random.default_rng(0)
+    if not points.shape[1]:  # the second half of a single number
+        return points[:1]
     centres = points[rng.choice(len(points), k, replace=False)]
     for _ in range(rounds):
         nearest = _nearest(points, centres)
