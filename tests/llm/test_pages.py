@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -40,6 +42,37 @@ def test_only_parts_that_are_something_else_are_left_out(page, text):
     assert extraction.main_text(page, extraction.Weights({}, {"p": -0.1})) == text
 
 
+LISTS = (
+    "<h1>Short</h1><p>The first paragraph has a good number of plain words in it.</p><ul><li><a href='/1'>One</a></li><li><a href='/2'>Two</a></li>"
+    "<li><a href='/3'>Three</a></li></ul><table><tr><th>Year</th><td>1990</td></tr><tr><td>Sum</td><td>7</td></tr></table><p>The end.</p>"
+)
+LISTS_TEXT = "Short\n\nThe first paragraph has a good number of plain words in it.\n\nOne\n\nTwo\n\nThree\n\nYear\n\n1990\n\nSum\n\n7\n\nThe end."
+MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/news'>News</a></li></ul>"
+MORE = "<div><a href='/x'>More news</a> <a href='/y'>Other news</a></div>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body>{MENU}<article>{LISTS}</article>{MORE}</body>",
+    f"<body><main>{LISTS}</main>{MORE}<p>All of this text stands outside the marked article, however many words it may have in the end.</p></body>",
+    f"<body>{MENU}<div>{LISTS}</div>{MORE}</body>",
+    f"<body><div>{MENU}</div><div><section>{LISTS}</section></div>{MORE}</body>",
+    f"<body>{MENU}{LISTS}{MORE}</body>",
+    f"{MENU}{LISTS}{MORE}",
+    f"<body><div>{MENU}{LISTS}{MORE}</div></body>",
+    f"<body><div>{LISTS.replace('</h1>', '</h1><div>')}</div></div>{MORE}</body>",
+])
+def test_lists_tables_and_short_endings_belong_to_the_article(page):
+    weights = extraction.Weights({"a": 0.3}, {"a": -3.0, "li": -4.0, "ul": -4.0, "td": -2.0, "h1": -1.0, "p": -0.5, "div": -5.0})
+    assert extraction.main_text(page, weights) == LISTS_TEXT
+
+
+def test_deeply_nested_pages_take_linear_time():
+    page = "<div>" * 20_000 + "<p>The text.</p>" + "</div>" * 20_000
+    started = time.monotonic()
+    assert extraction.main_text(page, extraction.Weights({}, {"p": -0.1})) == "The text."
+    assert time.monotonic() - started < 20
+
+
 def test_archives_round_trip(spark, fresh_dir):
     rows = [(1, "http://a/é x", "<p>ä</p>"), (2, None, None), (3, "http://b", "<p>ä</p>"), (4, "u", ""), (5, "http://c", "x" * 3_000_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)

@@ -6,14 +6,20 @@ a page that marks its article (``<article>`` or ``<main>``) tells which words an
 belong to main text, and pages without such marks are read with the same weights.
 Parts that name themselves as something else (menus, adverts, forms, comments)
 never count and are left out, also inside the best stretch, unless they hold the marked article.
+
+The stretch finds the article; its edges are then moved to where the article ends on the page, so that lists of
+links, tables and short closing paragraphs stay: to the ends of the marked article, or without
+a mark over the blocks beside the stretch in the same part of the page.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Container, Iterator
+from itertools import accumulate
 from math import log
 from typing import NamedTuple
 
@@ -31,6 +37,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("aside button dialog footer form head iframe menu nav noscript object option select svg template textarea title".split())
 MAIN = frozenset(["article", "main"])
+# Parts of a page that may hold an article beside other things; all other blocks are pieces of a text.
+BOXES = frozenset("article body center div html main section".split())
 # Names in a class, id or role that say a part is not the article: one of these words, alone or with words for its place or form.
 # Names such as has-sidebar or search-enabled describe a part that holds more.
 _OTHER = (
@@ -45,6 +53,7 @@ _AFTER = (
 OTHER_PARTS = re.compile(rf"(?<!\S)(?:{_BEFORE}[_-]+)*{_OTHER}(?:[_-]+(?:{_OTHER}|{_AFTER}))*(?!\S)", re.I)
 # Elements that end where the next one of their kind begins.
 SIBLINGS = {n: group for group in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("tbody", "thead", "tfoot")) for n in group}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 # Elements whose inside cannot close what stands around them.
 WALLS = frozenset("button caption object table td template th".split())
@@ -57,13 +66,18 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 
 class Part(NamedTuple):
-    """A tag (``text`` is None) or a run of text with the block it stands in."""
+    """A tag (``text`` is None) or a run of text with the block it stands in.
+
+    ``at`` is its place on the page and ``end`` the place after it, for a start tag after its whole element.
+    """
 
     kind: str
     text: str | None
     block: int
     hidden: bool
     main: bool
+    at: int
+    end: int
 
 
 def element_ends(tokens: list[re.Match[str]]) -> list[int]:
@@ -120,7 +134,7 @@ def parts(page: str) -> Iterator[Part]:
     for k, m in enumerate(tokens):
         text, name, hidden = m[5], (m[3] or "").lower(), k < hidden_to
         if text:
-            yield Part("a" if link else kind, text, block, hidden, in_main > 0)
+            yield Part("a" if link else kind, text, block, hidden, in_main > 0, k, k + 1)
         elif name:
             closes = bool(m[2])
             if name in BLOCKS:
@@ -138,7 +152,7 @@ def parts(page: str) -> Iterator[Part]:
                 around = name not in HIDDEN or name == "form"  # may stand around the whole page
                 if not (around and marked and k < marked[0] and marked[-1] < ends[k]):
                     hidden, hidden_to = True, ends[k]
-            yield Part(name, None, block, hidden, in_main > 0)
+            yield Part(name, None, block, hidden, in_main > 0, k, k + 1 if closes or name in VOID else ends[k])
 
 
 def is_other_part(attributes: str) -> bool:
@@ -189,18 +203,110 @@ def learn_weights(pages: DataFrame, rows: int = LABELLED_PAGES) -> Weights:
     return weights(Counter({(r["what"], r["kind"], r["main"]): r["n"] for r in found.collect()}))
 
 
-def main_text(page: str | None, weights: Weights) -> str:
-    """The article's blocks, joined by empty lines; an empty text if the page has none."""
-    found = list(parts(page or ""))
+def best_stretch(found: list[Part], weights: Weights) -> tuple[int, int]:
+    """First and last part of the stretch with the largest sum; the last comes before the first if no words count.
+
+    On a page that marks its article only marked words count.
+    """
+    marked = any(p.main and not p.hidden and p.text and not p.text.isspace() for p in found)
     best, first, last, total, start = 0.0, 0, -1, 0.0, 0
     for k, p in enumerate(found):
         if p.hidden:
             continue
         if total <= 0:
             total, start = 0.0, k
-        total += weights.tags.get(p.kind, -1.0) if p.text is None else weights.words.get(p.kind, 1.0) * len(p.text.split())
+        if p.text is None:
+            total += weights.tags.get(p.kind, -1.0)
+        elif p.main or not marked:
+            total += weights.words.get(p.kind, 1.0) * len(p.text.split())
         if total > best:
             best, first, last = total, start, k
+    return first, last
+
+
+class Piece(NamedTuple):
+    """A child of a part of the page: its first and last part, and whether it has words, mostly links, or is a box."""
+
+    first: int
+    last: int
+    words: bool
+    links: bool
+    box: bool
+
+
+class Layout:
+    """The parts of a page as nested elements."""
+
+    def __init__(self, found: list[Part]):
+        self.found = found
+        self.places = [p.at for p in found]
+        words = [len(p.text.split()) if p.text and not p.hidden else 0 for p in found]
+        self.words = list(accumulate(words, initial=0))
+        self.links = list(accumulate((n if p.kind == "a" else 0 for n, p in zip(words, found, strict=True)), initial=0))
+
+    def around(self, part: int) -> list[int]:
+        """The block elements that hold a part, the innermost first."""
+        at = self.found[part].at
+        return [k for k in range(part, -1, -1) if self.found[k].end > at and self.found[k].text is None and self.found[k].kind in BLOCKS]
+
+    def pieces(self, start: int, end: int) -> Iterator[Piece]:
+        """The children that begin at part ``start`` or later and before place ``end``."""
+        while start < len(self.found) and self.found[start].at < end:
+            after = bisect_left(self.places, self.found[start].end)
+            words, links = (n[after] - n[start] for n in (self.words, self.links))
+            yield Piece(start, after - 1, words > 0, 2 * links > words, self.found[start].text is None and self.found[start].kind in BOXES)
+            start = after
+
+    def with_headings(self, first: int, boxes: list[int], common: int) -> int:
+        """``first`` moved back over headings and paragraphs, up to a menu or another part of the page.
+
+        Outside ``common``, the part that holds the whole stretch, only headings belong to it.
+        """
+        for k in boxes:
+            for piece in reversed(list(self.pieces(k + 1, self.found[first].at))):
+                if piece.words and piece.last < first and (piece.links or piece.box or k < common and self.found[piece.first].kind not in HEADINGS):
+                    return first
+                if piece.words and not piece.box:
+                    first = piece.first
+        return first
+
+    def with_endings(self, last: int, around: list[int]) -> int:
+        """``last`` moved on to the end of its list or table and over what follows in the same part of the page.
+
+        Directly in the page's body only text goes on with an article: links count there if more text follows them.
+        """
+        for k in around:
+            box, page = k < 0 or self.found[k].kind in BOXES, k < 0 or self.found[k].kind in ("body", "html")
+            for piece in self.pieces(last + 1, self.found[k].end if k >= 0 else self.found[-1].end):
+                if box and piece.box and piece.words and (page or piece.links):
+                    break
+                if piece.words and not (page and piece.links):
+                    last = piece.last
+        return last
+
+
+def whole_article(found: list[Part], first: int, last: int) -> tuple[int, int]:
+    """The stretch from ``first`` to ``last`` with its edges moved to those of the article it lies in."""
+    if any(p.main for p in found[first : last + 1]):
+        while first and found[first].main and found[first - 1].main:
+            first -= 1
+        while last + 1 < len(found) and found[last].main and found[last + 1].main:
+            last += 1
+        return first, last
+    layout = Layout(found)
+    before, after = layout.around(first), layout.around(last)
+    common = max((k for k in set(before) & set(after) if found[k].kind in BOXES), default=-1)
+    boxes = [k for k in before if found[k].kind in BOXES]
+    within = [k for k in after if k >= common]
+    return layout.with_headings(first, [*boxes, -1], common), layout.with_endings(last, within if common >= 0 else [*within, -1])
+
+
+def main_text(page: str | None, weights: Weights) -> str:
+    """The article's blocks, joined by empty lines; an empty text if the page has none."""
+    found = list(parts(page or ""))
+    first, last = best_stretch(found, weights)
+    if first <= last:
+        first, last = whole_article(found, first, last)
     blocks: dict[int, list[str]] = {}
     for p in found[first : last + 1]:
         if not p.hidden and (p.text is not None or p.kind == "br"):
