@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from wayfare.llm import extraction, neighbours, warc
@@ -133,3 +134,29 @@ def test_search_finds_most_neighbours_on_a_larger_table(spark):
         distance = ((points - points[q]) ** 2).sum(1)
         hits += len(set(np.argsort(distance)[1:11]) & set(mine["vec_id"]))
     assert hits >= 0.9 * len(found)
+
+
+def test_searches_visit_a_smaller_share_of_a_larger_table(spark):
+    points = np.random.default_rng(2).normal(size=(30_000, 8))
+
+    def visited(some: np.ndarray) -> int:
+        index = neighbours.MultiIndex(some[:3000], int((len(some) / neighbours.VECTORS_PER_CELL) ** 0.5))
+        i, j = index.cells(some)
+        np.add.at(index.sizes, (i, j), 1)
+        listed = spark.createDataFrame(pd.DataFrame({"embedding": some.tolist(), "i": i, "j": j}), "embedding array<double>, i int, j int")
+        return neighbours.vectors_to_visit(index, listed, some[:100], 10, 0.96)
+
+    few, many = visited(points[:6000]), visited(points)
+    assert 10 < few < 6000 and many < 5 * few
+
+
+def test_many_queries_near_one_point_are_searched_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    monkeypatch.setattr(neighbours, "LEAST_VISITED", 50)
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(size=(600, 4)) * 0.01 + 5, rng.normal(size=(1200, 4))])
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(spark, vectors, vectors.where("vec_id % 3 = 0"), 5).toPandas()
+    assert found.groupby("query_id")["rank"].apply(list).map(lambda r: r == [1, 2, 3, 4, 5]).all() and found["query_id"].nunique() == 600
+    hits = sum(len(set(np.argsort(((points - points[q]) ** 2).sum(1), kind="stable")[1:6]) & set(mine["vec_id"])) for q, mine in found.groupby("query_id"))
+    assert hits >= 0.9 * len(found)

@@ -3,9 +3,13 @@
 Each vector is cut in two halves, and each half is assigned to its nearest
 centroid, so few centroids make many cells.  A search walks through pairs of
 centroids by growing summed distance and compares the vectors of the cells it
-meets with the original query.  How much it has to visit depends on the data; a
-sample of the vectors, searched exactly, tells the share that finds the wanted
-part of the true neighbours.
+meets with the original query.  How much it has to visit depends on the data: a
+fixed number of vectors is searched exactly through the whole table, which tells how many
+vectors must be compared to find the wanted part of the true neighbours.  In a
+larger table neighbours are nearer, so a search visits a smaller share of it.
+
+Queries that lie close together are searched as one block, and a vector is sent only to
+blocks that visit its cell.
 """
 
 from __future__ import annotations
@@ -21,9 +25,10 @@ from pyspark.sql.window import Window
 
 from wayfare.llm.tables import staged
 
-SAMPLE = 20_000  # vectors that the centroids and the visited share are fitted on
+SAMPLE = 20_000  # vectors that the centroids are fitted on
+TRIED = 200  # vectors searched exactly to see how far a search must go
 VECTORS_PER_CELL = 50
-MOST_CENTROIDS = 256  # per half
+MOST_CENTROIDS = 1024  # per half
 LEAST_VISITED = 2000  # vectors compared with each query, where there are so many
 BLOCK = 4096  # vectors, and queries, that are compared in one group
 
@@ -51,14 +56,14 @@ def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 
 class MultiIndex:
-    """Centroids of both halves, the number of vectors per cell and the share to visit."""
+    """Centroids of both halves, the number of vectors per cell and how many of them a search compares."""
 
-    def __init__(self, sample: np.ndarray, centroids: int, k: int, recall: float):
+    def __init__(self, sample: np.ndarray, centroids: int):
         self.half = max(1, sample.shape[1] // 2)
         parts = sample[:, : self.half], sample[:, self.half :]
         self.centres = [_centroids(p, min(centroids, len(sample))) for p in parts]
-        self.share = self._share_to_visit(sample, k, recall)
         self.sizes = np.zeros((len(self.centres[0]), len(self.centres[1])), np.int64)
+        self.visited = 0
 
     def cells(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _nearest(vectors[:, : self.half], self.centres[0]), _nearest(vectors[:, self.half :], self.centres[1])
@@ -66,23 +71,22 @@ class MultiIndex:
     def _centre_distances(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _distances(queries[:, : self.half], self.centres[0]), _distances(queries[:, self.half :], self.centres[1])
 
-    def _share_to_visit(self, sample: np.ndarray, k: int, recall: float) -> float:
-        queries = sample[:: max(1, len(sample) // 200)]
-        true = np.argsort(_distances(queries, sample), 1)[:, 1 : k + 1]
-        if not true.size:
-            return 1.0
-        a, b = self._centre_distances(queries)
-        i, j = self.cells(sample)
-        visited_at = np.argsort(np.argsort(a[:, i] + b[:, j], 1, kind="stable"), 1)
-        return float(np.quantile(np.take_along_axis(visited_at, true, 1), recall) + 1) / len(sample)
-
-    def visit(self, query: np.ndarray, least: int) -> dict[int, list[int]]:
-        """Cells by growing summed distance until ``least`` vectors are covered, as second halves by first half."""
+    def covered(self, query: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """For each cell (i, j) how many vectors a search has met once it has visited that cell."""
+        a, b = (d[0] for d in self._centre_distances(query[None]))
+        ends = a[i] + b[j]
+        filled = np.nonzero(self.sizes)
+        reached = a[filled[0]] + b[filled[1]]
+        order = np.argsort(reached)
+        met = np.concatenate([[0], np.cumsum(self.sizes[filled][order])])
+        return met[np.searchsorted(reached[order], ends, "right")]
+
+    def visit(self, query: np.ndarray) -> dict[int, list[int]]:
+        """Cells by growing summed distance until enough vectors are covered, as second halves by first half."""
         a, b = (d[0] for d in self._centre_distances(query[None]))
         i_order, j_order = np.argsort(a), np.argsort(b)
         heap, found, covered = [(a[i_order[0]] + b[j_order[0]], 0, 0)], {}, 0
-        need = min(self.sizes.sum(), max(least, self.share * self.sizes.sum()))
-        while heap and covered < need:
+        while heap and covered < self.visited:
             _, x, y = heapq.heappop(heap)
             i, j = int(i_order[x]), int(j_order[y])
             if n := self.sizes[i, j]:
@@ -107,8 +111,8 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
 
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``; ``score`` is the Euclidean
     distance, ties go to the smaller vec_id.  Rows without a usable vector take no part; with fewer than
-    ``k`` others, all are returned.  Only vectors of the same length have a distance, so each length has an index of its own.  Equal vectors are indexed once, with the k+1 smallest ids, as no
-    result can hold more of them.
+    ``k`` others, all are returned.  Only vectors of the same length have a distance, so each length has an index of its own.
+    Equal vectors are indexed once, with the k+1 smallest ids, as no result can hold more of them.
     """
     usable, wanted = usable_vectors(vectors), usable_vectors(queries)
     length = F.size("embedding")
@@ -119,6 +123,34 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
     return found
 
 
+def vectors_to_visit(index: MultiIndex, listed: DataFrame, tried: np.ndarray, k: int, recall: float) -> int:
+    """How many vectors a search must compare to find the share ``recall`` of the true ``k`` nearest.
+
+    The ``tried`` vectors are searched through all of ``listed`` (``embedding, i, j``); each task passes on its nearest few.
+    """
+
+    def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            near = _distances(tried, np.stack(batch["embedding"]))
+            picks = np.argpartition(near, min(k, len(batch) - 1), 1)[:, : k + 1]
+            rows, columns = np.repeat(np.arange(len(tried)), picks.shape[1]), picks.ravel()
+            found = pd.DataFrame({"tried": rows, "distance": near[rows, columns], "i": batch["i"].to_numpy()[columns], "j": batch["j"].to_numpy()[columns]})
+            best = pd.concat([best, found]).sort_values("distance").groupby("tried").head(k + 1)
+        if best is not None:
+            yield best
+
+    first = F.row_number().over(Window.partitionBy("tried").orderBy("distance"))
+    found = listed.select("embedding", "i", "j").mapInPandas(closest, "tried int, distance double, i int, j int").withColumn("place", first)
+    cells: dict[int, list[tuple[int, int]]] = {}
+    for r in found.where((F.col("place") > 1) & (F.col("place") <= k + 1)).collect():  # the first is the vector itself
+        cells.setdefault(r["tried"], []).append((r["i"], r["j"]))
+    met = [index.covered(tried[t], *np.array(c).T) for t, c in cells.items()]
+    return int(np.quantile(np.concatenate(met), recall, method="higher")) if met else 0
+
+
 def nearest_of_length(spark: SparkSession, usable: DataFrame, wanted: DataFrame, k: int, recall: float) -> DataFrame:
     """The result of :func:`nearest` for usable vectors that all have the same length."""
     copies = Window.partitionBy("embedding").orderBy("vec_id")
@@ -128,7 +160,7 @@ def nearest_of_length(spark: SparkSession, usable: DataFrame, wanted: DataFrame,
     ))
     total = distinct.count()
     sample = np.array([r[0] for r in distinct.orderBy(F.xxhash64("embedding")).limit(SAMPLE).select("embedding").collect()])
-    index = MultiIndex(sample, min(MOST_CENTROIDS, max(1, int((total / VECTORS_PER_CELL) ** 0.5))), k, recall)
+    index = MultiIndex(sample, min(MOST_CENTROIDS, max(1, int((total / VECTORS_PER_CELL) ** 0.5))))
 
     @F.pandas_udf("i int, j int")
     def cell(embedding: pd.Series) -> pd.DataFrame:
@@ -136,19 +168,25 @@ def nearest_of_length(spark: SparkSession, usable: DataFrame, wanted: DataFrame,
         return pd.DataFrame({"i": i, "j": j})
 
     listed = staged(spark, distinct.withColumn("cell", cell("embedding")).select("ids", "embedding", "cell.*"))
-    for row in listed.groupBy("i", "j").count().collect():
-        index.sizes[row["i"], row["j"]] = row["count"]
-    query_blocks = -(-wanted.count() // BLOCK) or 1
+    for row in listed.groupBy("i", "j").count().groupBy("i").agg(F.collect_list("j").alias("j"), F.collect_list("count").alias("n")).collect():
+        index.sizes[row["i"], row["j"]] = row["n"]
+    index.visited = max(LEAST_VISITED, k + 1)
+    if total > index.visited:
+        index.visited = max(index.visited, vectors_to_visit(index, listed, sample[:TRIED], k, recall))
     vector_blocks = [int(-(-n // BLOCK)) for n in index.sizes.sum(1)]
 
+    # Queries are searched in blocks of neighbours: those near one centroid, in several blocks if they are many.
+    placed = staged(spark, wanted.withColumn("region", cell("embedding")["i"]))
+    blocks = {r["region"]: -(-r["count"] // BLOCK) for r in placed.groupBy("region").count().collect()}
+
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (q % query_blocks, i, block, q, v, js)
-                for q, v in zip(batch["vec_id"], batch["embedding"], strict=True)
-                for i, js in index.visit(v, max(LEAST_VISITED, k + 1)).items() for block in range(vector_blocks[i])
+                (region, q % blocks[region], i, block, q, v, js)
+                for q, v, region in zip(batch["vec_id"], batch["embedding"], batch["region"], strict=True)
+                for i, js in index.visit(v).items() for block in range(vector_blocks[i])
             ]
-            yield pd.DataFrame(rows, columns=["query_block", "i", "block", "query_id", "query", "js"])
+            yield pd.DataFrame(rows, columns=["region", "part", "i", "block", "query_id", "query", "js"])
 
     def compare(query: pd.DataFrame, vector: pd.DataFrame) -> pd.DataFrame:
         parts = []
@@ -170,11 +208,11 @@ def nearest_of_length(spark: SparkSession, usable: DataFrame, wanted: DataFrame,
                     parts += [(q, x, s) for s, x in found]
         return pd.DataFrame(parts, columns=["query_id", "vec_id", "score"])
 
-    keys = ["query_block", "i", "block"]
-    asked = wanted.mapInPandas(visits, "query_block long, i int, block int, query_id long, query array<double>, js array<int>")
+    asked = staged(spark, placed.mapInPandas(visits, "region int, part long, i int, block int, query_id long, query array<double>, js array<int>"))
     sizes = F.array(*[F.lit(n) for n in vector_blocks])
-    held = listed.withColumn("block", F.pmod(F.xxhash64("embedding"), F.greatest(F.lit(1), F.get(sizes, F.col("i")))).cast("int"))
-    held = held.withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
-    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(compare, "query_id long, vec_id long, score double")
+    blocked = listed.withColumn("block", F.pmod(F.xxhash64("embedding"), F.greatest(F.lit(1), F.get(sizes, F.col("i")))).cast("int"))
+    wanted_by = asked.select(F.col("region").alias("by_region"), F.col("part").alias("by_part"), "i", "block", F.explode("js").alias("j")).distinct()
+    held = blocked.join(wanted_by, ["i", "j", "block"]).groupBy("by_region", "by_part", "i", "block")
+    found = asked.groupBy("region", "part", "i", "block").cogroup(held).applyInPandas(compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
