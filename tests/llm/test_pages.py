@@ -160,3 +160,10 @@ def test_many_queries_near_one_point_are_searched_in_several_blocks(spark, monke
     assert found.groupby("query_id")["rank"].apply(list).map(lambda r: r == [1, 2, 3, 4, 5]).all() and found["query_id"].nunique() == 600
     hits = sum(len(set(np.argsort(((points - points[q]) ** 2).sum(1), kind="stable")[1:6]) & set(mine["vec_id"])) for q, mine in found.groupby("query_id"))
     assert hits >= 0.9 * len(found)
+
+
+def test_query_blocks_are_no_more_than_the_queries_need():
+    centres = np.random.default_rng(4).normal(size=(40, 3))
+    assert set(neighbours.query_blocks(centres, dict.fromkeys(range(40), 10)).values()) == {range(1)}
+    blocks = neighbours.query_blocks(centres, {i: neighbours.BLOCK * (5 if i == 7 else 1) // 2 for i in range(40)})
+    assert len(blocks[7]) == 3 and max(b[-1] for b in blocks.values()) <= 23

@@ -123,6 +123,20 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
     return found
 
 
+def query_blocks(centres: np.ndarray, queries: dict[int, int]) -> dict[int, range]:
+    """Numbers of the blocks that hold the queries near each centroid, of which ``queries`` has the count.
+
+    Centroids are taken in order along their longest axis, so a block of about ``BLOCK`` queries covers neighbours.
+    """
+    middle = centres - centres.mean(0)
+    along = middle @ np.linalg.svd(middle, full_matrices=False)[2][0]
+    blocks, before = {}, 0
+    for i in sorted(queries, key=lambda i: (along[i], i)):
+        blocks[i] = range(before // BLOCK, before // BLOCK + -(-queries[i] // BLOCK))
+        before += queries[i]
+    return blocks
+
+
 def vectors_to_visit(index: MultiIndex, listed: DataFrame, tried: np.ndarray, k: int, recall: float) -> int:
     """How many vectors a search must compare to find the share ``recall`` of the true ``k`` nearest.
 
@@ -175,18 +189,17 @@ def nearest_of_length(spark: SparkSession, usable: DataFrame, wanted: DataFrame,
         index.visited = max(index.visited, vectors_to_visit(index, listed, sample[:TRIED], k, recall))
     vector_blocks = [int(-(-n // BLOCK)) for n in index.sizes.sum(1)]
 
-    # Queries are searched in blocks of neighbours: those near one centroid, in several blocks if they are many.
     placed = staged(spark, wanted.withColumn("region", cell("embedding")["i"]))
-    blocks = {r["region"]: -(-r["count"] // BLOCK) for r in placed.groupBy("region").count().collect()}
+    blocks = query_blocks(index.centres[0], {r["region"]: r["count"] for r in placed.groupBy("region").count().collect()})
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (region, q % blocks[region], i, block, q, v, js)
+                (blocks[region][q % len(blocks[region])], i, block, q, v, js)
                 for q, v, region in zip(batch["vec_id"], batch["embedding"], batch["region"], strict=True)
                 for i, js in index.visit(v).items() for block in range(vector_blocks[i])
             ]
-            yield pd.DataFrame(rows, columns=["region", "part", "i", "block", "query_id", "query", "js"])
+            yield pd.DataFrame(rows, columns=["query_block", "i", "block", "query_id", "query", "js"])
 
     def compare(query: pd.DataFrame, vector: pd.DataFrame) -> pd.DataFrame:
         parts = []
@@ -208,11 +221,11 @@ def nearest_of_length(spark: SparkSession, usable: DataFrame, wanted: DataFrame,
                     parts += [(q, x, s) for s, x in found]
         return pd.DataFrame(parts, columns=["query_id", "vec_id", "score"])
 
-    asked = staged(spark, placed.mapInPandas(visits, "region int, part long, i int, block int, query_id long, query array<double>, js array<int>"))
+    asked = staged(spark, placed.mapInPandas(visits, "query_block long, i int, block int, query_id long, query array<double>, js array<int>"))
     sizes = F.array(*[F.lit(n) for n in vector_blocks])
     blocked = listed.withColumn("block", F.pmod(F.xxhash64("embedding"), F.greatest(F.lit(1), F.get(sizes, F.col("i")))).cast("int"))
-    wanted_by = asked.select(F.col("region").alias("by_region"), F.col("part").alias("by_part"), "i", "block", F.explode("js").alias("j")).distinct()
-    held = blocked.join(wanted_by, ["i", "j", "block"]).groupBy("by_region", "by_part", "i", "block")
-    found = asked.groupBy("region", "part", "i", "block").cogroup(held).applyInPandas(compare, "query_id long, vec_id long, score double")
+    cells = asked.select(F.col("query_block").alias("wanted_by"), "i", "block", F.explode("js").alias("j")).distinct()
+    held = blocked.join(cells, ["i", "j", "block"]).groupBy("wanted_by", "i", "block")
+    found = asked.groupBy("query_block", "i", "block").cogroup(held).applyInPandas(compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
