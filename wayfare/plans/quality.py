@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.operators.current import salted_delivery_rank
+from wayfare.operators.dependencies import keys_and_dependencies
 from wayfare.operators.quality import (
     counts_long,
     int_range_violations,
@@ -242,3 +243,18 @@ def reconcile_arrival_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def rejected_arrivals(raw: DataFrame, codes: CodeBook) -> DataFrame:
     """Raw arrival rows the load rejects, all columns unchanged plus ``reason``."""
     return arrival_outcomes(raw, codes).where(F.col("outcome") != "loaded").withColumnRenamed("outcome", "reason")
+
+
+# How many columns a rule may name, per raw table: the work grows with the number of column sets.
+RULE_COLUMNS = {"arrival_records": 1, "city_demographics": 3, "airport_listing": 2, "city_temperatures": 3}
+
+
+def raw_table_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys and dependencies that each raw table shows, with the number of rows that break them.
+
+    They tell which keys a load can rely on, and a rule with few exceptions points to wrong rows.
+    """
+    src = RawSources(spark, source_dir)
+    return union_all(
+        keys_and_dependencies(src.table(t), most).select(F.lit(t).alias("table"), "*") for t, most in RULE_COLUMNS.items()
+    )
