@@ -13,6 +13,7 @@ from wayfare.plans.warehouse import (
     ValidationError,
     Warehouse,
     empty_tables,
+    load_airports,
     load_arrivals,
     refresh_warehouse,
     replace_from_query,
@@ -58,6 +59,31 @@ def test_two_jobs_at_once_leave_no_orphans(spark, src, fresh_dir, monkeypatch):
     assert now.tables["immigration"] == before.tables["immigration"] and now.tables["i94port"] != before.tables["i94port"]
 
 
+@pytest.fixture()
+def reload_before_switch(spark, src, fresh_dir, monkeypatch):
+    """Once called, another job reloads the airfields just before the next switch."""
+    files = type(Warehouse(spark, fresh_dir).files)
+    switch, others = files.switch, []
+
+    def interrupted(self, *args):
+        if others:
+            others.pop()()
+        return switch(self, *args)
+
+    monkeypatch.setattr(files, "switch", interrupted)
+    return lambda: others.append(lambda: load_airports(spark, src, fresh_dir))
+
+
+def test_tables_reloaded_meanwhile_are_dropped_too(spark, src, fresh_dir, reload_before_switch):
+    wh = Warehouse(spark, fresh_dir)
+    load_airports(spark, src, fresh_dir)
+    everything = wh.rows("airport_codes")
+    replace_from_query(wh, "airport_codes", "SELECT * FROM airport_codes LIMIT 3")
+    reload_before_switch()
+    assert [tuple(r) for r in drop_stored_tables(wh).collect()] == [("airport_codes", everything)]
+    assert not wh.exists("airport_codes")
+
+
 def test_a_load_during_a_truncation_fails(spark, src, fresh_dir):
     refresh_warehouse(spark, src, fresh_dir)
     wh = Warehouse(spark, fresh_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.operators.quality import union_all
-from wayfare.operators.versions import Parts
+from wayfare.operators.versions import ConcurrentChange, Parts
 from wayfare.plans import loads
 from wayfare.plans.loads import CodeBook
 from wayfare.plans.warehouse import (
@@ -89,7 +89,16 @@ def drop_stored_tables(wh: Warehouse) -> DataFrame:
 
     All go in one step, so no reader finds half of them.  Files written by this application are deleted;
     those of earlier ones are no longer part of any table, and are left to the owner of the folder.
+    If another job changes a table meanwhile, its new rows are counted and dropped instead.
     """
+    while True:
+        try:
+            return _drop_once(wh)
+        except ConcurrentChange:
+            continue  # another job has finished, so this can't go on without progress
+
+
+def _drop_once(wh: Warehouse) -> DataFrame:
     names = [*REFRESH_ORDER, *(f"staging_{t}" for t in REFRESH_ORDER)]
     before = wh.files.current()
     dropped = {t: before.tables[t] for t in names if t in before.tables}
