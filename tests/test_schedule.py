@@ -74,6 +74,16 @@ def reload_before_switch(spark, src, fresh_dir, monkeypatch):
     return lambda: others.append(lambda: load_airports(spark, src, fresh_dir))
 
 
+def test_a_query_runs_again_if_its_table_was_reloaded(spark, src, fresh_dir, reload_before_switch):
+    wh = Warehouse(spark, fresh_dir)
+    load_airports(spark, src, fresh_dir)
+    everything = wh.rows("airport_codes")
+    replace_from_query(wh, "airport_codes", "SELECT * FROM airport_codes LIMIT 3")
+    reload_before_switch()
+    report = replace_from_query(wh, "airport_codes", "SELECT * FROM airport_codes WHERE ident IS NOT NULL")
+    assert tuple(report.first()) == ("airport_codes", everything, everything) and wh.rows("airport_codes") == everything > 3
+
+
 def test_tables_reloaded_meanwhile_are_dropped_too(spark, src, fresh_dir, reload_before_switch):
     wh = Warehouse(spark, fresh_dir)
     load_airports(spark, src, fresh_dir)
