@@ -10,9 +10,13 @@ input partition are dropped map-side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfare.operators.joins import bounded_broadcast
+
 DELIVERY_ORDER = ("received_at", "extract_file")
 
 
@@ -27,6 +31,60 @@ def latest_per_key(df: DataFrame, key: str = "cicid", order: tuple[str, ...] = D
     return df.withColumn("_rank", delivery_rank(key, order)).where(F.col("_rank") == 1).drop("_rank")
 
 
+# Rows of one key that a single task may get before their number is cut down ahead of the shuffle.
+MANY_ROWS = 10_000
+# Rows of one partition of a table that are sorted and written together.
+ROWS_PER_FILE = 500_000
+
+
+def _cut_down(df: DataFrame, key: str, frequent: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``df`` with ``cut`` applied to the rows of ``frequent`` keys, of which there is at most one in MANY_ROWS rows."""
+    if frequent.isEmpty():
+        return df
+    keyed, frequent = df.withColumn("_key", F.xxhash64(key)), F.broadcast(frequent.select("_key"))
+    rest, many = (keyed.join(frequent, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
+    return rest.unionByName(cut(many))
+
+
+def distinct_within(df: DataFrame, key: str = "cicid") -> DataFrame:
+    """``df.distinct()`` with a column ``_key``, by which the rows are together.
+
+    Hardly any rows are copies, so they are compared after the shuffle, in parts of even size; only copies of keys with
+    very many rows are dropped ahead of it.
+    """
+    from wayfare.operators.merge import materialize
+
+    hashed = F.xxhash64(key).alias("_key")
+    frequent = materialize(df.sparkSession, df.groupBy(hashed).agg(F.count("*").alias("n")).where(F.col("n") >= MANY_ROWS))
+    rows = _cut_down(df, key, frequent, lambda many: many.distinct())
+    return rows.withColumn("_key", hashed).repartition("_key").distinct()
+
+
+def latest_within(df: DataFrame, groups: tuple[str, ...], key: str = "cicid", order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
+    """The rows of :func:`latest_per_key`, already together by ``groups``, ready for a table partitioned by them.
+
+    Whole rows are moved once and sorted only after that.  Few keys have rows in several groups; for these a short row
+    goes to each group that doesn't hold the latest one, and wins there.
+    """
+    from wayfare.operators.merge import materialize
+
+    hashed, group = F.xxhash64(key).alias("_key"), F.xxhash64(*groups)
+    keys = df.groupBy(hashed).agg(F.count("*").alias("n"), (F.min(group) != F.max(group)).alias("moved"))
+    special = materialize(df.sparkSession, keys.where((F.col("n") >= MANY_ROWS) | F.col("moved")))
+    df = _cut_down(df, key, special.where(F.col("n") >= MANY_ROWS), lambda rows: latest_per_key(rows, key, order))
+    short = df.select(hashed, key, *order, *groups).join(bounded_broadcast(special.where("moved").select("_key")), "_key", "left_semi")
+    newest = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in (*order, *groups)])
+    elsewhere = short.withColumn("_newest", F.first(F.struct(*groups)).over(newest)).where(~F.col("_newest").eqNullSafe(F.struct(*groups)))
+    both = df.withColumn("_elsewhere", F.lit(0)).unionByName(
+        elsewhere.select(key, *groups, F.lit(1).alias("_elsewhere")).distinct(), allowMissingColumns=True
+    )
+    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    share = F.pmod(F.xxhash64(key), F.lit(largest // ROWS_PER_FILE + 1))
+    dealt = both.withColumns({"_group": group, "_share": share}).repartition("_group", "_share")
+    first = Window.partitionBy("_group", "_share", *groups, key).orderBy(*[F.col(c).desc_nulls_last() for c in ("_elsewhere", *order)])
+    return dealt.withColumn("_rank", F.row_number().over(first)).where("_rank = 1 AND _elsewhere = 0").select(*df.columns)
+
+
 def salted_delivery_rank(
     df: DataFrame, key: str = "cicid", order: tuple[str, ...] = DELIVERY_ORDER, buckets: int = 64, seed: int = 1960
 ) -> DataFrame:

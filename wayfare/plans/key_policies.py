@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from wayfare.contracts import IMMIGRATION
 from wayfare.functions import round_int
-from wayfare.operators.current import latest_per_key
 from wayfare.operators.quality import counts_long
-from wayfare.plans.loads import INT_COLUMNS, CodeBook, typed_arrivals
+from wayfare.plans.loads import INT_COLUMNS, CodeBook, latest_by_month, typed_arrivals
 from wayfare.plans.warehouse import LIST_OF_TABLE, ValidationError, Warehouse, missing_code_tables, number_violations, validate, violations
 from wayfare.sources.raw import RawSources
 
@@ -106,9 +105,9 @@ def load_arrivals_by_key_policy(
     wh, src = Warehouse.at(spark, warehouse), RawSources(spark, source_dir)
     codes = CodeBook(src.labels)
     policies = complete_policies(policies, codes)
-    rows = apply_policies(typed_arrivals(latest_per_key(src.arrivals), marked=True), codes, policies)
+    rows = apply_policies(typed_arrivals(latest_by_month(src.arrivals), marked=True), codes, policies)
     staged = {
-        IMMIGRATION.name: wh.stage(IMMIGRATION.name, rows),
+        IMMIGRATION.name: wh.stage(IMMIGRATION.name, rows, together=True),
         REPORT: wh.files.write(REPORT, key_report(src.arrivals, codes, policies).coalesce(1)),
     }
     facts = wh.candidate(IMMIGRATION.name, staged[IMMIGRATION.name])
