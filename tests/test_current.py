@@ -7,6 +7,9 @@ import random
 import pytest
 
 from wayfare.operators import current
+from wayfare.operators.versions import VersionedFolder
+from wayfare.streaming import extracts as streams
+from tests.inputs import arrival, write_source
 
 
 @pytest.fixture()
@@ -42,3 +45,13 @@ def test_distinct_rows_within_a_key(deliveries, monkeypatch, many):
     got = current.distinct_within(deliveries)
     assert sorted(map(str, got.drop("_key").collect())) == sorted(map(str, deliveries.distinct().collect()))
     assert shuffles(got) == 1
+
+
+def test_a_backlog_is_merged_at_once(spark, fresh_dir, monkeypatch):
+    """Each merge rewrites its months, so many waiting files must not cost many merges."""
+    for k in range(20):
+        write_source(spark, f"{fresh_dir}/{k:02d}", arrivals=[arrival(cicid=float(k % 15), extract_file=f"{k:02d}")])
+    merges, merge = [], streams.merge_current_records
+    monkeypatch.setattr(streams, "merge_current_records", lambda *args: merges.append(1) or merge(*args))
+    got = streams.ingest_extracts(VersionedFolder(spark, f"{fresh_dir}/stream"), f"{fresh_dir}/*/arrival_records.parquet")
+    assert got.count() == 15 and len(merges) == 1

@@ -50,7 +50,8 @@ INPUTS_SCHEMA = T.StructType().add("path", "string").add("version", "string")
 # resuming from state written in another layout.
 STATE_LAYOUT = "v2"
 
-# Extract files per micro-batch: a large backlog is drained in bounded batches.
+# Extract files per micro-batch of the rejection monitor, whose state stays small.  A merge rewrites the months
+# of its batch, so merges take all files that wait at once: a backlog then costs one write of the table, not one per batch.
 FILES_PER_BATCH = 16
 
 
@@ -120,7 +121,7 @@ def read_current_records(files: VersionedFolder) -> DataFrame:
     return files.read(files.current().tables.get(CURRENT, {}), CURRENT_SCHEMA).select(*RAW_COLUMNS)
 
 
-def ingest_extracts(files: VersionedFolder, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def ingest_extracts(files: VersionedFolder, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the extract files under ``landing`` into a table of current records."""
     def merge(batch: DataFrame, epoch_id: int) -> None:
         before = files.current()
@@ -147,7 +148,7 @@ def daily_port_counts(current: DataFrame) -> DataFrame:
     )
 
 
-def ingest_daily_port_counts(files: VersionedFolder, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def ingest_daily_port_counts(files: VersionedFolder, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream extracts, keeping current records and arrivals per port and day.
 
     Each batch recounts the months it rewrites from their current records, so
