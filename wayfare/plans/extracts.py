@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.functions import sas_date
+from wayfare.operators.current import distinct_within
 from wayfare.operators.linkage import connected_components
 from wayfare.operators.merge import materialize
 from wayfare.operators.sampling import stratified_sample
@@ -15,7 +16,7 @@ from wayfare.sources.raw import RawSources, read_raw
 
 def dedupe_arrival_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows with exact copies removed; other deliveries of a cicid stay (NULL equals NULL)."""
-    return RawSources(spark, source_dir).arrivals.distinct()
+    return distinct_within(RawSources(spark, source_dir).arrivals).drop("_key")
 
 
 def extract_delivery_lag(spark: SparkSession, source_dir: str, late_days: int = 60) -> DataFrame:
