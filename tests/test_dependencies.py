@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+from wayfare.operators import dependencies
 from wayfare.operators.dependencies import keys_and_dependencies, rows_breaking
 from wayfare.plans.quality import raw_table_rules
 
@@ -53,3 +54,12 @@ def test_raw_tables_show_their_keys(spark, data_root):
     found = {(r["table"], r["kind"], r["columns"], r["determines"]) for r in raw_table_rules(spark, f"{data_root}/sf0.01").collect()}
     assert ("airport_listing", "key", "ident", None) in found
     assert not [r for r in found if r[0] == "city_temperatures" and r[1] == "key" and "," not in r[2]]
+
+
+def test_values_that_occur_once_are_not_compared(spark, monkeypatch):
+    """Of a column with nearly as many values as rows, only the rows of repeated values go into the wide comparison."""
+    compared, compare = [], dependencies._compare
+    monkeypatch.setattr(dependencies, "_compare", lambda rows, names: compared.append(rows.count()) or compare(rows, names))
+    table = spark.range(200).selectExpr("IF(id = 9, 8, id) AS a", "id % 2 AS b")
+    found = [tuple(r) for r in keys_and_dependencies(table, 1).collect()]
+    assert found == [("key", "a", None, 200, 2, "8")] and compared == [200, 2]
