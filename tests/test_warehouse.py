@@ -133,6 +133,33 @@ def test_upsert_counts_changes_and_reruns_to_zero(spark, fresh_dir):
     assert _rows(Warehouse.at(spark, wh).read("immigration"), "cicid") == [(1,), (2,), (4,)]
 
 
+@pytest.mark.parametrize("job", [warehouse.upsert_arrivals])
+def test_incremental_jobs_move_no_whole_rows_to_join_them(spark, fresh_dir, monkeypatch, job):
+    """Tables too large to broadcast by themselves are met by short lists of ids and months."""
+    a, b = "extracts/a.parquet", "extracts/b.parquet"
+    rows = [arrival(cicid=float(k), extract_file=a) for k in range(1, 9)]
+    rows += [arrival(cicid=float(k), extract_file=b, received_at=T0 + dt.timedelta(days=30), gender="M") for k in range(7, 12)]
+    src, wh = write_source(spark, fresh_dir + "/src", arrivals=rows), Warehouse.at(spark, fresh_dir + "/wh")
+    raw = RawSources(spark, src)
+    wh.publish("immigration", loads.arrivals(raw.arrivals.where(F.col("extract_file") == a), CodeBook(raw.labels)))
+    plans, stage = [], Warehouse.stage
+
+    def staged(self, table, df, together=False):
+        if table == "immigration":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(self, table, df, together)
+
+    monkeypatch.setattr(Warehouse, "stage", staged)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job(spark, src, [b], wh.root).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+    full = loads.arrivals(raw.arrivals, CodeBook(raw.labels))
+    assert wh.read("immigration").exceptAll(full).count() == 0 and full.exceptAll(wh.read("immigration")).count() == 0
+
+
 def test_incremental_refresh_clears_a_month_left_empty(spark, fresh_dir):
     jan, feb = "extracts/a_2016_01.parquet", "extracts/a_2016_02.parquet"
     rows = [
