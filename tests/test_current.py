@@ -39,6 +39,13 @@ def test_latest_rows_by_month_equal_the_latest_rows(deliveries, monkeypatch, man
     assert shuffles(got) == 1
 
 
+def test_rows_of_unwanted_groups_only_supersede(deliveries):
+    got = current.latest_within(deliveries, ("month",), wanted=lambda rows: rows.where("month = 1"))
+    kept = ("cicid", "received_at", "extract_file")
+    latest = current.latest_within(deliveries, ("month",)).where("month = 1")
+    assert sorted(map(str, got.select(*kept).collect())) == sorted(map(str, latest.select(*kept).collect()))
+
+
 @pytest.mark.parametrize("many", [10_000, 50])
 def test_distinct_rows_within_a_key(deliveries, monkeypatch, many):
     monkeypatch.setattr(current, "MANY_ROWS", many)

@@ -133,7 +133,7 @@ def test_upsert_counts_changes_and_reruns_to_zero(spark, fresh_dir):
     assert _rows(Warehouse.at(spark, wh).read("immigration"), "cicid") == [(1,), (2,), (4,)]
 
 
-@pytest.mark.parametrize("job", [warehouse.upsert_arrivals])
+@pytest.mark.parametrize("job", [warehouse.upsert_arrivals, warehouse.refresh_new_periods])
 def test_incremental_jobs_move_no_whole_rows_to_join_them(spark, fresh_dir, monkeypatch, job):
     """Tables too large to broadcast by themselves are met by short lists of ids and months."""
     a, b = "extracts/a.parquet", "extracts/b.parquet"

@@ -60,9 +60,14 @@ def distinct_within(df: DataFrame, key: str = "cicid") -> DataFrame:
     return rows.withColumn("_key", hashed).repartition("_key").distinct()
 
 
-def latest_within(df: DataFrame, groups: tuple[str, ...], key: str = "cicid", order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
+def latest_within(
+    df: DataFrame, groups: tuple[str, ...], key: str = "cicid", order: tuple[str, ...] = DELIVERY_ORDER,
+    wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The rows of :func:`latest_per_key`, already together by ``groups``, ready for a table partitioned by them.
 
+    ``wanted`` may keep only the rows of some groups; those of the others still supersede them, but are not moved.
+
     Whole rows are moved once and sorted only after that.  Few keys have rows in several groups; for these a short row
     goes to each group that doesn't hold the latest one, and wins there.
     """
@@ -75,6 +80,7 @@ def latest_within(df: DataFrame, groups: tuple[str, ...], key: str = "cicid", or
     short = df.select(hashed, key, *order, *groups).join(bounded_broadcast(special.where("moved").select("_key")), "_key", "left_semi")
     newest = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in (*order, *groups)])
     elsewhere = short.withColumn("_newest", F.first(F.struct(*groups)).over(newest)).where(~F.col("_newest").eqNullSafe(F.struct(*groups)))
+    df = wanted(df)
     both = df.withColumn("_elsewhere", F.lit(0)).unionByName(
         elsewhere.select(key, *groups, F.lit(1).alias("_elsewhere")).distinct(), allowMissingColumns=True
     )
