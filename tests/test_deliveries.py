@@ -135,3 +135,19 @@ def test_a_planted_shift_is_dated(spark, fresh_dir):
     ).write.parquet(f"{fresh_dir}/city_temperatures.parquet")
     found = {r["city"]: r for r in temperature_series_breaks(spark, fresh_dir).collect()}
     assert found["moved"]["is_break"] and abs(found["moved"]["break_year"] - 1940) <= 1 and not found["steady"]["is_break"]
+
+
+def test_rows_of_a_file_are_not_brought_into_one_task(spark, fresh_dir, monkeypatch):
+    from tests.inputs import arrival, write_source
+    from wayfare.plans import deliveries
+
+    src = write_source(spark, fresh_dir + "/src", arrivals=[arrival(cicid=float(k), extract_file="ab"[k % 2]) for k in range(1, 7)])
+    plans, materialize = [], deliveries.materialize
+    monkeypatch.setattr(deliveries, "materialize", lambda s, df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(s, df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changed = deliveries.update_dashboard_counts(spark, src, warehouse=fresh_dir + "/wh").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [(r["arrivals_before"], r["arrivals_after"]) for r in changed] == [(3, 6)]
+    assert not any("hashpartitioning(extract_file" in p for p in plans[1:])  # the first lists the files

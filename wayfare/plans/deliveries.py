@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfare.operators.joins import bounded_broadcast
 from wayfare.operators.merge import materialize
 from wayfare.plans import loads
 from wayfare.plans.loads import CodeBook
@@ -90,11 +91,11 @@ def update_dashboard_counts(
     stored = wh.files.read(before.tables[COUNTS], schema)
     covered = wh.files.read(before.tables[COUNTED_FILES], FILE_NAMES)
     fresh = materialize(spark, raw.where(is_new).select("extract_file").distinct().join(covered, "extract_file", "left_anti"))
-    touched = materialize(spark, raw.join(fresh, "extract_file", "left_semi").select("cicid").distinct())
+    touched = materialize(spark, raw.join(bounded_broadcast(fresh), "extract_file", "left_semi").select("cicid").distinct())
     records = raw.join(touched, "cicid", "left_semi")
     files = materialize(spark, covered.unionByName(fresh))
-    was = counts_by_group(loads.arrivals(records.join(covered, "extract_file", "left_semi"), codes), -1)
-    now = counts_by_group(loads.arrivals(records.join(files, "extract_file", "left_semi"), codes))
+    was = counts_by_group(loads.arrivals(records.join(bounded_broadcast(covered), "extract_file", "left_semi"), codes), -1)
+    now = counts_by_group(loads.arrivals(records.join(bounded_broadcast(files), "extract_file", "left_semi"), codes))
     parts = stored.withColumn("change", F.lit(0).cast("long")).unionByName(
         was.unionByName(now).select(*GROUPS, F.lit(0).cast("long").alias("arrivals"), F.col("arrivals").alias("change")))
     sums = parts.groupBy(*GROUPS).agg(F.sum("arrivals").alias("arrivals_before"), F.sum("change").alias("change"))
