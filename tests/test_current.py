@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from wayfare.operators import current
 from wayfare.operators.versions import VersionedFolder
@@ -39,6 +40,15 @@ def test_latest_rows_by_month_equal_the_latest_rows(deliveries, monkeypatch, man
     assert shuffles(got) == 1
 
 
+def test_tasks_get_rows_of_even_number_whatever_the_sizes_of_the_groups(spark, monkeypatch):
+    """A task with several times the usual rows would sort them on disk."""
+    monkeypatch.setattr(current, "ROWS_PER_FILE", 1000)
+    rows = spark.range(40_000).selectExpr("id AS cicid", "CAST(SQRT(id) / 15 AS INT) AS month", "0 AS received_at", "'a' AS extract_file")
+    got = current.latest_within(rows, ("month",)).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_distinct("month").alias("months")).collect()
+    assert len(got) == 40 and sum(r["n"] for r in got) == 40_000
+    assert max(r["n"] for r in got) < 1300 and sum(r["months"] for r in got) <= 40 + 14
+
+
 def test_rows_of_unwanted_groups_only_supersede(deliveries):
     got = current.latest_within(deliveries, ("month",), wanted=lambda rows: rows.where("month = 1"))
     kept = ("cicid", "received_at", "extract_file")

@@ -10,9 +10,10 @@ input partition are dropped map-side.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import bounded_broadcast
@@ -33,8 +34,10 @@ def latest_per_key(df: DataFrame, key: str = "cicid", order: tuple[str, ...] = D
 
 # Rows of one key that a single task may get before their number is cut down ahead of the shuffle.
 MANY_ROWS = 10_000
-# Rows of one partition of a table that are sorted and written together.
-ROWS_PER_FILE = 500_000
+# Rows that a task sorts and writes together: at least, and at most.
+ROWS_PER_FILE, MOST_ROWS_PER_FILE = 100_000, 1_000_000
+# Up to this number of parts, Spark deals out rows without holding them in memory first.
+DIRECT_PARTS = 200
 
 
 def _cut_down(df: DataFrame, key: str, frequent: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -60,6 +63,33 @@ def distinct_within(df: DataFrame, key: str = "cicid") -> DataFrame:
     return rows.withColumn("_key", hashed).repartition("_key").distinct()
 
 
+def _places(spark: SparkSession, parts: int) -> DataFrame:
+    """``_part, _place``: for each part a number that :func:`pyspark.sql.functions.hash` deals to a partition of its own."""
+    ids = spark.range(50 * parts)
+    found = ids.groupBy(F.pmod(F.hash("id"), F.lit(parts)).alias("part")).agg(F.min("id").alias("place")).collect()
+    place = {r["part"]: r["place"] for r in found}
+    return spark.createDataFrame([(part, place.get(part, part)) for part in range(parts)], "_part long, _place long")
+
+
+def dealt_evenly(rows: DataFrame, group: Column, key: str, counted: DataFrame) -> DataFrame:
+    """``rows`` in partitions of even size, told apart by a column ``_place``.
+
+    Rows equal in ``group`` and ``key`` are together, and each partition has rows of few groups: all groups lie in a
+    line, as long as they have rows in ``counted``, which is cut into equal parts.  Rows of other groups are left out.
+    """
+    spark, line, total = rows.sparkSession, [], 0
+    for r in counted.groupBy(group.alias("group")).count().collect():  # one per partition of a table
+        line.append((r["group"], total, r["count"]))
+        total += r["count"]
+    size = min(max(total / DIRECT_PARTS, ROWS_PER_FILE), MOST_ROWS_PER_FILE)
+    parts = max(1, math.ceil(total / size))
+    groups = F.broadcast(spark.createDataFrame(line, "_group long, _start long, _rows long"))
+    within = F.pmod(F.xxhash64(key), F.lit(1 << 20)) / (1 << 20)
+    part = F.least(F.floor((F.col("_start") + F.col("_rows") * within) / size), F.lit(parts - 1))
+    placed = rows.withColumn("_group", group).join(groups, "_group").withColumn("_part", part)
+    return placed.join(F.broadcast(_places(spark, parts)), "_part").drop("_part", "_group", "_start", "_rows").repartition(parts, "_place")
+
+
 def latest_within(
     df: DataFrame, groups: tuple[str, ...], key: str = "cicid", order: tuple[str, ...] = DELIVERY_ORDER,
     wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
@@ -84,11 +114,10 @@ def latest_within(
     both = df.withColumn("_elsewhere", F.lit(0)).unionByName(
         elsewhere.select(key, *groups, F.lit(1).alias("_elsewhere")).distinct(), allowMissingColumns=True
     )
-    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    share = F.pmod(F.xxhash64(key), F.lit(largest // ROWS_PER_FILE + 1))
-    dealt = both.withColumns({"_group": group, "_share": share}).repartition("_group", "_share")
-    first = Window.partitionBy("_group", "_share", *groups, key).orderBy(*[F.col(c).desc_nulls_last() for c in ("_elsewhere", *order)])
-    return dealt.withColumn("_rank", F.row_number().over(first)).where("_rank = 1 AND _elsewhere = 0").select(*df.columns)
+    # Sorted by group first, as a table partitioned by the groups is written.
+    first = Window.partitionBy(*groups, key, "_place").orderBy(*[F.col(c).desc_nulls_last() for c in ("_elsewhere", *order)])
+    ranked = dealt_evenly(both, group, key, df).withColumn("_rank", F.row_number().over(first))
+    return ranked.where("_rank = 1 AND _elsewhere = 0").select(*df.columns)
 
 
 def salted_delivery_rank(
