@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from wayfare.operators import current
 from wayfare.operators.versions import VersionedFolder
+from wayfare.plans import loads
+from wayfare.plans.loads import CodeBook
+from wayfare.sources.raw import RawSources
 from wayfare.streaming import extracts as streams
 from tests.inputs import arrival, write_source
 
@@ -49,6 +52,15 @@ def test_tasks_get_rows_of_even_number_whatever_the_sizes_of_the_groups(spark, m
     assert max(r["n"] for r in got) < 1300 and sum(r["months"] for r in got) <= 40 + 14
 
 
+def test_arrivals_are_sorted_once_to_be_written_by_month(spark, fresh_dir):
+    """A second sort would hold all rows of a task in memory twice, and put them on disk sooner."""
+    src = RawSources(spark, write_source(spark, fresh_dir, arrivals=[arrival(cicid=float(n), i94mon=float(n % 3 + 1)) for n in range(9)]))
+    rows = loads.arrivals(src.arrivals, CodeBook(src.labels), marked=True, latest=loads.latest_by_month)
+    written = rows.sortWithinPartitions("i94yr", "i94mon")  # as Spark does for a table partitioned by them
+    assert written.count() == 9 and sorted(r["i94mon"] for r in written.collect()) == [1, 1, 1, 2, 2, 2, 3, 3, 3]
+    assert written._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count(" Sort ") == 1
+
+
 def test_rows_of_unwanted_groups_only_supersede(deliveries):
     got = current.latest_within(deliveries, ("month",), wanted=lambda rows: rows.where("month = 1"))
     kept = ("cicid", "received_at", "extract_file")
